@@ -17,12 +17,15 @@ from oalake.functions.publishers import scrape_publisher
 FORBIDDEN = "status_code=403"
 
 
-def has_error(col: Column = F.col("error")) -> Column:
+def has_error(col: Column | None = None) -> Column:
+    """Non-NULL, non-empty error text."""
+    col = F.col("error") if col is None else col
     return col.isNotNull() & (F.length(col) > 0)
 
 
-def counted_error(col: Column = F.col("error")) -> Column:
+def counted_error(col: Column | None = None) -> Column:
     """An error for the overall rate: non-empty text that is not a 403 response."""
+    col = F.col("error") if col is None else col
     return has_error(col) & ~col.contains(FORBIDDEN)
 
 
