@@ -24,7 +24,6 @@ LOCATION_FIELDS = ["updated", "url", "url_for_pdf", "url_for_landing_page", "evi
 RAW_LOCATION = T.StructType([T.StructField(name, S) for name in LOCATION_FIELDS])
 RAW_AUTHOR = T.StructType([T.StructField("given", S), T.StructField("family", S),
                            T.StructField("ORCID", S), T.StructField("authenticated-orcid", S)])
-CORRUPT = "_corrupt_record"
 RAW_WORK = T.StructType([
     T.StructField("doi", S), T.StructField("is_oa", S), T.StructField("oa_status", S),
     T.StructField("best_oa_location", RAW_LOCATION), T.StructField("first_oa_location", RAW_LOCATION),
@@ -33,9 +32,8 @@ RAW_WORK = T.StructType([
     T.StructField("journal_is_in_doaj", S), T.StructField("journal_issns", S),
     T.StructField("journal_issn_l", S), T.StructField("journal_name", S), T.StructField("publisher", S),
     T.StructField("published_date", S), T.StructField("updated", S), T.StructField("genre", S),
-    T.StructField("z_authors", T.ArrayType(RAW_AUTHOR)), T.StructField(CORRUPT, S),
+    T.StructField("z_authors", T.ArrayType(RAW_AUTHOR)),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 LOCATION = T.StructType([
     T.StructField("updated", T.TimestampNTZType()), T.StructField("url", S),
@@ -127,19 +125,23 @@ def parse_authors(raw_array: Column, max_items: int | None = MAX_ITEMS) -> Colum
     return F.transform(kept, parse_author)
 
 
-def parse_raw(data: Column) -> Column:
-    """Parse a JSON text once into the all-string raw work struct."""
-    return F.from_json(data, RAW_WORK, JSON_OPTIONS)
+def parse_records(data: Column, schema: T.StructType = RAW_WORK) -> Column:
+    """Parse a JSON text once, wrapped in ``[...]``, as an array of ``schema`` structs.
+
+    Exactly one JSON object yields an array of one non-NULL struct.  Malformed
+    text, a second value or trailing content, or a non-object value yields a
+    NULL array, a longer array or a NULL element, so one parse both types the
+    record and checks that the text is exactly one object.
+    """
+    return F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(schema))
 
 
-def is_one_object(data: Column, raw: Column) -> Column:
-    """The text parses and is a single JSON object with nothing after it."""
-    stripped = F.trim(data)
-    return (raw.isNotNull() & raw[CORRUPT].isNull()
-            & stripped.startswith("{") & stripped.endswith("}"))
+def single_record(parsed: Column) -> Column:
+    """The parsed struct when the text was exactly one JSON object, else NULL."""
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
-def record_is_valid(data: Column, raw: Column, max_items: int | None = MAX_ITEMS) -> Column:
+def record_is_valid(raw: Column, max_items: int | None = MAX_ITEMS) -> Column:
     """True when the record types cleanly; see the module docstring."""
     top_bad = (_bad(raw["is_oa"], to_bool(raw["is_oa"]))
                | _bad(raw["journal_is_oa"], to_bool(raw["journal_is_oa"]))
@@ -153,7 +155,7 @@ def record_is_valid(data: Column, raw: Column, max_items: int | None = MAX_ITEMS
                           lambda x: x.isNotNull() & location_is_bad(x))
                | F.exists(capped(raw["z_authors"], max_items),
                           lambda x: x.isNotNull() & author_is_bad(x)))
-    return is_one_object(data, raw) & ~F.coalesce(top_bad, F.lit(False))
+    return raw.isNotNull() & ~F.coalesce(top_bad, F.lit(False))
 
 
 def work_columns(data: Column, raw: Column, max_items: int | None = MAX_ITEMS) -> list[Column]:
@@ -184,18 +186,14 @@ def work_columns(data: Column, raw: Column, max_items: int | None = MAX_ITEMS) -
 
 
 # Top-level fields read from payloads without typing the whole record.
-_TOP_TEXT = T.StructType([T.StructField("oa_status", S), T.StructField("publisher", S),
-                          T.StructField(CORRUPT, S)])
+_TOP_TEXT = T.StructType([T.StructField("oa_status", S), T.StructField("publisher", S)])
 
 
 def payload_fields(data: Column) -> Column:
     """Top-level ``oa_status`` and ``publisher`` texts of a payload.
 
     Both are NULL when the field is absent or JSON null, or when the payload is
-    NULL or is not a single JSON object.  Any JSON value counts as present; an
-    object or array comes back as its JSON text.
+    NULL or is not exactly one JSON object.  Any JSON value counts as present;
+    an object or array comes back as its JSON text.
     """
-    raw = F.from_json(data, _TOP_TEXT, JSON_OPTIONS)
-    ok = is_one_object(data, raw)
-    return F.struct(F.when(ok, raw["oa_status"]).alias("oa_status"),
-                    F.when(ok, raw["publisher"]).alias("publisher"))
+    return single_record(parse_records(data, _TOP_TEXT))

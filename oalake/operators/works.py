@@ -13,19 +13,26 @@ from pyspark.sql import functions as F
 from oalake.config import MAX_ITEMS
 from oalake.functions import records
 from oalake.sources.dumps import clean_text_dump
+from oalake.sources.tables import spread
 
 OK = "record_ok"
 
 
 def type_work_records(raw: DataFrame, data_col: str = "data", carry: list[str] | tuple = (),
                       max_items: int | None = MAX_ITEMS) -> DataFrame:
-    """Carried columns, the 21 typed work columns and ``record_ok``; NULL payloads are dropped."""
+    """Carried columns, the 21 typed work columns and ``record_ok``; NULL payloads are dropped.
+
+    The parse sits behind a one-element ``explode``: its result is then a
+    materialised column, so filters on ``record_ok`` or on typed fields are not
+    rewritten into the scan with the parse repeated once per referenced field.
+    """
     data = F.col(data_col)
     parsed = raw.where(data.isNotNull()).select(*carry, data.alias("_data"),
-                                                records.parse_raw(data).alias("_raw"))
+                                                F.explode(F.array(records.parse_records(data))).alias("_arr"))
+    single = parsed.select(*carry, "_data", records.single_record(F.col("_arr")).alias("_raw"))
     d, r = F.col("_data"), F.col("_raw")
-    return parsed.select(*carry, *records.work_columns(d, r, max_items),
-                         records.record_is_valid(d, r, max_items).alias(OK))
+    return single.select(*carry, *records.work_columns(d, r, max_items),
+                         records.record_is_valid(r, max_items).alias(OK))
 
 
 def parse_work_records(raw: DataFrame, data_col: str = "data", carry: list[str] | tuple = (),
@@ -53,12 +60,13 @@ def work_payload_rejects(raw: DataFrame, data_col: str = "data", carry: list[str
 
 def pub_works(pub: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """Typed works of the ``pub`` row store's payloads."""
-    return parse_work_records(pub, "response_jsonb", carry)
+    payloads = spread(pub.select(*carry, "response_jsonb"))
+    return parse_work_records(payloads, "response_jsonb", carry)
 
 
 def change_lines(api_changes: DataFrame) -> DataFrame:
     """Dump lines of change files, repaired: blank lines dropped, backslashes halved."""
-    lines = api_changes.select("file_name", "line_no", F.col("line").alias("data"))
+    lines = spread(api_changes.select("file_name", "line_no", F.col("line").alias("data")))
     return clean_text_dump(lines, "data")
 
 
