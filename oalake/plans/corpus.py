@@ -9,6 +9,12 @@ from oalake.operators import graph, identifiers, rollups, works
 from oalake.plans.common import append_series, pub_works, start, table, upsert_series
 
 
+def parse_work_records(spark: SparkSession, root: str) -> DataFrame:
+    """The typed work table of every ``pub`` payload that types cleanly (``id`` carried)."""
+    start(spark)
+    return pub_works(spark, root, ["id"])
+
+
 def log_oa_rates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Works per open-access status at the run time, upserted into the status series by (status, time)."""
     start(spark)
