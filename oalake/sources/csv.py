@@ -54,10 +54,14 @@ def read_csv_columns(spark: SparkSession, path: str, mapping: dict[str, str],
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str,
-                   header: bool = False) -> DataFrame:
-    """Positional CSV load against a declared schema; a malformed row fails the load."""
+                   header: bool = False, multi_line: bool = False) -> DataFrame:
+    """Positional CSV load against a declared schema; a malformed row fails the load.
+
+    ``multi_line`` reads quoted line breaks inside fields; it makes each file a
+    single split, so it stays off for large machine-written extracts.
+    """
     return (spark.read.schema(schema).option("header", header).option("escape", '"')
-            .option("mode", "FAILFAST").csv(path))
+            .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
