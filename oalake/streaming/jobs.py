@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from oalake.config import DEFAULT_CLIENT_EMAIL, UPDATED_FLOOR
 from oalake.functions import times
 from oalake.operators import merge, scrapes, usage
+from oalake.operators.works import parse_work_records
 from oalake.session import prepare
+from oalake.sources import warehouse as wh
+from oalake.sources.dumps import clean_text_dump
 from oalake.streaming import sinks
 
-PUB_COLUMNS = "id string, updated timestamp_ntz, last_changed_date timestamp_ntz, response_jsonb string"
-
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -77,6 +78,37 @@ def change_feed_result(spark: SparkSession, out: str) -> DataFrame:
     return rows.drop(sinks.BATCH)
 
 
+# ---------------------------------------------------------------- live and history ingest
+
+def start_work_ingest(spark: SparkSession, source: str, live_table: str, history_table: str, checkpoint: str,
+                      max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Apply arriving change-dump files to the live and history tables.
+
+    Each micro-batch's lines are repaired, typed, and merged: the live table
+    replaces rows by DOI with the batch's newest version per DOI, the history
+    table replaces rows by (doi, updated).  Both merges are idempotent, so a
+    replayed batch leaves the tables as they were.
+    """
+    prepare(spark)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        typed = parse_work_records(clean_text_dump(batch.select(F.col("value").alias("data"))), "data")
+        typed = typed.where(F.col("doi").isNotNull() & F.col("updated").isNotNull()).persist()
+        newest = merge.newest_per_key(typed, ["doi"], "updated")
+        live = wh.read_current(s, live_table)
+        wh.replace_table(newest if live is None else merge.replace_by_key(live, newest, ["doi"], "updated"),
+                         live_table)
+        hist = wh.read_current(s, history_table)
+        wh.replace_table(merge.history_rows(typed) if hist is None else merge.append_history(hist, typed),
+                         history_table)
+        typed.unpersist()
+
+    stream = spark.readStream.option("maxFilesPerTrigger", max_files).text(source)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return _trigger(writer, available_now).start()
+
+
 # ---------------------------------------------------------------- scrape rates
 
 def start_scrape_rates(spark: SparkSession, source: str, source_schema, out: str, checkpoint: str,
