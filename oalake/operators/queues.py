@@ -81,25 +81,24 @@ def queue_volatility(pub: DataFrame, queue: DataFrame, as_of, windows=(48, 2),
     q = queue.where((F.col("queue") == volatility_queue)
                     & times.within(F.col("finished"), times.minus(as_of, hours=widest), as_of)) \
         .select("id", "started", "finished")
-    upd = q.agg(*[F.count(F.when(F.col("started").isNull()
-                                 & (F.col("finished") > times.ts(times.minus(as_of, hours=w))), 1)).alias(f"u{w}")
-                  for w in windows])
+    def stacked(df: DataFrame, column: str, cond) -> DataFrame:
+        counts = df.agg(*[F.count(F.when(cond(w), 1)).alias(f"n{w}") for w in windows])
+        return counts.select(F.explode(F.array(*[
+            F.struct(F.lit(w).alias("window_hours"), F.col(f"n{w}").alias(column)) for w in windows])).alias("r")) \
+            .select("r.window_hours", "r." + column)
+
+    def since(col: str, w: int):
+        return F.col(col) > times.ts(times.minus(as_of, hours=w))
+
+    upd = stacked(q, "updated", lambda w: F.col("started").isNull() & since("finished", w))
     p = pub.where(times.within(F.col("last_changed_date"), times.minus(as_of, hours=widest), as_of)) \
         .select("id", "last_changed_date")
-    j = p.join(q, "id")
-    chg = j.agg(*[F.count(F.when((F.col("finished") > times.ts(times.minus(as_of, hours=w)))
-                                 & (F.col("last_changed_date") > times.ts(times.minus(as_of, hours=w))), 1))
-                  .alias(f"c{w}") for w in windows])
-    both = _side_by_side(upd, chg)
-    rows = both.select(F.explode(F.array(*[
-        F.struct(F.lit(w).alias("window_hours"), F.col(f"u{w}").alias("updated"), F.col(f"c{w}").alias("changed"))
-        for w in windows])).alias("r"))
-    return rows.select(times.ts(as_of).alias("time"), "r.window_hours", "r.updated", "r.changed")
-
-
-def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row aggregates in one row (joined on a constant key)."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    chg = stacked(p.join(q, "id"), "changed", lambda w: since("finished", w) & since("last_changed_date", w))
+    both = upd.select("window_hours", "updated", F.lit(0).cast("long").alias("changed")).unionByName(
+        chg.select("window_hours", F.lit(0).cast("long").alias("updated"), "changed"))
+    rows = both.groupBy("window_hours").agg(F.sum("updated").cast("long").alias("updated"),
+                                            F.sum("changed").cast("long").alias("changed"))
+    return rows.select(times.ts(as_of).alias("time"), "window_hours", "updated", "changed")
 
 
 def queue_finished_per_hour(queues: dict[str, DataFrame], as_of, hours: int = 8) -> DataFrame:
