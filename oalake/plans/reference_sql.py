@@ -628,6 +628,123 @@ where p.last_changed_date is not null and p.updated > {FLOOR} and p.response_jso
   and (m.last_exported_update is null or m.last_exported_update < p.last_changed_date)
 """
 
+# ---------------------------------------------------------------------------------------------- history
+
+def _valid(j: str = "j") -> str:
+    """The work-record validity rules over a JSON text column named ``j``."""
+    return f"""json_valid(j) and json_type(j) = 'OBJECT' and ltrim(j) like '{{%' and rtrim(j) like '%}}'
+    and {_bool_ok(_s('is_oa'))} and {_bool_ok(_s('journal_is_oa'))} and {_bool_ok(_s('journal_is_in_doaj'))}
+    and ({_s('data_standard')} is null or try_cast(trim({_s('data_standard')}) as bigint) is not null)
+    and {_date_ok(_s('published_date'))} and {_ts_ok(_s('updated'))}
+    and (coalesce(json_type(j, '$.best_oa_location'), 'NULL') <> 'OBJECT' or {_loc_ok("'$.best_oa_location'")})
+    and (coalesce(json_type(j, '$.first_oa_location'), 'NULL') <> 'OBJECT' or {_loc_ok("'$.first_oa_location'")})
+    and not exists (select 1 from range(10) r(i)
+                    where json_type(j, {_LOC_I}) = 'OBJECT' and not {_loc_ok(_LOC_I)})
+    and not exists (select 1 from range(10) r(i)
+                    where json_type(j, {_AUTH_I}) = 'OBJECT'
+                      and not {_bool_ok(f"json_extract_string(j, {_AUTH_I} || '.\"authenticated-orcid\"')")})"""
+
+
+def _typed_list(kind: str) -> str:
+    if kind == "loc":
+        path = "'$.oa_locations[' || i || ']'"
+
+        def leaf(k):
+            return f"json_extract_string(j, {path} || '.{k}')"
+        fields = [f"updated := try_cast(trim({leaf('updated')}) as timestamp)"]
+        fields += [f"{k} := {leaf(k)}" for k in ["url", "url_for_pdf", "url_for_landing_page", "evidence",
+                                                    "license", "version", "host_type"]]
+        fields += [f"is_best := {_to_bool(leaf('is_best'))}", f"pmh_id := {leaf('pmh_id')}",
+                   f"endpoint_id := {leaf('endpoint_id')}",
+                   f"oa_date := try_cast(trim({leaf('oa_date')}) as date)"]
+    else:
+        path = "'$.z_authors[' || i || ']'"
+
+        def leaf(k):
+            return f"json_extract_string(j, {path} || '.{k}')"
+        fields = [f"given := {leaf('given')}", f"family := {leaf('family')}", f"ORCID := {leaf('ORCID')}",
+                  f"authenticated_orcid := {_to_bool(leaf(chr(34) + 'authenticated-orcid' + chr(34)))}"]
+    return (f"coalesce((select list(struct_pack({', '.join(fields)}) order by i) from range(10) r(i) "
+            f"where json_type(j, {path}) = 'OBJECT'), [])")
+
+
+VERSIONS = f"""
+with lines as (
+  select file_name, line_no, replace(line, '\\\\', '\\') as j
+  from api_changes where line is not null and not regexp_full_match(line, '\\s*')
+), typed as (
+  select file_name, line_no, {_s('doi')} as doi, try_cast(trim({_s('updated')}) as timestamp) as updated,
+    {_to_bool(_s('is_oa'))} as is_oa, {_s('oa_status')} as oa_status, {_s('journal_issn_l')} as journal_issn_l,
+    json_extract_string(j, '$.best_oa_location.url') as best_url, {_s('title')} as title, {_s('genre')} as genre,
+    {_s('publisher')} as publisher, {_s('journal_name')} as journal_name, {_s('journal_issns')} as journal_issns,
+    try_cast(trim({_s('published_date')}) as date) as published_date,
+    {_typed_list('loc')} as oa_locations, {_typed_list('author')} as authors
+  from lines where {_valid()}
+), versions as (
+  select * exclude (rn, file_name, line_no) from (
+    select *, row_number() over (partition by doi, updated order by file_name desc, line_no desc) as rn
+    from typed where doi is not null and updated is not null
+  ) where rn = 1
+)
+"""
+
+_TRACKED = ["oa_status", "best_url", "oa_locations", "title", "genre", "publisher", "journal_name", "authors",
+            "journal_issns", "journal_issn_l", "published_date"]
+
+# Selected columns of the version history (the nested columns are checked through the jobs above).
+BUILD_WORK_HISTORY_KEYS = VERSIONS + "select doi, updated, oa_status, is_oa, title from versions"
+
+WORKS_AS_OF = VERSIONS + """
+select doi, updated, oa_status, is_oa, journal_issn_l, best_url from (
+  select *, row_number() over (partition by doi order by updated desc) as r
+  from versions where updated <= TIMESTAMP '2024-01-15 00:00:00'
+) where r = 1
+"""
+
+VERSION_FIELD_CHANGES = VERSIONS + f"""
+, linked as (
+  select *, {', '.join(f'lag({c}) over w as prev_{c}' for c in _TRACKED)},
+    lag(updated) over w as previous_updated
+  from versions window w as (partition by doi order by updated)
+)
+select doi, updated, previous_updated,
+  list_filter([{', '.join(f"case when {c} is distinct from prev_{c} then '{c}' end" for c in _TRACKED)}],
+              lambda x: x is not null) as changed_fields
+from linked where previous_updated is not null
+"""
+
+BECAME_OA_BY_WEEK = VERSIONS + """
+, linked as (
+  select doi, updated, is_oa, lag(is_oa) over w as prev_is_oa, row_number() over w as n
+  from versions window w as (partition by doi order by updated)
+)
+select date_trunc('week', updated) as week_start, count(*) as became_oa, count(distinct doi) as dois
+from linked where n > 1 and is_oa and not coalesce(prev_is_oa, false)
+group by 1
+"""
+
+_OLD = "updated <= TIMESTAMP '2024-01-24 00:00:00'"
+_NEW = f"updated > TIMESTAMP '2024-01-24 00:00:00' and updated <= {AS_OF}"
+
+WEEKLY_CHANGE_STATS = VERSIONS + f"""
+, new_v as (
+  select * from (select *, row_number() over (partition by doi order by updated desc) as r from versions
+                 where {_NEW}) where r = 1
+), old_v as (
+  select * from (select *, row_number() over (partition by doi order by updated desc) as r from versions
+                 where {_OLD}) where r = 1
+)
+select {AS_OF} as time, count(*) as num_changed, count(*) filter (where o.doi is null) as num_new_dois,
+  count(*) filter (where o.doi is not null and not coalesce(o.is_oa, false) and coalesce(n.is_oa, false))
+    as num_became_oa,
+  count(*) filter (where o.doi is not null and coalesce(o.is_oa, false) and not coalesce(n.is_oa, false))
+    as num_became_closed,
+  {', '.join(f'count(*) filter (where o.doi is not null and o.{c} is distinct from n.{c}) as num_changed_{c}'
+             for c in _TRACKED)}
+from new_v n left join old_v o on n.doi = o.doi
+"""
+
+
 # Jobs with a reference statement, by job name.
 QUERIES = {
     "log_oa_rates": LOG_OA_RATES,
@@ -689,4 +806,8 @@ QUERIES = {
     "approx_distinct_dois_requested_by_month": APPROX_DISTINCT_DOIS_REQUESTED_BY_MONTH,
     "requests_by_oa_status_month": REQUESTS_BY_OA_STATUS_MONTH,
     "stream_request_counts_by_hour": STREAM_REQUEST_COUNTS_BY_HOUR,
+    "works_as_of": WORKS_AS_OF,
+    "version_field_changes": VERSION_FIELD_CHANGES,
+    "became_oa_by_week": BECAME_OA_BY_WEEK,
+    "weekly_change_stats": WEEKLY_CHANGE_STATS,
 }

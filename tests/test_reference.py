@@ -46,3 +46,12 @@ def test_estimates_within_bounds(spark, name, key, value, tolerance):
     assert (merged["_merge"] == "both").all()
     rel = (merged[f"{value}_got"] - merged[f"{value}_want"]).abs() / merged[f"{value}_want"]
     assert (rel <= tolerance).all()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_versions_match_reference(spark, scale):
+    from oalake.plans.reference_sql import BUILD_WORK_HISTORY_KEYS
+    folder = frames.data_dir(scale)
+    versions = history.build_work_history(spark, folder).select("doi", "updated", "oa_status", "is_oa", "title")
+    problem = frames.diff(versions, BUILD_WORK_HISTORY_KEYS, folder)
+    assert problem is None, problem
