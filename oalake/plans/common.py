@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from oalake import session
+from oalake.functions import records
 from oalake.operators import merge, works
 from oalake.sources import warehouse as wh
 from oalake.sources.tables import read_table
@@ -21,11 +22,32 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+# Session setting naming a published typed-works table (see ``materialize_works``).
+WORKS_TABLE_CONF = "spark.oalake.worksTable"
+
+
 def pub_works(spark: SparkSession, root: str, carry=()) -> DataFrame:
-    """Typed works of ``pub`` (quarantined and NULL payloads left out)."""
+    """Typed works of ``pub`` (quarantined and NULL payloads left out).
+
+    When the session names a typed-works table under ``spark.oalake.worksTable``
+    (written by ``materialize_works`` from the same ``pub``), its columns are read
+    instead of parsing every payload again, so each rollup scans only the typed
+    columns it uses.
+    """
+    stored = spark.conf.get(WORKS_TABLE_CONF, None)
+    if stored:
+        current = wh.read_current(spark, stored)
+        if current is not None:
+            return current.select(*carry, *records.WORK_COLUMNS)
     return works.pub_works(table(spark, root, "pub"), carry)
 
 
+def materialize_works(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Parse ``pub`` once and publish the typed works (with ``id``) as a table version under ``folder``."""
+    start(spark)
+    return wh.replace_table(works.pub_works(table(spark, root, "pub"), ["id"]), folder)
+
+
 def history(spark: SparkSession, root: str) -> DataFrame:
     """The version history built from the change-file dumps in ``api_changes``."""
     return works.build_work_history(table(spark, root, "api_changes"))

@@ -147,3 +147,25 @@ def test_hourly_logs_in_both_layouts(spark, scratch):
     assert everything.count() == 2
     assert [str(r.d) for r in everything.select(request_logs.file_day(F.col("file_name")).alias("d"))
             .orderBy("d").collect()] == ["2019-08-16", "2019-08-17"]
+
+
+def test_rollups_read_a_published_works_table(spark, scratch):
+    from oalake.plans import common, corpus
+    folder = frames.data_dir("sf0.01")
+    parsed = bag_of(corpus.log_oa_rates(spark, folder))
+    table = os.path.join(scratch, "works")
+    common.materialize_works(spark, folder, table)
+    spark.conf.set(common.WORKS_TABLE_CONF, table)
+    try:
+        stored = corpus.log_oa_rates(spark, folder)
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "from_json" not in plan
+        assert bag_of(stored) == parsed
+        assert bag_of(journals.sync_articles_by_journal_repo(spark, folder)) == bag_of(
+            journals.sync_articles_by_journal_repo(spark, folder))
+    finally:
+        spark.conf.unset(common.WORKS_TABLE_CONF)
+
+
+def bag_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
