@@ -525,6 +525,47 @@ from t join src s on t.issn = s.issn or t.e_issn = s.e_issn
   or (t.title = s.title and t.issn is not distinct from s.issn and t.e_issn is not distinct from s.e_issn)
 """
 
+_RECONCILED = f"""
+with {_SOURCE},
+t as (select row_number() over () as tid, * from doaj_journals),
+s as (select row_number() over () as sid, * from src),
+pairs as (
+  select t.tid, s.sid,
+    case when t.issn = s.issn then 1 when t.e_issn = s.e_issn then 2 else 3 end as rank_
+  from t join s on t.issn = s.issn or t.e_issn = s.e_issn
+    or (t.title = s.title and t.issn is not distinct from s.issn and t.e_issn is not distinct from s.e_issn)
+),
+ranked as (
+  select p.tid, s.title, s.alt_title, s.year, s.license,
+    row_number() over (partition by p.tid order by p.rank_, s.title nulls last, s.alt_title nulls last,
+                       s.issn nulls last, s.e_issn nulls last, s.year nulls last, s.license nulls last) as r
+  from pairs p join s on p.sid = s.sid
+),
+reconciled as (
+  select w.title, w.alt_title, t.issn, t.e_issn, w.year, w.license
+  from t join ranked w on w.tid = t.tid and w.r = 1
+  union all
+  select title, alt_title, issn, e_issn, year, license from s where sid not in (select sid from pairs)
+)"""
+
+RECONCILE_DOAJ_JOURNALS = _RECONCILED + """
+select * from reconciled
+"""
+
+LOG_DOAJ_DIRECTORY_CHANGES = _RECONCILED + f"""
+select {AS_OF} as update_time, 'XXXX-XXXX' as issn, null::integer as old_year, null::integer as new_year
+union all
+select {AS_OF}, coalesce(o.issn, n.issn), o.year, n.year
+from (select issn, year from doaj_journals where issn is not null) o
+full join (select issn, year from reconciled where issn is not null) n on o.issn = n.issn
+where o.year is distinct from n.year
+union all
+select {AS_OF}, coalesce(o.e_issn, n.e_issn), o.year, n.year
+from (select e_issn, year from doaj_journals where e_issn is not null) o
+full join (select e_issn, year from reconciled where e_issn is not null) n on o.e_issn = n.e_issn
+where o.year is distinct from n.year
+"""
+
 # ---------------------------------------------------------------------------------------------- identifiers
 
 LOAD_PMC_LOOKUP = """
@@ -777,6 +818,8 @@ QUERIES = {
     "replace_doaj_journal_years": REPLACE_DOAJ_JOURNAL_YEARS,
     "journal_oa_start_year": JOURNAL_OA_START_YEAR,
     "match_doaj_journals": MATCH_DOAJ_JOURNALS,
+    "reconcile_doaj_journals": RECONCILE_DOAJ_JOURNALS,
+    "log_doaj_directory_changes": LOG_DOAJ_DIRECTORY_CHANGES,
     "status_transitions_trailing_8h": STATUS_TRANSITIONS_TRAILING_8H,
     "queue_volatility": QUEUE_VOLATILITY,
     "refresh_priority_histogram": REFRESH_PRIORITY_HISTOGRAM,

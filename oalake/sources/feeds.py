@@ -54,14 +54,13 @@ def feed_manifest(df: DataFrame, name: str, as_of, data_col: str = "data") -> Da
 
 
 def write_jsonl_feed(df: DataFrame, root: str, name: str, as_of, data_col: str = "data",
-                     feed: str | None = None, level: int | None = None) -> dict:
+                     feed: str | None = None) -> dict:
     """Write payloads as gzip JSON Lines under ``root/name`` and return the manifest row.
 
-    Rewriting the same name replaces the earlier parts, so a rerun is safe.
+    Rewriting the same name replaces the earlier parts, so a rerun is safe.  The
+    gzip level is the cluster's codec setting (``zlib.compress.level`` in the
+    Hadoop configuration).
     """
-    spark = df.sparkSession
-    if level is not None:
-        spark.conf.set("spark.hadoop.zlib.compress.level", str(level))
     obs = Observation(f"feed_{abs(hash((root, name))) % 10**9}")
     observed = df.select(F.col(data_col).alias("value")).observe(
         obs, F.count(F.lit(1)).alias("lines"),
