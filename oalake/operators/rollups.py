@@ -190,6 +190,29 @@ def journal_oa_start_year(counts: DataFrame, oa_years: DataFrame) -> DataFrame:
     return run.groupBy("issn_l").agg(F.min("year").cast("int").alias("oa_year"))
 
 
+def journal_oa_start_year_from_works(works: DataFrame, as_of) -> DataFrame:
+    """``journal_oa_start_year`` in one pass over the works.
+
+    Publishing years (as counted by ``dois_by_journal_year_status``) and OA years
+    (as listed by ``oa_journal_years``, read as integers) are flagged in a single
+    aggregate per (journal, year), so the works are scanned and parsed once.
+    """
+    max_year = times.as_datetime(as_of).year
+    year = _year_int()
+    published = (F.col("year").isNotNull() & F.col("oa_status").isNotNull() & (year <= max_year))
+    oa = F.coalesce(F.col("journal_is_oa"), F.lit(False)) & F.col("year").isNotNull()
+    flags = (works.where(F.col("journal_issn_l").isNotNull() & year.isNotNull())
+             .groupBy(F.col("journal_issn_l").alias("issn_l"), year.alias("year"))
+             .agg(F.max(published).alias("is_pub_year"), F.max(oa).alias("is_oa_year")))
+    years = flags.where(F.col("is_pub_year")).select("issn_l", "year", "is_oa_year")
+    per_journal = years.groupBy("issn_l").agg(
+        F.max_by("is_oa_year", "year").alias("last_is_oa"),
+        F.max(F.when(~F.col("is_oa_year"), F.col("year"))).alias("last_closed_year"))
+    run = years.join(per_journal.where(F.col("last_is_oa")), "issn_l") \
+        .where(F.col("last_closed_year").isNull() | (F.col("year") > F.col("last_closed_year")))
+    return run.groupBy("issn_l").agg(F.min("year").cast("int").alias("oa_year"))
+
+
 def start_year_change_log(old: DataFrame, new: DataFrame, as_of) -> DataFrame:
     """Heartbeat row plus every journal whose start year differs null-safely between runs."""
     o = old.select("issn_l", F.col("oa_year").alias("old_oa_year"))
@@ -207,22 +230,25 @@ def start_year_change_log(old: DataFrame, new: DataFrame, as_of) -> DataFrame:
 def green_oa_coverage_by_endpoint(endpoints: DataFrame, works: DataFrame, scrapes: DataFrame) -> DataFrame:
     """Per repository: DOIs it hosts, serves as best copy, and has scraped pages for.
 
-    Each side is reduced to distinct (endpoint, doi) pairs and counted before it
-    meets the endpoint list, which is bounded, so the final joins are small.
+    One pass over the works emits (endpoint, kind, doi) for every parsed location
+    and for the best location; distinct triples are counted per endpoint.  Each
+    side is reduced to per-endpoint counts before it meets the endpoint list,
+    which is bounded, so the final joins are small.
     """
-    located = (works.select("doi", F.explode("oa_locations").alias("loc"))
-               .select(F.col("loc.endpoint_id").alias("endpoint_id"), "doi")
-               .where(F.col("endpoint_id").isNotNull() & F.col("doi").isNotNull()).distinct()
-               .groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("dois_located")))
-    best = (works.select(F.col("best_oa_location.endpoint_id").alias("endpoint_id"), "doi")
-            .where(F.col("endpoint_id").isNotNull() & F.col("doi").isNotNull()).distinct()
-            .groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("dois_best")))
+    tagged = works.where(F.col("doi").isNotNull()).select("doi", F.explode(F.concat(
+        F.transform("oa_locations", lambda loc: F.struct(loc["endpoint_id"].alias("endpoint_id"),
+                                                          F.lit("located").alias("kind"))),
+        F.array(F.struct(F.col("best_oa_location.endpoint_id").alias("endpoint_id"), F.lit("best").alias("kind")))))
+        .alias("t"))
+    per_works = (tagged.select(F.col("t.endpoint_id").alias("endpoint_id"), F.col("t.kind").alias("kind"), "doi")
+                 .where(F.col("endpoint_id").isNotNull()).distinct()
+                 .groupBy("endpoint_id").agg(F.count(F.when(F.col("kind") == "located", 1)).alias("dois_located"),
+                                             F.count(F.when(F.col("kind") == "best", 1)).alias("dois_best")))
     scraped = (scrapes.select("endpoint_id", F.lower("doi").alias("doi"))
                .where(F.col("endpoint_id").isNotNull() & F.col("doi").isNotNull()).distinct()
                .groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("dois_scraped")))
     base = endpoints.select(F.col("id").alias("endpoint_id"), "repo_name")
-    out = base.join(located, "endpoint_id", "left").join(best, "endpoint_id", "left") \
-        .join(scraped, "endpoint_id", "left")
+    out = base.join(per_works, "endpoint_id", "left").join(scraped, "endpoint_id", "left")
     return out.select("endpoint_id", "repo_name",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                         for c in ["dois_located", "dois_best", "dois_scraped"]])

@@ -56,8 +56,7 @@ def replace_doaj_journal_years(spark: SparkSession, root: str, warehouse: str |
 
 
 def start_years_from_works(works: DataFrame, as_of) -> DataFrame:
-    counts = rollups.dois_by_journal_year_status(works, as_of)
-    return rollups.journal_oa_start_year(counts, rollups.oa_journal_years(works))
+    return rollups.journal_oa_start_year_from_works(works, as_of)
 
 
 def journal_oa_start_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
