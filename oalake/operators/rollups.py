@@ -89,24 +89,18 @@ def license_share_by_journal(works: DataFrame) -> DataFrame:
             .withColumn("license_share", (F.col("num_licensed") / F.col("num_dois")).cast("double")))
 
 
-def publisher_names(works: DataFrame) -> DataFrame:
-    """Distinct publisher texts with their corpus name (classified once per text)."""
-    return (works.select("publisher").where(F.col("publisher").isNotNull()).distinct()
-            .select("publisher", corpus_publisher(F.col("publisher")).alias("corpus"))
-            .where(F.col("corpus").isNotNull()))
-
-
 def oa_delay_quantiles_by_publisher(works: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of days from publication to first open copy.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the rank error
     is at most ``n / accuracy`` and a dominant publisher costs one sketch.  The
-    publisher rules run once per distinct publisher text.
+    publisher rules run only on works that have both dates.
     """
     delay = F.datediff(F.col("first_oa_location.oa_date"), F.col("published_date"))
     kept = works.select("publisher", delay.alias("delay")).where(
         F.col("publisher").isNotNull() & F.col("delay").isNotNull())
-    named = kept.join(publisher_names(works), "publisher").select(F.col("corpus").alias("publisher"), "delay")
+    named = kept.select(corpus_publisher(F.col("publisher")).alias("publisher"), "delay") \
+        .where(F.col("publisher").isNotNull())
     return named.groupBy("publisher").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delay", 0.5, accuracy).cast("int").alias("p50"),
