@@ -169,3 +169,27 @@ def test_rollups_read_a_published_works_table(spark, scratch):
 
 def bag_of(df):
     return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_ingest_updates_live_and_history_replay_safe(spark, scratch):
+    folder = frames.data_dir("sf0.01")
+    out = feed_jobs.ingest_work_updates(spark, folder, scratch, AS_OF)
+    batch = feed_jobs.recent_work_updates(spark, folder, AS_OF)
+    from oalake.operators.works import parse_work_records
+    typed = parse_work_records(batch, "data")
+    assert out["live"].count() == typed.count()
+    assert out["history"].count() == typed.select("doi", "updated").distinct().count()
+    again = feed_jobs.ingest_work_updates(spark, folder, scratch, AS_OF)
+    assert bag_of(again["live"].select("doi", "updated")) == bag_of(out["live"].select("doi", "updated"))
+    assert again["history"].count() == out["history"].count()
+    assert again["weekly_stats"].count() == 1
+    assert spark.read.parquet(os.path.join(scratch, "series", "weekly_changes")).count() == 2
+
+
+def test_finished_per_hour_for_separate_queue_tables(spark):
+    from oalake.operators import queues
+    t = dt.datetime(2024, 1, 31)
+    frames_ = {name: spark.createDataFrame([(t - dt.timedelta(hours=h),) for h in hours], "finished timestamp_ntz")
+               for name, hours in {"refresh": [1, 2, 9], "pdf": [0, 8, 7.5]}.items()}
+    got = {r.queue: r.finished_per_hour for r in queues.queue_finished_per_hour(frames_, t).collect()}
+    assert got == {"refresh": 0.25, "pdf": 0.25}
