@@ -73,7 +73,7 @@ def became_oa_by_week(history: DataFrame, bucket: str = "day") -> DataFrame:
     versions = history.select("doi", "updated", "is_oa")
     linked = with_previous(versions, "doi", "updated", ["is_oa"], bucket).where(F.col("prev").isNotNull())
     turned = linked.where(F.col("is_oa") & ~F.coalesce(F.col("prev.is_oa"), F.lit(False)))
-    return turned.groupBy(F.date_trunc("week", F.col("updated")).alias("week_start")).agg(
+    return turned.groupBy(F.date_trunc("week", F.col("updated")).cast("timestamp_ntz").alias("week_start")).agg(
         F.count(F.lit(1)).alias("became_oa"), F.countDistinct("doi").alias("dois"))
 
 
