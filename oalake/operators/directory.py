@@ -37,7 +37,11 @@ def typed_download(download: DataFrame, fields: dict[str, str] = DOWNLOAD_FIELDS
         if dst == "year":
             value = F.trim(value).try_cast("int")
         cols.append(value.alias(dst))
-    typed = download.select(*cols)
+    return keepable(download.select(*cols))
+
+
+def keepable(typed: DataFrame) -> DataFrame:
+    """Directory rows that have a title or an ISSN (others could never be kept)."""
     return typed.where(F.col("title").isNotNull() | F.col("issn").isNotNull() | F.col("e_issn").isNotNull())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oalake.config import DEFAULT_AS_OF
 from oalake.operators import directory, rollups
 from oalake.plans.common import append_series, pub_works, replace_whole, start, sync_serving, table
+from oalake.sources import csv as csv_io
 from oalake.sources import warehouse as wh
 
 
@@ -85,19 +86,28 @@ def log_start_year_changes(spark: SparkSession, root: str, old_start_years: Data
     return log
 
 
-def typed_directory_download(spark: SparkSession, root: str) -> DataFrame:
+def typed_directory_download(spark: SparkSession, root: str, download_path: str | None = None) -> DataFrame:
+    """The new directory download in the stored directory's shape.
+
+    By default the landed ``doaj_csv`` table; with ``download_path`` the
+    downloaded CSV file itself, read by header names (plain or gzip).
+    """
+    if download_path:
+        rows = csv_io.read_csv_columns(spark, download_path, csv_io.DOAJ_HEADERS, csv_io.DOAJ_TYPES)
+        return directory.keepable(rows)
     return directory.typed_download(table(spark, root, "doaj_csv"))
 
 
-def match_doaj_journals(spark: SparkSession, root: str) -> DataFrame:
+def match_doaj_journals(spark: SparkSession, root: str, download_path: str | None = None) -> DataFrame:
     """Pairs of stored and newly downloaded directory rows that denote the same journal."""
     start(spark)
-    pairs = directory.match_journals(table(spark, root, "doaj_journals"), typed_directory_download(spark, root))
+    pairs = directory.match_journals(table(spark, root, "doaj_journals"),
+                                     typed_directory_download(spark, root, download_path))
     return pairs.drop("_rank")
 
 
 def reconcile_doaj_journals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
-                            min_rows: int = 0) -> DataFrame:
+                            min_rows: int = 0, download_path: str | None = None) -> DataFrame:
     """The directory after reconciling with the download.
 
     With a warehouse the year changes are logged and the directory is replaced
@@ -105,7 +115,7 @@ def reconcile_doaj_journals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """
     start(spark)
     old = table(spark, root, "doaj_journals")
-    new = directory.reconcile_journals(old, typed_directory_download(spark, root))
+    new = directory.reconcile_journals(old, typed_directory_download(spark, root, download_path))
     if warehouse:
         new = replace_whole(new, warehouse, "doaj_journals", min_rows)
         append_series(directory.directory_change_log(old, new, as_of), warehouse, "doaj_directory_changes")
@@ -113,9 +123,9 @@ def reconcile_doaj_journals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def log_doaj_directory_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                               warehouse: str | None = None) -> DataFrame:
+                               warehouse: str | None = None, download_path: str | None = None) -> DataFrame:
     """Start-year changes between the stored and the reconciled directory, by print and electronic ISSN."""
     start(spark)
     old = table(spark, root, "doaj_journals")
-    new = directory.reconcile_journals(old, typed_directory_download(spark, root))
+    new = directory.reconcile_journals(old, typed_directory_download(spark, root, download_path))
     return append_series(directory.directory_change_log(old, new, as_of), warehouse, "doaj_directory_changes")

@@ -193,3 +193,19 @@ def test_finished_per_hour_for_separate_queue_tables(spark):
                for name, hours in {"refresh": [1, 2, 9], "pdf": [0, 8, 7.5]}.items()}
     got = {r.queue: r.finished_per_hour for r in queues.queue_finished_per_hour(frames_, t).collect()}
     assert got == {"refresh": 0.25, "pdf": 0.25}
+
+
+def test_reconcile_reads_the_download_by_header(spark, scratch):
+    folder = frames.data_dir("sf0.01")
+    landed = spark.read.parquet(os.path.join(folder, "doaj_csv.parquet"))
+    headers = {"journal_title": "Journal title", "alternative_title": "Alternative title",
+               "issn_print": "Journal ISSN (print version)", "eissn_online": "Journal EISSN (online version)",
+               "oa_start_year": "When did the journal start to publish all content using an open license?",
+               "journal_license": "Journal license", "publisher": "Publisher", "country": "Country"}
+    path = os.path.join(scratch, "download")
+    # Column order shuffled on purpose: the reader must go by header names.
+    landed.select(*[F.col(c).alias(headers[c]) for c in reversed(landed.columns)]).coalesce(1) \
+        .write.option("header", True).option("escape", '"').option("compression", "gzip").csv(path)
+    from_file = journals.reconcile_doaj_journals(spark, folder, download_path=path)
+    from_table = journals.reconcile_doaj_journals(spark, folder)
+    assert bag_of(from_file) == bag_of(from_table)
