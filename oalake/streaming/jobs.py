@@ -52,9 +52,11 @@ def start_change_feed(spark: SparkSession, source: str, source_schema, initial_m
             return
         earlier = sinks.read_batches(s, marks_dir, before=batch_id)
         marks = initial if earlier is None else initial.unionByName(earlier.select("id", "last_exported_update"))
-        current = marks.groupBy("id").agg(F.max("last_exported_update").alias("last_exported_update"))
         rows = batch.where(F.col("last_changed_date").isNotNull() & (F.col("updated") > times.ts(UPDATED_FLOOR)))
-        newest = merge.newest_per_key(rows, ["id"], "last_changed_date")
+        newest = merge.newest_per_key(rows, ["id"], "last_changed_date").persist()
+        # Only the marks of ids in this batch are shuffled and folded.
+        relevant = marks.join(newest.select("id"), "id", "left_semi")
+        current = relevant.groupBy("id").agg(F.max("last_exported_update").alias("last_exported_update"))
         staged = newest.join(current, "id", "left").where(
             F.col("last_exported_update").isNull() | (F.col("last_exported_update") < F.col("last_changed_date")))
         staged = staged.select("id", "last_changed_date", "response_jsonb").persist()
@@ -64,6 +66,7 @@ def start_change_feed(spark: SparkSession, source: str, source_schema, initial_m
         sinks.write_batch(staged.select("id", F.col("last_changed_date").alias("last_exported_update")),
                           marks_dir, batch_id)
         staged.unpersist()
+        newest.unpersist()
         sinks.mark_done(s, feed_dir, batch_id)
 
     stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
