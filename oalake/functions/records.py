@@ -197,3 +197,14 @@ def payload_fields(data: Column) -> Column:
     an object or array comes back as its JSON text.
     """
     return single_record(parse_records(data, _TOP_TEXT))
+
+
+def with_payload_fields(df, data_col: str = "response_jsonb", name: str = "payload"):
+    """Add a struct column ``name`` with the payload's top-level ``oa_status`` and ``publisher``.
+
+    The parse sits behind a one-element ``explode``, so every later reference
+    (filters, the publisher rules) reads the parsed struct instead of repeating
+    the parse.
+    """
+    parsed = df.select("*", F.explode(F.array(parse_records(F.col(data_col), _TOP_TEXT))).alias("_top"))
+    return parsed.withColumn(name, single_record(F.col("_top"))).drop("_top")

@@ -21,9 +21,8 @@ def above_floor(col="updated"):
 
 def snapshot_feed(pub: DataFrame) -> DataFrame:
     """Payloads that are single JSON objects with a present, non-null top-level ``oa_status``."""
-    status = records.payload_fields(F.col("response_jsonb"))["oa_status"]
-    return pub.where(F.col("response_jsonb").isNotNull() & status.isNotNull()) \
-        .select(F.col("response_jsonb").alias("data"))
+    present = records.with_payload_fields(pub.where(F.col("response_jsonb").isNotNull()).select("response_jsonb"))
+    return present.where(F.col("payload.oa_status").isNotNull()).select(F.col("response_jsonb").alias("data"))
 
 
 def raw_metadata_feed(pub: DataFrame) -> DataFrame:

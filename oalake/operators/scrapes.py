@@ -83,11 +83,12 @@ def repo_scrape_breakdowns(pages: DataFrame, as_of, windows=(2, 8)) -> DataFrame
 
 
 def publisher_scrape_breakdowns(pub: DataFrame, as_of, windows=(2, 8)) -> DataFrame:
-    status = records.payload_fields(F.col("response_jsonb"))["oa_status"]
+    recent = pub.where(times.within(F.col("scrape_updated"), times.minus(as_of, hours=max(windows)), as_of))
+    parsed = records.with_payload_fields(recent)
     dims = [("scrape_evidence", F.col("scrape_evidence")), ("scrape_license", F.col("scrape_license")),
             ("has_pdf", _flag("scrape_pdf_url")), ("has_metadata_url", _flag("scrape_metadata_url")),
-            ("oa_status", status)]
-    return breakdowns(pub, as_of, dims, windows)
+            ("oa_status", F.col("payload.oa_status"))]
+    return breakdowns(parsed, as_of, dims, windows)
 
 
 def publisher_status_by_window(pub: DataFrame, as_of, window_days=(1, 3, 7, 14)) -> DataFrame:
@@ -99,9 +100,10 @@ def publisher_status_by_window(pub: DataFrame, as_of, window_days=(1, 3, 7, 14))
     """
     widest = max(window_days)
     t = F.col("scrape_updated")
-    fields = records.payload_fields(F.col("response_jsonb"))
-    recent = pub.where(times.within(t, times.minus(as_of, days=widest), as_of)).select(
-        t.alias("t"), fields["publisher"].alias("raw_publisher"), fields["oa_status"].alias("oa_status"))
+    window = pub.where(times.within(t, times.minus(as_of, days=widest), as_of)).select("scrape_updated",
+                                                                                       "response_jsonb")
+    recent = records.with_payload_fields(window).select(
+        t.alias("t"), F.col("payload.publisher").alias("raw_publisher"), F.col("payload.oa_status").alias("oa_status"))
     named = recent.where(F.col("oa_status").isNotNull()).withColumn(
         "publisher", scrape_publisher(F.col("raw_publisher")))
     kept = named.where(F.col("publisher").isNotNull() & (F.col("publisher") != "other"))
