@@ -209,3 +209,14 @@ def test_reconcile_reads_the_download_by_header(spark, scratch):
     from_file = journals.reconcile_doaj_journals(spark, folder, download_path=path)
     from_table = journals.reconcile_doaj_journals(spark, folder)
     assert bag_of(from_file) == bag_of(from_table)
+
+
+def test_scan_table_pushes_predicate_and_prunes(spark):
+    from oalake.sources.tables import scan_table, table_path
+    folder = frames.data_dir("sf0.01")
+    df = scan_table(spark, table_path(folder, "repo_scrapes"), ["page_id", "endpoint_id"],
+                    F.col("scrape_updated") > F.lit("2024-01-30 00:00:00").cast("timestamp_ntz"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(scrape_updated" in plan
+    assert "ReadSchema: struct<page_id:bigint,endpoint_id:string,scrape_updated:timestamp_ntz>" in plan
+    assert df.columns == ["page_id", "endpoint_id"] and df.count() > 0
