@@ -8,10 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for all zone-less times, and
-# adaptive execution so shuffle sizes and skewed joins are re-planned at run time.
+# Settings every job relies on: UTC wall clock for all zone-less times; adaptive
+# execution so shuffle sizes and skewed joins are re-planned at run time; and the
+# RocksDB state store, which keeps large keyed streaming state off the JVM heap.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

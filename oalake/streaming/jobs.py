@@ -11,9 +11,10 @@ instants for the watermark and turned back into zone-less times on output.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from oalake.config import DEFAULT_CLIENT_EMAIL, UPDATED_FLOOR
 from oalake.functions import times
@@ -31,54 +32,73 @@ def _trigger(writer, available_now: bool):
 
 # ---------------------------------------------------------------- change feed
 
+class ExportMarks(StatefulProcessor):
+    """Per-work state: the last exported change time (microseconds since the epoch).
+
+    For each work in a micro-batch the newest change is taken; if it is strictly
+    newer than the state (or there is none), the state advances and the change
+    is emitted when it has a payload.  Initial state comes from the stored marks.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.mark = handle.getValueState("last_exported", "micros long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        last = self.mark.get()[0] if self.mark.exists() else None
+        newest = None
+        for frame in rows:
+            if len(frame):
+                top = frame.loc[frame["lcd"].idxmax()]
+                if newest is None or top["lcd"] > newest["lcd"]:
+                    newest = top
+        if newest is not None and (last is None or int(newest["lcd"]) > last):
+            self.mark.update((int(newest["lcd"]),))
+            if newest["data"] is not None and not pd.isna(newest["data"]):
+                yield pd.DataFrame({"id": [key[0]], "lcd": [int(newest["lcd"])], "data": [newest["data"]]})
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        value = initialState["mark"].max()
+        if value is not None and not pd.isna(value):
+            self.mark.update((int(value),))
+
+    def close(self) -> None:
+        pass
+
+
+def _micros(col: str):
+    return F.unix_micros(F.col(col).cast("timestamp"))
+
+
 def start_change_feed(spark: SparkSession, source: str, source_schema, initial_marks: DataFrame, out: str,
                       checkpoint: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
     """Emit each work change once, only if newer than the last change exported for the work.
 
-    Rows of ``pub`` arrive as Parquet files under ``source``.  The per-id state is
-    the initial marks plus the mark deltas written by earlier batches.  Each
-    batch keeps, per id, its newest change; emits those strictly newer than the
-    mark (or unmarked) with a payload; and records new marks.  Output and
-    marks go under ``out`` by batch id; a replayed batch keeps a finished output.
+    Rows of ``pub`` arrive as Parquet files under ``source``.  The last exported
+    change per id is keyed streaming state (``transformWithStateInPandas`` on the
+    RocksDB state store), seeded from ``initial_marks``; a micro-batch touches
+    only the state of the ids it carries.  Emitted changes go to a Parquet file
+    sink under ``out``, which commits each batch's files once, so a replayed
+    batch keeps its finished output and a restart neither loses nor repeats rows.
     """
     prepare(spark)
-    feed_dir = f"{out.rstrip('/')}/feed"
-    marks_dir = f"{out.rstrip('/')}/marks"
-    initial = initial_marks.select("id", "last_exported_update")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if sinks.is_done(s, feed_dir, batch_id):
-            return
-        earlier = sinks.read_batches(s, marks_dir, before=batch_id)
-        marks = initial if earlier is None else initial.unionByName(earlier.select("id", "last_exported_update"))
-        rows = batch.where(F.col("last_changed_date").isNotNull() & (F.col("updated") > times.ts(UPDATED_FLOOR)))
-        newest = merge.newest_per_key(rows, ["id"], "last_changed_date").persist()
-        # Only the marks of ids in this batch are shuffled and folded.
-        relevant = marks.join(newest.select("id"), "id", "left_semi")
-        current = relevant.groupBy("id").agg(F.max("last_exported_update").alias("last_exported_update"))
-        staged = newest.join(current, "id", "left").where(
-            F.col("last_exported_update").isNull() | (F.col("last_exported_update") < F.col("last_changed_date")))
-        staged = staged.select("id", "last_changed_date", "response_jsonb").persist()
-        emitted = staged.where(F.col("response_jsonb").isNotNull()).select(
-            "id", "last_changed_date", F.col("response_jsonb").alias("data"))
-        sinks.write_batch(emitted, feed_dir, batch_id)
-        sinks.write_batch(staged.select("id", F.col("last_changed_date").alias("last_exported_update")),
-                          marks_dir, batch_id)
-        staged.unpersist()
-        newest.unpersist()
-        sinks.mark_done(s, feed_dir, batch_id)
-
     stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
-    writer = stream.select("id", "updated", "last_changed_date", "response_jsonb").writeStream \
-        .option("checkpointLocation", checkpoint).foreachBatch(process)
+    changes = stream.where(F.col("last_changed_date").isNotNull() & (F.col("updated") > times.ts(UPDATED_FLOOR))) \
+        .select("id", _micros("last_changed_date").alias("lcd"), F.col("response_jsonb").alias("data"))
+    seeds = initial_marks.select("id", _micros("last_exported_update").alias("mark")).groupBy("id")
+    emitted = changes.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=ExportMarks(), outputStructType="id string, lcd long, data string",
+        outputMode="Append", timeMode="None", initialState=seeds)
+    writer = emitted.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
+        .option("path", f"{out.rstrip('/')}/feed")
     return _trigger(writer, available_now).start()
 
 
 def change_feed_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = sinks.read_batches(spark, f"{out.rstrip('/')}/feed",
-                              "id string, last_changed_date timestamp_ntz, data string, batch_id long")
-    return rows.drop(sinks.BATCH)
+    folder = f"{out.rstrip('/')}/feed"
+    if not sinks.exists(spark, folder):
+        return spark.createDataFrame([], "id string, last_changed_date timestamp_ntz, data string")
+    rows = spark.read.parquet(folder)
+    return rows.select("id", F.timestamp_micros("lcd").cast("timestamp_ntz").alias("last_changed_date"), "data")
 
 
 # ---------------------------------------------------------------- live and history ingest

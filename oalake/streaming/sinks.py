@@ -25,16 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
 
-def mark_done(spark: SparkSession, folder: str, batch_id: int) -> None:
-    fs, jvm = _fs(spark, folder)
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_done/{batch_id}"), True)
-    out.close()
-
-
-def is_done(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    return exists(spark, f"{folder.rstrip('/')}/_done/{batch_id}")
-
-
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | tuple = ()) -> None:
     """Write one micro-batch's rows under ``batch_id`` (replacing only that batch's partitions)."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
