@@ -48,10 +48,9 @@ def load_request_logs(spark: SparkSession, root: str, client_email: str = DEFAUL
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    if wh.exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def earliest_missing_log_day(spark: SparkSession, root: str, as_of=DEFAULT_LOG_AS_OF, start_day=DEFAULT_LOG_START,

@@ -1,20 +1,25 @@
 """Publishing results to stored tables.
 
-Parquet has no transactions, so a table is a folder of complete versions plus a
-``_CURRENT`` file naming the live one.  ``replace_table`` writes a new version
-in full, checks it, and only then repoints ``_CURRENT``; a failure at any step
-leaves the previous version live.  Series tables are appended to.
+Parquet has no transactions, so a table is a folder of complete versions.  A
+version is named by its write time (zero-padded, so names sort in time order)
+and becomes live when a ``_COMMITTED`` marker is created inside it, a single
+atomic file create on HDFS and object stores alike.  The live version is the
+newest committed one.  ``replace_table`` writes a new version in full, checks
+it, and only then commits it, so a failure at any step leaves the previous
+version live; uncommitted versions are never read.  Versions are kept (listing
+only, nothing is deleted).  Series tables are appended to.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oalake.operators.merge import require_min_rows
 
-POINTER = "_CURRENT"
+COMMITTED = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,35 +28,29 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, jvm = _fs(spark, path)
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def _touch(spark: SparkSession, path: str) -> None:
     fs, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(tmp, final):
-        raise IOError(f"could not publish {path}")
+    fs.create(jvm.org.apache.hadoop.fs.Path(path), False).close()
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
-    name = _read_text(spark, f"{table.rstrip('/')}/{POINTER}")
-    return f"{table.rstrip('/')}/{name}" if name else None
+    """Path of the newest committed version of a table, or None."""
+    base = table.rstrip("/")
+    if not exists(spark, base):
+        return None
+    fs, jvm = _fs(spark, base)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base))
+                    if st.isDirectory() and st.getPath().getName().startswith("v-")), reverse=True)
+    for name in names:
+        if exists(spark, f"{base}/{name}/{COMMITTED}"):
+            return f"{base}/{name}"
+    return None
 
 
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
@@ -68,10 +67,10 @@ def replace_table(df: DataFrame, table: str, min_rows: int = 0,
 
     The batch is written to a fresh version folder first, so it is evaluated
     once and later reads see exactly what was published.  The guard counts the
-    written rows; below ``min_rows`` the pointer is not moved.
+    written rows; below ``min_rows`` the version is never committed.
     """
     spark = df.sparkSession
-    name = f"v-{uuid.uuid4().hex}"
+    name = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{table.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -79,7 +78,7 @@ def replace_table(df: DataFrame, table: str, min_rows: int = 0,
     writer.parquet(path)
     written = spark.read.parquet(path)
     require_min_rows(written, min_rows, what=table)
-    _write_text(spark, f"{table.rstrip('/')}/{POINTER}", name)
+    _touch(spark, f"{path}/{COMMITTED}")
     return written
 
 
