@@ -55,6 +55,21 @@ def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     return replace_by_key(history, rows, ["doi", "updated"])
 
 
+HISTORY_PARTITION = "updated_date"
+
+
+def history_rows_by_day(batch: DataFrame) -> DataFrame:
+    """History rows with the day of ``updated`` as the partition column."""
+    rows = history_rows(batch)
+    return rows.withColumn(HISTORY_PARTITION, F.to_date("updated"))
+
+
+def merge_history_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge of one set of history days: rows replaced by (doi, updated), replays add nothing."""
+    new = newest_per_key(new.withColumn("_o", F.lit(1)), ["doi", "updated"], "_o").drop("_o")
+    return replace_by_key(old, new, ["doi", "updated"]).select(*new.columns)
+
+
 def _check_unique(batch: DataFrame, keys: list[str]) -> None:
     dupes = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dupes:

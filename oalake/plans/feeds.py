@@ -151,22 +151,23 @@ def ingest_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DE
                         days: int = 2) -> dict[str, DataFrame]:
     """Apply the last days' updates to the live and history tables, then log the weekly statistics.
 
-    The batch is typed once and staged; the live table replaces rows by DOI, the
-    history table by (doi, updated), so a replay changes nothing.  Live and
-    history are swapped one after the other; after a failure, rerun the job.
+    The batch is typed once and staged.  The live table replaces rows by DOI and
+    is published as a new version.  The history table is partitioned by the day
+    of ``updated`` and only the days the batch touches are rewritten, rows
+    replaced by (doi, updated), so a replay changes nothing and the cost follows
+    the batch, not the history's size.  After a failure, rerun the job.
     """
     start(spark)
+    base = warehouse.rstrip("/")
     batch = recent_work_updates(spark, root, as_of, days)
     typed = wh.stage(parse_work_records(batch, "data"),
-                     f"{warehouse.rstrip('/')}/staging/ingest-{times.stamp(as_of)}-{uuid.uuid4().hex}")
-    live_folder = f"{warehouse.rstrip('/')}/tables/works_live"
-    hist_folder = f"{warehouse.rstrip('/')}/tables/works_history"
+                     f"{base}/staging/ingest-{times.stamp(as_of)}-{uuid.uuid4().hex}")
+    live_folder = f"{base}/tables/works_live"
     live = wh.read_current(spark, live_folder)
     live = typed if live is None else merge.replace_by_key(live, typed, ["doi"])
     new_live = wh.replace_table(live, live_folder)
-    hist = wh.read_current(spark, hist_folder)
-    hist = merge.history_rows(typed) if hist is None else merge.append_history(hist, typed)
-    new_hist = wh.replace_table(hist, hist_folder)
+    new_hist = wh.replace_partitions(merge.history_rows_by_day(typed), f"{base}/tables/works_history",
+                                     merge.HISTORY_PARTITION, merge.merge_history_days, f"{base}/staging")
     versions = new_hist.select("record.*")
     stats = append_series(history.weekly_change_stats(versions, as_of), warehouse, "weekly_changes")
     return {"live": new_live, "history": new_hist, "weekly_stats": stats}

@@ -102,3 +102,57 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+READY = "_READY"
+APPLIED = "_APPLIED"
+
+
+def _apply_stage(spark: SparkSession, table: str, stage_path: str, partition_col: str) -> None:
+    staged = spark.read.parquet(stage_path)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table))
+    _touch(spark, f"{stage_path}/{APPLIED}")
+
+
+def recover_partitions(spark: SparkSession, table: str, staging: str, partition_col: str) -> int:
+    """Re-apply staged partition rewrites that were fully staged but not applied; returns how many."""
+    if not exists(spark, staging):
+        return 0
+    fs, jvm = _fs(spark, staging)
+    prefix = f"{table.rstrip('/').rsplit('/', 1)[-1]}-"
+    pending = sorted(st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
+                     if st.isDirectory() and st.getPath().getName().startswith(prefix))
+    applied = 0
+    for name in pending:
+        path = f"{staging.rstrip('/')}/{name}"
+        if exists(spark, f"{path}/{READY}") and not exists(spark, f"{path}/{APPLIED}"):
+            _apply_stage(spark, table, path, partition_col)
+            applied += 1
+    return applied
+
+
+def replace_partitions(new_rows: DataFrame, table: str, partition_col: str, merge, staging: str) -> DataFrame:
+    """Rewrite only the partitions of ``table`` that ``new_rows`` touch.
+
+    Each touched partition becomes ``merge(old_rows_of_those_partitions,
+    new_rows)``; untouched partitions are not read or written.  The merged
+    partitions are first staged in full (marked ``_READY``), then swapped in with
+    dynamic partition overwrite and marked ``_APPLIED``.  A run that dies during
+    the swap leaves a ready, unapplied stage, which ``recover_partitions`` (called
+    here first) applies again, so no partition is lost.
+    """
+    spark = new_rows.sparkSession
+    recover_partitions(spark, table, staging, partition_col)
+    touched = new_rows.select(partition_col).distinct()
+    if exists(spark, table):
+        old = spark.read.parquet(table).join(touched, partition_col, "left_semi")
+        merged = merge(old, new_rows)
+    else:
+        merged = new_rows
+    name = table.rstrip("/").rsplit("/", 1)[-1]
+    stage_path = f"{staging.rstrip('/')}/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage_path)
+    _touch(spark, f"{stage_path}/{READY}")
+    _apply_stage(spark, table, stage_path, partition_col)
+    return spark.read.parquet(table)

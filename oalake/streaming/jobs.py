@@ -108,9 +108,10 @@ def start_work_ingest(spark: SparkSession, source: str, live_table: str, history
     """Apply arriving change-dump files to the live and history tables.
 
     Each micro-batch's lines are repaired, typed, and merged: the live table
-    replaces rows by DOI with the batch's newest version per DOI, the history
-    table replaces rows by (doi, updated).  Both merges are idempotent, so a
-    replayed batch leaves the tables as they were.
+    replaces rows by DOI with the batch's newest version per DOI; the history
+    table, partitioned by the day of ``updated``, rewrites only the days the
+    batch touches, replacing rows by (doi, updated).  Both merges are
+    idempotent, so a replayed batch leaves the tables as they were.
     """
     prepare(spark)
 
@@ -122,9 +123,8 @@ def start_work_ingest(spark: SparkSession, source: str, live_table: str, history
         live = wh.read_current(s, live_table)
         wh.replace_table(newest if live is None else merge.replace_by_key(live, newest, ["doi"], "updated"),
                          live_table)
-        hist = wh.read_current(s, history_table)
-        wh.replace_table(merge.history_rows(typed) if hist is None else merge.append_history(hist, typed),
-                         history_table)
+        wh.replace_partitions(merge.history_rows_by_day(typed), history_table, merge.HISTORY_PARTITION,
+                              merge.merge_history_days, f"{history_table.rstrip('/')}_staging")
         typed.unpersist()
 
     stream = spark.readStream.option("maxFilesPerTrigger", max_files).text(source)

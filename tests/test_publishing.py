@@ -178,10 +178,12 @@ def test_ingest_updates_live_and_history_replay_safe(spark, scratch):
     from oalake.operators.works import parse_work_records
     typed = parse_work_records(batch, "data")
     assert out["live"].count() == typed.count()
-    assert out["history"].count() == typed.select("doi", "updated").distinct().count()
+    history_rows = out["history"].count()
+    assert history_rows == typed.select("doi", "updated").distinct().count()
+    live_keys = bag_of(out["live"].select("doi", "updated"))
     again = feed_jobs.ingest_work_updates(spark, folder, scratch, AS_OF)
-    assert bag_of(again["live"].select("doi", "updated")) == bag_of(out["live"].select("doi", "updated"))
-    assert again["history"].count() == out["history"].count()
+    assert bag_of(again["live"].select("doi", "updated")) == live_keys
+    assert again["history"].count() == history_rows
     assert again["weekly_stats"].count() == 1
     assert spark.read.parquet(os.path.join(scratch, "series", "weekly_changes")).count() == 2
 
@@ -220,3 +222,27 @@ def test_scan_table_pushes_predicate_and_prunes(spark):
     assert "GreaterThan(scrape_updated" in plan
     assert "ReadSchema: struct<page_id:bigint,endpoint_id:string,scrape_updated:timestamp_ntz>" in plan
     assert df.columns == ["page_id", "endpoint_id"] and df.count() > 0
+
+
+def test_partition_rewrite_touches_only_batch_days_and_recovers(spark, scratch):
+    table = os.path.join(scratch, "hist")
+    staging = os.path.join(scratch, "staging")
+    rows = spark.createDataFrame([(dt.date(2024, 1, d), d, f"v{d}") for d in (1, 2, 3)], "day date, k int, v string")
+
+    def merge_fn(old, new):
+        return merge.replace_by_key(old, new.select(*old.columns), ["k"])
+    wh.replace_partitions(rows, table, "day", merge_fn, staging)
+    untouched = sorted(os.listdir(os.path.join(table, "day=2024-01-01")))
+    update = spark.createDataFrame([(dt.date(2024, 1, 3), 3, "new"), (dt.date(2024, 1, 4), 4, "v4")],
+                                   "day date, k int, v string")
+    out = wh.replace_partitions(update, table, "day", merge_fn, staging)
+    assert sorted((r.k, r.v) for r in out.collect()) == [(1, "v1"), (2, "v2"), (3, "new"), (4, "v4")]
+    assert sorted(os.listdir(os.path.join(table, "day=2024-01-01"))) == untouched
+    # A run that staged its merge but died before applying it is finished by the next run.
+    stage = os.path.join(staging, "hist-99999999999999999999-deadbeef")
+    spark.createDataFrame([(dt.date(2024, 1, 2), 2, "recovered")], "day date, k int, v string") \
+        .write.partitionBy("day").parquet(stage)
+    open(os.path.join(stage, "_READY"), "w").close()
+    assert wh.recover_partitions(spark, table, staging, "day") == 1
+    assert sorted((r.k, r.v) for r in spark.read.parquet(table).collect())[1] == (2, "recovered")
+    assert wh.recover_partitions(spark, table, staging, "day") == 0

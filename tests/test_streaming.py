@@ -140,6 +140,6 @@ def test_work_ingest_stream_is_replay_safe(spark, scratch):
     jobs.start_work_ingest(spark, land, live, hist, ck).awaitTermination()
     got = {r.doi: (r.oa_status, r.title) for r in wh.read_current(spark, live).collect()}
     assert got == {"x": ("bronze", "a \\ b"), "y": ("gold", "a \\ b")}
-    versions = wh.read_current(spark, hist)
+    versions = spark.read.parquet(hist)
     assert versions.count() == 4
     assert versions.select("record.first_oa_location").columns == ["first_oa_location"]
