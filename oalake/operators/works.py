@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oalake.config import MAX_ITEMS
-from oalake.functions import records
+from oalake.config import MAX_ITEMS, UPDATED_FLOOR
+from oalake.functions import records, times
 from oalake.sources.dumps import clean_text_dump
 from oalake.sources.tables import spread
 
@@ -86,3 +86,34 @@ def build_work_history(api_changes: DataFrame, max_items: int | None = MAX_ITEMS
     best = (typed.groupBy("doi", "updated")
             .agg(F.max_by(payload, order).alias("v")))
     return best.select(*[F.col("v")[c].alias(c) for c in records.WORK_COLUMNS])
+
+
+def payload_quality_counts(pub: DataFrame, as_of, floor: str = UPDATED_FLOOR) -> DataFrame:
+    """One row of data-quality counters over the ``pub`` row store, in one pass.
+
+    ``rows`` all rows; ``null_payloads`` rows without a payload;
+    ``rejected_payloads`` payloads that do not type as a work record;
+    ``sentinel_updated`` rows whose ``updated`` is NULL or not after the floor;
+    ``changed_after_run`` rows whose ``last_changed_date`` is after ``as_of``;
+    ``missing_status`` typed works without ``oa_status``; ``future_years`` typed
+    works whose year reads as an integer after the run's year.
+    """
+    data = F.col("response_jsonb")
+    parsed = spread(pub.select("updated", "last_changed_date", "response_jsonb")).select(
+        "updated", "last_changed_date", data.alias("_data"),
+        F.explode(F.array(records.parse_records(data))).alias("_arr"))
+    raw = records.single_record(F.col("_arr"))
+    typed = parsed.select("updated", "last_changed_date", F.col("_data").isNull().alias("_null"),
+                          records.record_is_valid(raw).alias("_ok"), raw["oa_status"].alias("_status"),
+                          raw["year"].try_cast("int").alias("_year"))
+    ok = F.col("_ok") & ~F.col("_null")
+    max_year = times.as_datetime(as_of).year
+    return typed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_null"), 1)).alias("null_payloads"),
+        F.count(F.when(~F.col("_null") & ~F.col("_ok"), 1)).alias("rejected_payloads"),
+        F.count(F.when(~F.coalesce(F.col("updated") > times.ts(floor), F.lit(False)), 1)).alias("sentinel_updated"),
+        F.count(F.when(F.col("last_changed_date") > times.ts(as_of), 1)).alias("changed_after_run"),
+        F.count(F.when(ok & F.col("_status").isNull(), 1)).alias("missing_status"),
+        F.count(F.when(ok & (F.col("_year") > max_year), 1)).alias("future_years"),
+    ).select(times.ts(as_of).alias("time"), "*")

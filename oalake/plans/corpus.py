@@ -101,3 +101,11 @@ def pmc_ids_without_works(spark: SparkSession, root: str) -> DataFrame:
     """PubMed Central id rows whose DOI matches no stored work."""
     start(spark)
     return identifiers.pmc_ids_without_works(table(spark, root, "pmc_id_map"), table(spark, root, "pub"))
+
+
+def payload_quality_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                           warehouse: str | None = None) -> DataFrame:
+    """Data-quality counters over the stored works, appended to the quality series."""
+    start(spark)
+    return append_series(works.payload_quality_counts(table(spark, root, "pub"), as_of), warehouse,
+                         "payload_quality")

@@ -786,6 +786,17 @@ from new_v n left join old_v o on n.doi = o.doi
 """
 
 
+PAYLOAD_QUALITY_COUNTS = WORKS + f"""
+select {AS_OF} as time, (select count(*) from pub) as rows,
+  (select count(*) from pub where response_jsonb is null) as null_payloads,
+  (select count(*) from payloads) - (select count(*) from works) as rejected_payloads,
+  (select count(*) from pub where updated is null or updated <= {FLOOR}) as sentinel_updated,
+  (select count(*) from pub where last_changed_date > {AS_OF}) as changed_after_run,
+  (select count(*) from works where oa_status is null) as missing_status,
+  (select count(*) from works where try_cast(trim(year) as integer) > 2024) as future_years
+"""
+
+
 # Jobs with a reference statement, by job name.
 QUERIES = {
     "log_oa_rates": LOG_OA_RATES,
@@ -853,4 +864,5 @@ QUERIES = {
     "version_field_changes": VERSION_FIELD_CHANGES,
     "became_oa_by_week": BECAME_OA_BY_WEEK,
     "weekly_change_stats": WEEKLY_CHANGE_STATS,
+    "payload_quality_counts": PAYLOAD_QUALITY_COUNTS,
 }
