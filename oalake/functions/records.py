@@ -189,15 +189,6 @@ def work_columns(data: Column, raw: Column, max_items: int | None = MAX_ITEMS) -
 _TOP_TEXT = T.StructType([T.StructField("oa_status", S), T.StructField("publisher", S)])
 
 
-def payload_fields(data: Column) -> Column:
-    """Top-level ``oa_status`` and ``publisher`` texts of a payload.
-
-    Both are NULL when the field is absent or JSON null, or when the payload is
-    NULL or is not exactly one JSON object.  Any JSON value counts as present;
-    an object or array comes back as its JSON text.
-    """
-    return single_record(parse_records(data, _TOP_TEXT))
-
 
 def with_payload_fields(df, data_col: str = "response_jsonb", name: str = "payload"):
     """Add a struct column ``name`` with the payload's top-level ``oa_status`` and ``publisher``.

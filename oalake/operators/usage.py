@@ -6,8 +6,6 @@ works: a DOI that draws a tenth of all requests becomes one row per month.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,8 +144,3 @@ def run_events_for_days(days: DataFrame, started_at, finished_at=None) -> DataFr
     finish = days.select(F.col("day").alias("log_date"), F.lit("finish").alias("event"),
                          times.ts(finished_at).alias("time"))
     return start.unionByName(finish)
-
-
-def days_between(start, end) -> list[dt.date]:
-    s, e = times.as_date(start), times.as_date(end)
-    return [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]

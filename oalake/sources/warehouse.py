@@ -90,9 +90,6 @@ def append(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     writer.parquet(table)
 
 
-def read_series(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
-
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
     """Freeze a lazily defined set by writing it, and read the written copy back.

@@ -215,3 +215,26 @@ def test_calendar_guard(spark):
     assert r.day is None
     (r,) = usage.earliest_missing_day(req, dt.datetime(2024, 1, 5), "2024-01-01").collect()
     assert r.day == dt.date(2024, 1, 2)
+
+
+def test_history_append_is_replay_safe(spark):
+    import json
+    from oalake.operators import works
+    # Work records made up for the test.
+    texts = [json.dumps({"doi": d, "updated": u, "oa_status": s})
+             for d, u, s in [("x", "2024-01-01T00:00:00", "closed"), ("x", "2024-01-02T00:00:00", "green")]]
+    batch = works.parse_work_records(spark.createDataFrame([(t,) for t in texts], "data string"))
+    first = merge.append_history(merge.history_rows(batch.limit(0)), batch)
+    again = merge.append_history(first, batch)
+    assert first.count() == 2 and again.count() == 2
+    assert again.columns == ["doi", "updated", "record"]
+    assert again.select("record.*").columns[-1] == "first_oa_location"
+
+
+def test_read_json_lines(spark, scratch):
+    import os
+    path = os.path.join(scratch, "lines.jsonl")
+    with open(path, "w") as fh:
+        fh.write('{"a": 1}\n{"b": "x\\\\y"}\n')
+    from oalake.sources.dumps import read_json_lines
+    assert [r.data for r in read_json_lines(spark, path).collect()] == ['{"a": 1}', '{"b": "x\\\\y"}']
