@@ -143,3 +143,30 @@ def test_previous_version_matches_plain_lag(spark):
     w = Window.partitionBy("doi").orderBy("updated")
     want = df.select("doi", "updated", F.lag("updated").over(w).alias("pu"), F.lag("is_oa").over(w).alias("po"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_publisher_rules_agree_across_engines(spark):
+    import duckdb
+    from oalake.functions.publishers import corpus_publisher, scrape_publisher
+    from oalake.plans.reference_sql import CORPUS_CASE, SCRAPE_CASE
+    words = ["Elsevier", "wiley", "SPRINGER", "Informa", "taylor", "Francis", "francis", "Oxford University Press",
+             "Sage Publications", "sage publication", "MDPI", "mdpi", "IEEE", "Institute of Electrical and Electronics "
+             "Engineers", "American Chemical Society", "IOP Publishing", "BMJ Publishing", "SciELO", "Hindawi Limited",
+             "EDP Sciences", "Georg Thieme", "Walter de Gruyter", "Public Library of Science", "Press", "Group"]
+    glue = [" ", "", "-", "_", "é", "1", " & ", ", ", "(", "ß"]
+    rnd = random.Random(11)
+    names = set()
+    while len(names) < 400:
+        parts = [rnd.choice(words) for _ in range(rnd.randint(1, 3))]
+        text = rnd.choice(["", "Ö", "x", " "]) + rnd.choice(glue).join(parts) + rnd.choice(["", "s", "é", " BV", "_"])
+        names.add(text)
+    names = sorted(names)
+    df = spark.createDataFrame([(n,) for n in names], "publisher string")
+    got = {r.publisher: (r.c, r.s) for r in df.select(
+        "publisher", corpus_publisher(F.col("publisher")).alias("c"), scrape_publisher(F.col("publisher")).alias("s"))
+        .collect()}
+    con = duckdb.connect()
+    con.execute("create table p(publisher varchar)")
+    con.executemany("insert into p values (?)", [(n,) for n in names])
+    want = {p: (c, s) for p, c, s in con.execute(f"select publisher, {CORPUS_CASE}, {SCRAPE_CASE} from p").fetchall()}
+    assert got == want
