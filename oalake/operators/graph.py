@@ -30,14 +30,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = verts.select("vertex", F.col("vertex").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = und.join(labels.withColumnRenamed("vertex", "src"), "src") \
-            .select(F.col("dst").alias("vertex"), "label")
-        spread = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
+            .select(F.col("dst").alias("vertex"), "label", F.lit(None).cast("string").alias("old"))
+        # Each vertex's previous label travels through the same aggregate, so the
+        # change check below reads this round's checkpoint without another join.
+        spread = labels.select("vertex", "label", F.col("label").alias("old")).unionByName(offers) \
+            .groupBy("vertex").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parents = spread.select(F.col("vertex").alias("label"), F.col("label").alias("parent"))
         jumped = spread.join(parents, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("parent", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+            "vertex", F.least("label", F.coalesce("parent", "label")).alias("label"), "old").checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("vertex", "label")
         if not changed:
             break
     else:
