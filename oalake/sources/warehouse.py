@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oalake.operators.merge import require_min_rows
 
@@ -105,8 +106,11 @@ READY = "_READY"
 APPLIED = "_APPLIED"
 
 
-def _apply_stage(spark: SparkSession, table: str, stage_path: str, partition_col: str) -> None:
-    staged = spark.read.parquet(stage_path)
+def _apply_stage(spark: SparkSession, table: str, stage_path: str, partition_col: str, schema=None) -> None:
+    # An explicit schema keeps the partition column's type even when the stage
+    # holds only the partition of NULL values (which alone would infer as void).
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    staged = reader.parquet(stage_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
     _touch(spark, f"{stage_path}/{APPLIED}")
@@ -121,10 +125,11 @@ def recover_partitions(spark: SparkSession, table: str, staging: str, partition_
     pending = sorted(st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
     applied = 0
+    schema = spark.read.parquet(table).schema if exists(spark, table) else None
     for name in pending:
         path = f"{staging.rstrip('/')}/{name}"
         if exists(spark, f"{path}/{READY}") and not exists(spark, f"{path}/{APPLIED}"):
-            _apply_stage(spark, table, path, partition_col)
+            _apply_stage(spark, table, path, partition_col, schema)
             applied += 1
     return applied
 
@@ -141,9 +146,11 @@ def replace_partitions(new_rows: DataFrame, table: str, partition_col: str, merg
     """
     spark = new_rows.sparkSession
     recover_partitions(spark, table, staging, partition_col)
-    touched = new_rows.select(partition_col).distinct()
+    touched = new_rows.select(F.col(partition_col).alias("_touched")).distinct()
     if exists(spark, table):
-        old = spark.read.parquet(table).join(touched, partition_col, "left_semi")
+        stored = spark.read.parquet(table)
+        # Null-safe, so the partition of NULL values keeps its earlier rows too.
+        old = stored.join(touched, stored[partition_col].eqNullSafe(touched["_touched"]), "left_semi")
         merged = merge(old, new_rows)
     else:
         merged = new_rows
@@ -151,5 +158,5 @@ def replace_partitions(new_rows: DataFrame, table: str, partition_col: str, merg
     stage_path = f"{staging.rstrip('/')}/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage_path)
     _touch(spark, f"{stage_path}/{READY}")
-    _apply_stage(spark, table, stage_path, partition_col)
+    _apply_stage(spark, table, stage_path, partition_col, merged.schema)
     return spark.read.parquet(table)

@@ -246,3 +246,15 @@ def test_partition_rewrite_touches_only_batch_days_and_recovers(spark, scratch):
     assert wh.recover_partitions(spark, table, staging, "day") == 1
     assert sorted((r.k, r.v) for r in spark.read.parquet(table).collect())[1] == (2, "recovered")
     assert wh.recover_partitions(spark, table, staging, "day") == 0
+
+
+def test_partition_rewrite_keeps_null_partition_rows(spark, scratch):
+    table = os.path.join(scratch, "hist")
+    staging = os.path.join(scratch, "staging")
+
+    def merge_fn(old, new):
+        return old.unionByName(new.select(*old.columns))
+    first = spark.createDataFrame([(None, 1), (dt.date(2024, 1, 1), 2)], "day date, k int")
+    wh.replace_partitions(first, table, "day", merge_fn, staging)
+    wh.replace_partitions(spark.createDataFrame([(None, 3)], "day date, k int"), table, "day", merge_fn, staging)
+    assert sorted(r.k for r in spark.read.parquet(table).collect()) == [1, 2, 3]
