@@ -96,7 +96,8 @@ def publisher_status_by_window(pub: DataFrame, as_of, window_days=(1, 3, 7, 14))
 
     The widest window selects the rows; each narrower window is a conditional
     count in the same aggregate, and the counts are then stacked into rows, so
-    every group gets a row for every window.
+    every group gets a row for every window.  Rows are counted per raw
+    publisher text before the publisher rules run.
     """
     widest = max(window_days)
     t = F.col("scrape_updated")
@@ -104,11 +105,14 @@ def publisher_status_by_window(pub: DataFrame, as_of, window_days=(1, 3, 7, 14))
                                                                                        "response_jsonb")
     recent = records.with_payload_fields(window).select(
         t.alias("t"), F.col("payload.publisher").alias("raw_publisher"), F.col("payload.oa_status").alias("oa_status"))
-    named = recent.where(F.col("oa_status").isNotNull()).withColumn(
-        "publisher", scrape_publisher(F.col("raw_publisher")))
-    kept = named.where(F.col("publisher").isNotNull() & (F.col("publisher") != "other"))
+    # Count per raw publisher text first, so the rules run once per (text, status) group.
+    raw = recent.where(F.col("oa_status").isNotNull() & F.col("raw_publisher").isNotNull()) \
+        .groupBy("raw_publisher", "oa_status").agg(*[
+            F.count(F.when(F.col("t") > times.ts(times.minus(as_of, days=d)), 1)).alias(f"d{d}") for d in window_days])
+    named = raw.withColumn("publisher", scrape_publisher(F.col("raw_publisher")))
+    kept = named.where(F.col("publisher") != "other")
     agg = kept.groupBy("publisher", "oa_status").agg(*[
-        F.count(F.when(F.col("t") > times.ts(times.minus(as_of, days=d)), 1)).alias(f"d{d}") for d in window_days])
+        F.sum(f"d{d}").cast("long").alias(f"d{d}") for d in window_days])
     rows = agg.select("publisher", "oa_status", F.explode(F.array(*[
         F.struct(F.lit(d).alias("window_days"), F.col(f"d{d}").alias("num_articles")) for d in window_days]))
         .alias("r"))
