@@ -6,8 +6,9 @@ and becomes live when a ``_COMMITTED`` marker is created inside it, a single
 atomic file create on HDFS and object stores alike.  The live version is the
 newest committed one.  ``replace_table`` writes a new version in full, checks
 it, and only then commits it, so a failure at any step leaves the previous
-version live; uncommitted versions are never read.  Versions are kept (listing
-only, nothing is deleted).  Series tables are appended to.
+version live; uncommitted versions are never read.  Versions are kept;
+``expired_versions`` lists those past retention, and nothing is deleted.  Series
+tables are appended to.
 """
 
 from __future__ import annotations
@@ -54,6 +55,23 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def expired_versions(spark: SparkSession, table: str, keep: int = 2) -> list[str]:
+    """Version folders past retention: committed ones beyond the newest ``keep``, and
+    uncommitted ones older than the live version (abandoned writes).  Lists; never deletes."""
+    base = table.rstrip("/")
+    if not exists(spark, base):
+        return []
+    fs, jvm = _fs(spark, base)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base))
+                    if st.isDirectory() and st.getPath().getName().startswith("v-")), reverse=True)
+    committed = [n for n in names if exists(spark, f"{base}/{n}/{COMMITTED}")]
+    if not committed:
+        return []
+    live = committed[0]
+    stale = committed[keep:] + [n for n in names if n not in committed and n < live]
+    return sorted(f"{base}/{n}" for n in stale)
+
+
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """The live version of a table, or None (or an empty frame of ``schema``) if never published."""
     version = current_version(spark, table)

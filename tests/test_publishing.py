@@ -258,3 +258,17 @@ def test_partition_rewrite_keeps_null_partition_rows(spark, scratch):
     wh.replace_partitions(first, table, "day", merge_fn, staging)
     wh.replace_partitions(spark.createDataFrame([(None, 3)], "day date, k int"), table, "day", merge_fn, staging)
     assert sorted(r.k for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+
+
+def test_expired_versions_are_listed_not_deleted(spark, scratch):
+    table = os.path.join(scratch, "t")
+    for n in (3, 4, 5):
+        wh.replace_table(spark.range(n), table)
+    with pytest.raises(ValueError):
+        wh.replace_table(spark.range(1), table, min_rows=2)
+    wh.replace_table(spark.range(6), table)
+    versions = sorted(p for p in os.listdir(table) if p.startswith("v-"))
+    expired = wh.expired_versions(spark, table, keep=2)
+    assert [os.path.basename(p) for p in expired] == [versions[0], versions[1], versions[3]]
+    assert sorted(p for p in os.listdir(table) if p.startswith("v-")) == versions
+    assert wh.read_current(spark, table).count() == 6
