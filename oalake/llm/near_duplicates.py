@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oalake.llm.components import components
 from oalake.llm.shingles import mixed, shingle_sets, text_slices
-from oalake.llm.tables import stored
+from oalake.llm.tables import partitions, stored
 
 # Two sets with a similarity of 0.75 share no band with a probability of 4 in a million.
 BANDS, BAND_ROWS = 64, 6
@@ -60,6 +61,52 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "digest", "digest2", "bands"])
 
 
+def bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link sorted (key, id) rows of equal keys to the first of them in this partition.
+
+    The first and the last row come along with their ``place`` among all partitions'
+    ends, for a key may go on in the next partition.
+    """
+    def rows(u, v, key=None, place=None) -> pa.RecordBatch:
+        empty = pa.nulls(len(u), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64()),
+                                           empty if key is None else pa.array(key, pa.int64()),
+                                           empty if place is None else pa.array(place, pa.int64())], ["u", "v", "key", "place"])
+
+    part, key, hub = TaskContext.get().partitionId(), None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if key is None:
+            yield rows(ids[:1], ids[:1], keys[:1], [2 * part])
+        new = np.ones(len(keys), np.bool_)
+        new[1:] = keys[1:] != keys[:-1]
+        new[0] = keys[0] != key
+        run = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
+        hubs = np.where(run < 0, hub, ids[run]) if run[0] < 0 else ids[run]
+        yield rows(ids[ids != hubs], hubs[ids != hubs])
+        key, hub = int(keys[-1]), int(hubs[-1])
+    if key is not None:
+        yield rows([hub], [hub], [key], [2 * part + 1])
+
+
+def bucket_edges(classes: DataFrame) -> DataFrame:
+    """Edges that connect all sets with a common band key.
+
+    The keys are sorted over all partitions with their ids, so that one very common
+    key spreads over several tasks like any others.
+    """
+    n = partitions(classes.sparkSession)
+    found = stored(classes.select(F.explode("bands").alias("key"), "first_id").repartitionByRange(n, "key", "first_id")
+                   .sortWithinPartitions("key", "first_id")
+                   .mapInArrow(bucket_links, "u long, v long, key long, place long"), "bucket-links")
+    ends = Window.orderBy("place")
+    across = (found.where("place IS NOT NULL").select("u", F.lag("u").over(ends).alias("v"), (F.col("key") == F.lag("key").over(ends)).alias("same"))
+              .where("same").select("u", "v"))
+    return found.where("place IS NULL").select("u", "v").union(across)
+
+
 def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the second column, a text, by its shingle set."""
     for batch in batches:
@@ -132,9 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(facts.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
                      .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "shingle-classes")
 
-    buckets = classes.select("first_id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("first_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    clusters = components(buckets.join(shared, "key").where("first_id <> hub").select("first_id", "hub"))
+    clusters = components(bucket_edges(classes))
     members = stored(clusters.select("node", "component").union(clusters.select("component", "component").distinct())
                      .join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node"), "cluster-members")
     chunks = members.groupBy("component").agg(F.ceil(F.greatest(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oalake.llm.decontamination import decontaminated
 from oalake.llm.exact_duplicates import exact_duplicates
 from oalake.llm.mixing import mix_sources
 from oalake.llm.near_duplicates import near_duplicates
+from oalake.llm.quality import fit_quality, quality_scores
 from oalake.llm.sharding import balanced_shards
 from oalake.sources.tables import read_table
 
@@ -29,3 +32,20 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the group of near-duplicates that it belongs to."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def held_out() -> Column:
+    """Whether a document's labels are kept from learning and serve to measure it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    scored = quality_scores(docs, fit_quality(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, whether it holds passages of the benchmark."""
+    return decontaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
