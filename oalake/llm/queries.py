@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from oalake.llm.mixing import mix_sources
 from oalake.llm.near_duplicates import near_duplicates
 from oalake.llm.quality import fit_quality, quality_scores
 from oalake.llm.sharding import balanced_shards
+from oalake.llm.token_files import tokenized_documents
+from oalake.llm.warc import archived_pages
 from oalake.sources.tables import read_table
 
 
@@ -49,3 +53,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """For every document, whether it holds passages of the benchmark."""
     return decontaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it is read back from web archives."""
+    return archived_pages(read_table(spark, root, "pages"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids as they are read back from compressed files."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenized_documents(read_table(spark, root, "documents"), path)
