@@ -12,6 +12,7 @@ from oalake.llm.exact_duplicates import exact_duplicates
 from oalake.llm.mixing import mix_sources
 from oalake.llm.near_duplicates import near_duplicates
 from oalake.llm.quality import fit_quality, quality_scores
+from oalake.llm.repeated_spans import without_repeats
 from oalake.llm.sharding import balanced_shards
 from oalake.llm.token_files import tokenized_documents
 from oalake.llm.warc import archived_pages
@@ -64,3 +65,9 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token ids as they are read back from compressed files."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return tokenized_documents(read_table(spark, root, "documents"), path)
+
+
+def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the long strings that the corpus repeats."""
+    left = without_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
