@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from oalake.llm.shingles import text_slices, word_hashes, word_spans
 
@@ -87,8 +88,12 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 5) ->
     return (vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Learn from documents with a ``quality`` label of 0 or 1; a class without examples leaves the model neutral."""
+def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float]:
+    """Learn from documents with a ``quality`` label of 0 or 1.
+
+    Returns a logit per bucket, a bias and the share of good labels, which is the
+    score of texts without features.  A class without examples leaves the model at 0.5.
+    """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("label"))
     chosen = None
     for label in (0, 1):
@@ -101,28 +106,30 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     # Rows arrive in any order; sorted ones give the same model on every run.
     examples.sort(key=lambda e: (e[0], len(e[1]), e[1].tobytes(), e[2].tobytes()))
     if len({label for label, *_ in examples}) < 2:
-        return np.zeros(BUCKETS, np.float32), 0.0
-    return train(examples)
+        return np.zeros(BUCKETS, np.float32), 0.0, 0.5
+    return *train(examples), known.agg(F.avg("label")).first()[0]
 
 
-def quality_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """Add ``score``, the probability of good quality, to ``doc_id`` and ``text`` of every document.
+def quality_scores(docs: DataFrame, model: tuple[np.ndarray, float, float], column: str = "score") -> DataFrame:
+    """Add ``column``, the probability of good quality, to every document; a column of that name is replaced.
 
-    Whole texts are read.  NULL and empty texts have no features and get the score of
-    the model's bias.  Rows keep their number and repeats; an empty table stays empty.
+    Reads the whole ``text``.  NULL and empty texts have no features and get the share
+    of good labels.  Rows keep their number and repeats; an empty table stays empty.
     """
-    logits, bias = model
+    logits, bias, prior = model
+    docs = docs.drop(column)
+    text_at = docs.columns.index("text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(1)):
+            for row, end, data, offsets in text_slices(batch.column(text_at)):
                 total, count = np.zeros(end - row), np.zeros(end - row)
                 for buckets, first, last in subwords(data, offsets):
                     sums = np.concatenate([[0], np.cumsum(logits[buckets], dtype=np.float64)])
                     total += sums[last] - sums[first]
                     count += last - first
                 score = 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + bias, -500, 500)))
-                yield pa.RecordBatch.from_arrays([*(c.slice(row, end - row) for c in batch.columns), pa.array(score)],
-                                                 ["doc_id", "text", "score"])
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, end - row) for c in batch.columns), pa.array(np.where(count > 0, score, prior))],
+                                                 [*batch.schema.names, column])
 
-    return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, text string, score double")
+    return docs.mapInArrow(scored, StructType([*docs.schema, StructField(column, DoubleType())]))

@@ -14,6 +14,7 @@ from oalake.llm.near_duplicates import near_duplicates
 from oalake.llm.quality import fit_quality, quality_scores
 from oalake.llm.repeated_spans import without_repeats
 from oalake.llm.sharding import balanced_shards
+from oalake.llm.surrogates import pseudonymised
 from oalake.llm.token_files import tokenized_documents
 from oalake.llm.warc import archived_pages
 from oalake.sources.tables import read_table
@@ -47,7 +48,7 @@ def held_out() -> Column:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labels."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    scored = quality_scores(docs, fit_quality(docs, labels.where(~held_out())))
+    scored = quality_scores(docs.select("doc_id", "text"), fit_quality(docs, labels.where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -71,3 +72,8 @@ def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the long strings that the corpus repeats."""
     left = without_repeats(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudonymised_documents(spark: SparkSession, root: str, key: str = "rotate this key for every release") -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return pseudonymised(read_table(spark, root, "documents"), key.encode())

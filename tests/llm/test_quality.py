@@ -28,11 +28,11 @@ def test_learns_from_made_up_noise(documents, spark):
 def test_odd_rows_and_missing_labels(odd_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality long")
     assert fit_quality(odd_documents, labels)[1] == 0
-    model = np.random.default_rng(1).normal(size=BUCKETS).astype(np.float32), 0.3
+    model = np.random.default_rng(1).normal(size=BUCKETS).astype(np.float32), 0.3, 0.9
     result = quality_scores(odd_documents, model).collect()
     assert sorted(str(r.doc_id) for r in result) == sorted(str(r.doc_id) for r in odd_documents.collect())
-    assert all(0 <= r.score <= 1 for r in result)
+    assert all(0 <= r.score <= 1 for r in result) and {r.score for r in result if not r.text} == {0.9}
 
 
 def test_empty_table(documents):
-    assert quality_scores(documents([]), (np.zeros(BUCKETS, np.float32), 0.0)).collect() == []
+    assert quality_scores(documents([]), (np.zeros(BUCKETS, np.float32), 0.0, 0.5)).collect() == []
