@@ -14,13 +14,13 @@ from oalake.llm.mixing import mix_sources
 from oalake.llm.near_duplicates import near_duplicates
 from oalake.llm.quality import fit_quality, quality_scores
 from oalake.llm.sharding import balanced_shards
-from oalake.llm.tables import stored
+from oalake.llm.tables import broadcast_if_small, stored
 from oalake.sources.tables import read_table
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(stored(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oalake.llm.tables import broadcast_if_small, stored
+
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 # A 1 is a word that must agree, a 0 one that may differ.
@@ -45,8 +47,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     together.
     """
     items = seeds(benchmark, "item_id").select("item_id", "seed", "mask", F.col("at").alias("item_at"), F.col("n_words").alias("item_words"))
-    if items.count() <= BROADCAST_SEEDS:
-        items = F.broadcast(items)
+    items = broadcast_if_small(stored(items, "benchmark-seeds"), BROADCAST_SEEDS)
     hits = (seeds(docs, "doc_id").select("doc_id", "seed", "at").join(items, "seed")
             .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("offset"))
             .agg(F.collect_set(F.struct("mask", "item_at")).alias("hits")))

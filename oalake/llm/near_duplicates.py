@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oalake.llm.components import components
 from oalake.llm.shingles import mixed, shingle_sets, text_slices
-from oalake.llm.tables import partitions, stored
+from oalake.llm.tables import broadcast_if_small, partitions, stored
 
 # Two sets with a similarity of 0.75 share no band with a probability of 4 in a million.
 BANDS, BAND_ROWS = 64, 6
@@ -184,9 +184,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node"), "cluster-members")
     chunks = members.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / CHUNK_DOCUMENTS, F.sum("n_shingles") / CHUNK_SHINGLES)).alias("chunks"))
-    placed = (members.join(chunks, "component")
-              .select(F.col("node").alias("doc_id"), "component", "chunks", F.pmod(F.xxhash64("node"), F.col("chunks")).alias("chunk")))
-    sets = (texts.join(placed, "doc_id").select("doc_id", "text", "component", "chunks", "chunk")
+    placed = stored(members.join(chunks, "component").select(
+        F.col("node").alias("doc_id"), "component", "chunks", F.pmod(F.xxhash64("node"), F.col("chunks")).alias("chunk")), "cluster-chunks")
+    sets = (texts.join(broadcast_if_small(placed), "doc_id").select("doc_id", "text", "component", "chunks", "chunk")
             .mapInArrow(shingle_rows, "doc_id long, shingles array<long>, component long, chunks long, chunk long"))
     blocks = (sets.withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)")))
               .select("doc_id", "shingles", "component", F.least("chunk", "other").alias("a"), F.greatest("chunk", "other").alias("b")))

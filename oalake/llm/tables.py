@@ -25,6 +25,14 @@ def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFram
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark a stored table of a few columns for a broadcast join if it has at most ``most_rows`` (about 100 MB).
+
+    The other side then needs no shuffle.  A larger table is joined by shuffling both.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def numbered(df: DataFrame, order: list[str], size: Column | None = None) -> DataFrame:
     """Add ``position``: how many rows (or how much ``size``) come before each row in ``order``.
 
