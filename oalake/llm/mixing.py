@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, budget: float = 1.5, most: int = 2, seed: int =
               .withColumn("block", F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")))
               .withColumn("first", F.greatest(F.lit(0), F.col("start") - F.col("block") * BLOCK_WORDS))
               .withColumn("last", F.least(F.lit(BLOCK_WORDS), F.col("start") + F.col("size") - F.col("block") * BLOCK_WORDS)))
-    slots = planned_slots(targets, seed).select("source_no", "block", "words")
+    # Slots grow with the data, but Spark sizes them by the few targets they come from and would broadcast them.
+    slots = planned_slots(targets, seed).select("source_no", "block", "words").hint("merge")
     used = F.greatest(F.lit(0), F.least(F.col("last"), F.coalesce("words", F.lit(0))) - F.col("first"))
     mixed = (pieces.join(slots, ["source_no", "block"], "left")
              .groupBy("doc_id", "source_no", "start", "size", "source_size", "target")
