@@ -26,8 +26,6 @@ PATTERNS = {
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    # A look-behind needs one width, so each title has its own.
-    "name": "(?:" + "|".join(rf"(?<=\b{title}[. ])" for title in TITLES) + ")" + rf" ?{CAPITAL}{NAME}(?: {CAPITAL}{NAME}){{0,2}}",
 }
 
 # Letters change places within their line, so vowels stay vowels and a script stays itself.
@@ -39,8 +37,24 @@ LETTERS = {letter: (alphabet, i) for alphabet in ALPHABETS for i, letter in enum
 NAME_ENDS = ("ova", "eva", "ina", "ова", "ева", "ина")
 
 
-def patterns() -> re.Pattern:
-    return re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+NUMBERED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+NAMED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({CAPITAL}{NAME}(?: {CAPITAL}{NAME}){{0,2}})")
+
+# All kinds but names have a digit or an @ in each of their words, so only such runs of words are searched.
+SIGN = re.compile(r"[@\d]")
+RUN = re.compile(r"\S*(?:\s\S*?[@\d]\S*)*")
+
+
+def mentions(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of every entity in ``text``, in order."""
+    found, at = [], 0
+    while sign := SIGN.search(text, at):
+        start = max(at, *(text.rfind(space, at, sign.start()) + 1 for space in " \n\t"))
+        at = RUN.match(text, start).end()
+        found += [(*m.span(), m.lastgroup) for m in NUMBERED.finditer(text, start, at)]
+    if any(f"{title}{end}" in text for title in TITLES for end in (" ", ". ")):
+        found += [(*m.span(1), "name") for m in NAMED.finditer(text)]
+    return sorted(found)
 
 
 def permuted(number: int, size: int, key: bytes) -> int:
@@ -119,10 +133,9 @@ def parts(kind: str, value: str) -> list[str]:
 
 def entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text hash, text) rows to one row per distinct entity of a text."""
-    pattern = patterns()
     for batch in batches:
         found = [(key, *entity) for key, text in zip(*(c.to_pylist() for c in batch.columns))
-                 for entity in {(m.lastgroup, part) for m in pattern.finditer(text) for part in parts(m.lastgroup, m[0])}]
+                 for entity in {(kind, part) for a, b, kind in mentions(text) for part in parts(kind, text[a:b])}]
         columns = zip(*found) if found else ([], [], [])
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))],
                                          ["text_hash", "kind", "value"])
@@ -176,20 +189,20 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
                      .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("attempts")), "further-attempts")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern = patterns()
         for batch in batches:
             texts, counts = [], []
             for text, attempts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 tries = {(a["kind"], a["value"]): a["attempt"] for a in attempts or []}
-
-                def new(match: re.Match) -> str:
-                    kind = match.lastgroup
+                found, out, at = mentions(text or ""), [], 0
+                for start, end, kind in found:
                     def one(value: str) -> str:
                         return surrogate(kind, value, tries.get((kind, value), 0), key)
-                    return re.sub(NAME, lambda m: one(m[0]), match[0]) if kind == "name" else one(parts(kind, match[0])[0])
-                text, n = (None, 0) if text is None else pattern.subn(new, text)
-                texts.append(text)
-                counts.append(n)
+                    value = text[start:end]
+                    new = re.sub(NAME, lambda m: one(m[0]), value) if kind == "name" else one(parts(kind, value)[0])
+                    out += [text[at:start], new]
+                    at = end
+                texts.append("".join([*out, text[at:]]) if found else text)
+                counts.append(len(found))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int32())], ["doc_id", "text", "n_replaced"])
 
     return (keyed.join(by_text, "text_hash", "left").select("doc_id", "text", "attempts")
