@@ -133,7 +133,7 @@ def parse_records(data: Column, schema: T.StructType = RAW_WORK) -> Column:
     NULL array, a longer array or a NULL element, so one parse both types the
     record and checks that the text is exactly one object.
     """
-    return F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(schema))
+    return F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
 def single_record(parsed: Column) -> Column:

@@ -145,6 +145,8 @@ def _steady_state(pdf: pd.DataFrame) -> pd.DataFrame:
     for _ in range(60):
         A = (A + Q @ A) / 2
         Q = Q @ Q
+        # Rounding errors would double with every squaring.
+        Q /= Q.sum(axis=1, keepdims=True)
     share = np.full(k, 1.0 / k) @ A
     share = share / share.sum()
     return pd.DataFrame({"oa_status": states, "share": share})

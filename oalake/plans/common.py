@@ -61,6 +61,12 @@ def table_folder(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/tables/{name}"
 
 
+def current_or_input(spark: SparkSession, root: str, name: str, warehouse: str | None) -> DataFrame:
+    """The table as the last run stored it in the warehouse; before any run, the input table."""
+    stored = wh.read_current(spark, table_folder(warehouse, name)) if warehouse else None
+    return table(spark, root, name) if stored is None else stored
+
+
 def append_series(df: DataFrame, warehouse: str | None, name: str) -> DataFrame:
     """Append metric rows to a time series when a warehouse is given; returns the rows."""
     if warehouse:

@@ -71,7 +71,7 @@ def export_daily_changefile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     With a ``feed_root`` the run is: freeze the staged set by writing it, write
     the feed from the frozen copy, and only then advance the marks (stored
     under ``marks_table``, which starts from ``export_marks``).  A second run
-    at the same ``as_of`` stages nothing.  Delivery is at least once: a failure
+    at the same ``as_of`` stages nothing and leaves the published feed alone.  Delivery is at least once: a failure
     after the write and before the marks move repeats the rows next time.
     """
     start(spark)
@@ -81,6 +81,8 @@ def export_daily_changefile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         return feeds.daily_change_feed(staged)
     frozen = wh.stage(staged, f"{feed_root.rstrip('/')}/_staging/{times.stamp(as_of)}-{uuid.uuid4().hex}")
     rows = feeds.daily_change_feed(frozen)
+    if frozen.isEmpty():
+        return rows
     _publish(rows.select("data"), feed_root, feed_io.daily_feed_name(as_of), as_of, feed_io.WEEKLY_PREFIX)
     if marks_table:
         wh.replace_table(feeds.advance_export_marks(marks, frozen), marks_table)

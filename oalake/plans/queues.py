@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oalake.config import DEFAULT_AS_OF
 from oalake.functions import times
 from oalake.operators import queues
-from oalake.plans.common import append_series, replace_whole, start, table
+from oalake.plans.common import append_series, current_or_input, replace_whole, start, table
 
 
 def status_transitions_trailing_8h(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -57,15 +57,15 @@ def queue_throughput(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, wareho
 def expire_queue_claims(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """The work queues with claims older than eight hours released; written back when a warehouse is given."""
     start(spark)
-    return replace_whole(queues.expire_claims(table(spark, root, "work_queue"), as_of), warehouse, "work_queue")
+    return replace_whole(queues.expire_claims(current_or_input(spark, root, "work_queue", warehouse), as_of), warehouse, "work_queue")
 
 
 def release_queue_claims(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every claim on the maintained queues and every endpoint harvest claim cleared."""
     start(spark)
-    released = queues.release_claims(table(spark, root, "work_queue"))
+    released = queues.release_claims(current_or_input(spark, root, "work_queue", warehouse))
     if warehouse:
-        endpoints = queues.release_claims(table(spark, root, "repo_endpoints"), "last_harvest_started", None)
+        endpoints = queues.release_claims(current_or_input(spark, root, "repo_endpoints", warehouse), "last_harvest_started", None)
         replace_whole(endpoints, warehouse, "repo_endpoints")
         released = replace_whole(released, warehouse, "work_queue")
     return released

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import frames
 from oalake.operators import merge
 from oalake.plans import feeds as feed_jobs
-from oalake.plans import journals, usage
+from oalake.plans import identifiers, journals, queues, usage
 from oalake.sources import csv as csv_io
 from oalake.sources import feeds as feed_io
 from oalake.sources import request_logs
@@ -67,6 +67,8 @@ def test_daily_export_then_second_run_is_empty(spark, scratch):
     assert sorted(r.data for r in written.collect()) == sorted(r.data for r in first.collect())
     second = feed_jobs.export_daily_changefile(spark, folder, AS_OF, feeds_root, marks)
     assert second.count() == 0
+    assert feed_io.read_feed(spark, feeds_root, feed_io.daily_feed_name(AS_OF)).count() == first.count()
+    assert feed_jobs.read_manifest(spark, feeds_root).count() == 1
     advanced = feed_jobs.advance_export_marks(spark, folder, AS_OF)
     stored = wh.read_current(spark, marks)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, advanced.collect()), key=str)
@@ -272,3 +274,25 @@ def test_expired_versions_are_listed_not_deleted(spark, scratch):
     assert [os.path.basename(p) for p in expired] == [versions[0], versions[1], versions[3]]
     assert sorted(p for p in os.listdir(table) if p.startswith("v-")) == versions
     assert wh.read_current(spark, table).count() == 6
+
+
+def test_queue_jobs_start_from_the_stored_table(spark, scratch):
+    folder = frames.data_dir("sf0.01")
+    released = queues.release_queue_claims(spark, folder, scratch)
+    held = released.where("started IS NOT NULL").count()
+    assert queues.expire_queue_claims(spark, folder, AS_OF, scratch).where("started IS NOT NULL").count() <= held
+
+
+def test_publication_dates_are_stored_once(spark, scratch):
+    folder = frames.data_dir("sf0.01")
+    first = identifiers.pmc_published_dates(spark, folder, warehouse=scratch).count()
+    assert first > 0 and identifiers.pmc_published_dates(spark, folder, warehouse=scratch).count() == 0
+    assert wh.read_current(spark, os.path.join(scratch, "tables", "pmc_published_dates")).count() == first
+
+
+def test_an_isolated_status_keeps_its_share(spark):
+    from oalake.operators.queues import markov_steady_state
+    moves = [("a", "b", 3), ("a", "a", 7), ("b", "c", 1), ("b", "a", 2), ("c", "a", 5), ("c", "c", 2), ("alone", "alone", 1)]
+    rows = [(x, y) for x, y, n in moves for _ in range(n)]
+    shares = {r.oa_status: r.share for r in markov_steady_state(spark.createDataFrame(rows, "oa_status_before string, oa_status_after string")).collect()}
+    assert shares["alone"] == pytest.approx(0.25)
