@@ -45,6 +45,26 @@ def recent_updates(pub: DataFrame, as_of, days: int = 2) -> DataFrame:
                      & above_floor()).select("id", "updated", F.col("response_jsonb").alias("data"))
 
 
+def live_table_gaps(pub: DataFrame, live: DataFrame, accepted: DataFrame, as_of) -> DataFrame:
+    """Works that the live table lacks, holds in another version, or holds without a stored work.
+
+    ``accepted`` has the ``id`` of every work that the next ingest writes; gaps of
+    these are ``mended``.  Stored works without a payload or refresh time are not due.
+    """
+    due = F.col("response_jsonb").isNotNull() & above_floor() & (F.col("updated") <= times.ts(as_of))
+    stored = pub.select("id", F.col("updated").alias("pub_updated"), F.coalesce(due, F.lit(False)).alias("due"))
+    served = live.select("doi", F.col("updated").alias("live_updated"), F.lit(True).alias("live"))
+    gap = (F.when(F.col("due") & F.col("live").isNull(), "missing")
+           .when(F.col("due") & (F.col("live_updated").isNull() | (F.col("live_updated") < F.col("pub_updated"))), "stale")
+           .when(F.col("due") & (F.col("live_updated") > F.col("pub_updated")), "ahead")
+           .when(F.col("due").isNull(), "orphan"))
+    gaps = (stored.join(served, F.col("id") == F.col("doi"), "full").withColumn("gap", gap).where("gap IS NOT NULL")
+            .select(F.coalesce("id", "doi").alias("doi"), "gap", "pub_updated", "live_updated"))
+    mended = accepted.select(F.col("id").alias("doi"), F.lit(True).alias("accepted")).distinct()
+    return gaps.join(mended, "doi", "left").select("doi", "gap", "pub_updated", "live_updated",
+                                                   F.coalesce("accepted", F.lit(False)).alias("mended"))
+
+
 def staged_daily_changes(pub: DataFrame, marks: DataFrame, as_of, days: int = 2) -> DataFrame:
     """Rows changed in the last ``days`` whose mark is missing, NULL or older than the change.
 

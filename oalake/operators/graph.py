@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oalake.session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(``vertex``, ``component``): the least vertex of each vertex's component.
 
     ``vertices`` has one column ``vertex``; ``edges`` has ``src`` and ``dst``
@@ -28,7 +28,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     verts = vertices.select("vertex").unionByName(und.select(F.col("src").alias("vertex"))).distinct()
     labels = verts.select("vertex", F.col("vertex").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offers = und.join(labels.withColumnRenamed("vertex", "src"), "src") \
             .select(F.col("dst").alias("vertex"), "label", F.lit(None).cast("string").alias("old"))
         # Each vertex's previous label travels through the same aggregate, so the
@@ -40,10 +41,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             "vertex", F.least("label", F.coalesce("parent", "label")).alias("label"), "old").checkpoint()
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("vertex", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select("vertex", F.col("label").alias("component"))
 
 
@@ -55,7 +52,7 @@ def issn_clusters(works: DataFrame, journals: DataFrame) -> DataFrame:
     and electronic ISSNs.  ``cluster`` is the least ISSN of the component.
     """
     def norm(c):
-        v = F.upper(F.trim(c))
+        v = F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
         return F.when(F.length(v) > 0, v)
 
     w = works.select(norm(F.col("journal_issn_l")).alias("l"),

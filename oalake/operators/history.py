@@ -77,6 +77,28 @@ def became_oa_by_week(history: DataFrame, bucket: str = "day") -> DataFrame:
         F.count(F.lit(1)).alias("became_oa"), F.countDistinct("doi").alias("dois"))
 
 
+def _status_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge neighbours of equal status within ``keys``; ``versions`` add up and ``run`` numbers the result."""
+    ordered = Window.partitionBy(*keys).orderBy("valid_from", "oa_status")
+    before = F.lag(F.struct("oa_status")).over(ordered)
+    starts = before.isNull() | ~F.col("oa_status").eqNullSafe(before["oa_status"])
+    return (rows.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(ordered))
+            .groupBy(*keys, "run", "oa_status").agg(F.min("valid_from").alias("valid_from"), F.sum("versions").alias("versions")))
+
+
+def oa_status_periods(history: DataFrame) -> DataFrame:
+    """The periods in which each DOI kept one status, NULL being a status of its own.
+
+    Versions are merged within each day first, so that a DOI with very many
+    versions reaches the window over its whole life as few rows.
+    """
+    versions = history.select("doi", F.to_date("updated").alias("day"), F.col("updated").alias("valid_from"),
+                              F.col("record.oa_status").alias("oa_status"), F.lit(1).cast("long").alias("versions"))
+    periods = _status_runs(_status_runs(versions, ["doi", "day"]).drop("run"), ["doi"])
+    following = F.lead("valid_from").over(Window.partitionBy("doi").orderBy("run"))
+    return periods.select("doi", "oa_status", "valid_from", following.alias("valid_to"), "versions")
+
+
 def weekly_change_stats(history: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Fifteen counters comparing each DOI's latest version in the trailing week with its latest before.
 

@@ -47,9 +47,7 @@ def history_rows(batch: DataFrame) -> DataFrame:
 
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Replace history rows by (``doi``, ``updated``) with the batch, so a replay adds nothing."""
-    rows = history_rows(batch)
-    rows = newest_per_key(rows.withColumn("_o", F.lit(1)), ["doi", "updated"], "_o").drop("_o")
-    return replace_by_key(history, rows, ["doi", "updated"])
+    return replace_by_key(history, history_rows(batch), ["doi", "updated"])
 
 
 HISTORY_PARTITION = "updated_date"
@@ -63,7 +61,6 @@ def history_rows_by_day(batch: DataFrame) -> DataFrame:
 
 def merge_history_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge of one set of history days: rows replaced by (doi, updated), replays add nothing."""
-    new = newest_per_key(new.withColumn("_o", F.lit(1)), ["doi", "updated"], "_o").drop("_o")
     return replace_by_key(old, new, ["doi", "updated"]).select(*new.columns)
 
 

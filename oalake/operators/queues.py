@@ -7,6 +7,8 @@ once for the widest window and count each narrower window conditionally.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,15 +19,22 @@ from oalake.functions import times
 
 MAINTAINED_QUEUES = ["pub_queue", "pub_refresh_queue", "pub_refresh_queue_aux",
                      "page_green_scrape_queue", "pdf_url_check_queue"]
+RECORD_QUEUES = ["doi_record_queue", "pubmed_record_queue", "pmh_record_queue"]
 THROUGHPUT_QUEUES = ["pub_refresh_queue", "pub_queue", "page_green_scrape_queue", "pdf_url_check_queue"]
 REFRESH_QUEUE = "pub_refresh_queue"
 VOLATILITY_QUEUE = "pub_queue"
 
 
-def expire_claims(queue: DataFrame, as_of, hours: int = 8) -> DataFrame:
-    """Clear ``started`` where it is strictly older than ``hours``; a claim exactly that old stays."""
+def expire_claims(queue: DataFrame, as_of, hours: int = 8, queues: list[str] | None = None) -> DataFrame:
+    """Clear ``started`` where it is strictly older than ``hours``, on the named queues or on all.
+
+    A claim exactly that old stays.
+    """
     cutoff = times.ts(times.minus(as_of, hours=hours))
-    return queue.withColumn("started", F.when(F.col("started") < cutoff, F.lit(None).cast("timestamp_ntz"))
+    stale = F.col("started") < cutoff
+    if queues is not None:
+        stale = stale & F.col("queue").isin(queues)
+    return queue.withColumn("started", F.when(stale, F.lit(None).cast("timestamp_ntz"))
                             .otherwise(F.col("started")))
 
 
@@ -102,13 +111,12 @@ def queue_volatility(pub: DataFrame, queue: DataFrame, as_of, windows=(48, 2),
 
 
 def queue_finished_per_hour(queues: dict[str, DataFrame], as_of, hours: int = 8) -> DataFrame:
-    """Rows finished per hour over the window for several queue tables (``finished`` column)."""
-    frames = [df.select(F.lit(name).alias("queue"), "finished") for name, df in queues.items()]
-    allq = frames[0]
-    for f in frames[1:]:
-        allq = allq.unionByName(f)
-    recent = allq.where(times.within(F.col("finished"), times.minus(as_of, hours=hours), as_of))
-    return recent.groupBy("queue").agg((F.count(F.lit(1)) / hours).cast("double").alias("finished_per_hour"))
+    """Rows finished per hour over the window, one row per queue table, 0 for an empty one."""
+    recent = times.within(F.col("finished"), times.minus(as_of, hours=hours), as_of)
+    rates = [df.agg((F.count(F.when(recent, 1)) / hours).cast("double").alias("finished_per_hour"))
+             .select(times.ts(as_of).alias("time"), F.lit(name).alias("queue"), "finished_per_hour")
+             for name, df in queues.items()]
+    return reduce(DataFrame.unionByName, rates)
 
 
 def status_transitions(results: DataFrame, as_of, hours: int = 8) -> DataFrame:

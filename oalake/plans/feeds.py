@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from oalake.config import DEFAULT_AS_OF
 from oalake.functions import times
 from oalake.operators import feeds, history, merge
-from oalake.operators.works import parse_work_records
+from oalake.operators.works import parse_work_records, work_payload_rejects
 from oalake.plans.common import append_series, start, table
+from oalake.session import work_folder
 from oalake.sources import feeds as feed_io
 from oalake.sources import warehouse as wh
 
@@ -149,27 +150,54 @@ def recent_work_updates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     return feeds.recent_updates(table(spark, root, "pub"), as_of, days)
 
 
-def ingest_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEFAULT_AS_OF,
-                        days: int = 2) -> dict[str, DataFrame]:
+def live_table_gaps(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Missing, outdated and orphaned works of the live table, and whether the next ingest mends them."""
+    accepted = parse_work_records(recent_work_updates(spark, root, as_of), "data", ["id"]).select("id")
+    return feeds.live_table_gaps(table(spark, root, "pub"), table(spark, root, "api_live"), accepted, as_of)
+
+
+def apply_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEFAULT_AS_OF,
+                       days: int = 2) -> dict[str, DataFrame]:
     """Apply the last days' updates to the live and history tables, then log the weekly statistics.
 
-    The batch is typed once and staged.  The live table replaces rows by DOI and
-    is published as a new version.  The history table is partitioned by the day
-    of ``updated`` and only the days the batch touches are rewritten, rows
-    replaced by (doi, updated), so a replay changes nothing and the cost follows
-    the batch, not the history's size.  After a failure, rerun the job.
+    The tables are those that the last run stored in the warehouse; the first run
+    starts from ``api_live`` and ``api_history``.  The batch is typed once and
+    staged; payloads that do not type go to ``rejected_updates``.  The live table
+    replaces rows by DOI and is published as a new version.  The history table is
+    partitioned by the day of ``updated`` and only the days the batch touches are
+    rewritten, rows replaced by (doi, updated), so a replay changes nothing and the
+    cost follows the batch, not the history's size.  After a failure, rerun the job.
     """
     start(spark)
     base = warehouse.rstrip("/")
     batch = recent_work_updates(spark, root, as_of, days)
     typed = wh.stage(parse_work_records(batch, "data"),
                      f"{base}/staging/ingest-{times.stamp(as_of)}-{uuid.uuid4().hex}")
-    live_folder = f"{base}/tables/works_live"
+    wh.replace_table(work_payload_rejects(batch, "data", ["id", "data"]), f"{base}/tables/rejected_updates")
+    live_folder, history_folder = f"{base}/tables/works_live", f"{base}/tables/works_history"
     live = wh.read_current(spark, live_folder)
-    live = typed if live is None else merge.replace_by_key(live, typed, ["doi"])
-    new_live = wh.replace_table(live, live_folder)
-    new_hist = wh.replace_partitions(merge.history_rows_by_day(typed), f"{base}/tables/works_history",
-                                     merge.HISTORY_PARTITION, merge.merge_history_days, f"{base}/staging")
-    versions = new_hist.select("record.*")
-    stats = append_series(history.weekly_change_stats(versions, as_of), warehouse, "weekly_changes")
+    live = table(spark, root, "api_live") if live is None else live
+    new_live = wh.replace_table(merge.replace_by_key(live, typed, ["doi"]), live_folder)
+
+    def merge_days(rows: DataFrame) -> DataFrame:
+        return wh.replace_partitions(rows, history_folder, merge.HISTORY_PARTITION, merge.merge_history_days,
+                                     f"{base}/staging")
+
+    if not wh.exists(spark, history_folder):
+        merge_days(table(spark, root, "api_history").withColumn(merge.HISTORY_PARTITION, F.to_date("updated")))
+    new_hist = merge_days(merge.history_rows_by_day(typed))
+    stats = append_series(history.weekly_change_stats(new_hist.select("record.*"), as_of), warehouse, "weekly_changes")
     return {"live": new_live, "history": new_hist, "weekly_stats": stats}
+
+
+def ingest_work_updates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """All rows of the live and history tables after the last two days' updates.
+
+    See ``apply_work_updates``.  Without a warehouse the tables go to the session's
+    shared work folder.
+    """
+    tables = apply_work_updates(spark, root, warehouse or work_folder(start(spark), "work-updates"), as_of)
+    fields = ["is_oa", "oa_status", "json_data"]
+    live = tables["live"].select(F.lit("live").alias("target"), "doi", "updated", *fields)
+    return live.unionByName(tables["history"].select(F.lit("history").alias("target"), "doi", "updated",
+                                                     *[F.col(f"record.{name}") for name in fields]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oalake.config import DEFAULT_AS_OF
 from oalake.operators import history as hist
-from oalake.plans.common import append_series, history, start
+from oalake.plans.common import append_series, history, start, table
 
 DEFAULT_AT = "2024-01-15 00:00:00"
 
@@ -39,3 +39,9 @@ def became_oa_by_week(spark: SparkSession, root: str) -> DataFrame:
     """Works whose open-access flag turned true between consecutive versions, per week."""
     start(spark)
     return hist.became_oa_by_week(history(spark, root))
+
+
+def oa_status_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The periods during which each work kept one open-access status, from the stored history."""
+    start(spark)
+    return hist.oa_status_periods(table(spark, root, "api_history"))

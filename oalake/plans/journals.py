@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oalake.config import DEFAULT_AS_OF
+from oalake.functions import times
 from oalake.operators import directory, rollups
-from oalake.plans.common import append_series, pub_works, replace_whole, start, sync_serving, table
+from oalake.plans.common import (append_series, current_or_input, pub_works, replace_whole, series_path, start,
+                                 sync_serving, table)
+from oalake.session import work_folder
 from oalake.sources import csv as csv_io
 from oalake.sources import warehouse as wh
 
+CHANGE_LOG = "doaj_directory_changes"
+
 
 def sync_articles_by_journal_repo(spark: SparkSession, root: str, warehouse: str | None = None,
                                   min_rows: int = 0) -> DataFrame:
@@ -106,26 +111,42 @@ def match_doaj_journals(spark: SparkSession, root: str, download_path: str | Non
     return pairs.drop("_rank")
 
 
-def reconcile_doaj_journals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
-                            min_rows: int = 0, download_path: str | None = None) -> DataFrame:
-    """The directory after reconciling with the download.
+def update_directory(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
+                     min_rows: int = 0, download_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The directory after reconciling with the download, and the start-year changes this makes.
 
-    With a warehouse the year changes are logged and the directory is replaced
-    in one swap (``min_rows`` guards against an empty or truncated download).
+    With a warehouse the run starts from the directory that the last one stored,
+    replaces it in one swap (``min_rows`` guards against an empty or truncated
+    download) and appends the changes to the change log.
     """
     start(spark)
-    old = table(spark, root, "doaj_journals")
+    old = current_or_input(spark, root, "doaj_journals", warehouse)
     new = directory.reconcile_journals(old, typed_directory_download(spark, root, download_path))
-    if warehouse:
-        new = replace_whole(new, warehouse, "doaj_journals", min_rows)
-        append_series(directory.directory_change_log(old, new, as_of), warehouse, "doaj_directory_changes")
-    return new
+    new = replace_whole(new, warehouse, "doaj_journals", min_rows)
+    return new, append_series(directory.directory_change_log(old, new, as_of), warehouse, CHANGE_LOG)
+
+
+def reconcile_doaj_journals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
+                            min_rows: int = 0, download_path: str | None = None) -> DataFrame:
+    """The directory after reconciling with the download; see ``update_directory``."""
+    return update_directory(spark, root, as_of, warehouse, min_rows, download_path)[0]
 
 
-def log_doaj_directory_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                               warehouse: str | None = None, download_path: str | None = None) -> DataFrame:
+def log_doaj_directory_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
+                               min_rows: int = 0, download_path: str | None = None) -> DataFrame:
     """Start-year changes between the stored and the reconciled directory, by print and electronic ISSN."""
-    start(spark)
-    old = table(spark, root, "doaj_journals")
-    new = directory.reconcile_journals(old, typed_directory_download(spark, root, download_path))
-    return append_series(directory.directory_change_log(old, new, as_of), warehouse, "doaj_directory_changes")
+    return update_directory(spark, root, as_of, warehouse, min_rows, download_path)[1]
+
+
+def directory_update_cycle(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                           warehouse: str | None = None) -> DataFrame:
+    """The change log after two daily updates with the same download.
+
+    The second update starts from the directory that the first one stored, so it
+    logs no change again.  Without a warehouse the tables go to the session's
+    shared work folder.
+    """
+    warehouse = warehouse or work_folder(start(spark), "directory-updates")
+    for run in (as_of, times.minus(as_of, days=-1)):
+        update_directory(spark, root, run, warehouse)
+    return spark.read.parquet(series_path(warehouse, CHANGE_LOG))

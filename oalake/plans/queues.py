@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from oalake.config import DEFAULT_AS_OF
 from oalake.functions import times
 from oalake.operators import queues
-from oalake.plans.common import append_series, current_or_input, replace_whole, start, table
+from oalake.plans.common import append_series, current_or_input, replace_whole, start, table, upsert_series
+from oalake.session import work_folder
 
 
 def status_transitions_trailing_8h(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -71,6 +72,32 @@ def release_queue_claims(spark: SparkSession, root: str, warehouse: str | None =
     return released
 
 
+def maintain_queues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The nightly maintenance: all claims on the maintained queues and stale ones on the record queues cleared.
+
+    With a warehouse every endpoint's harvest claim is cleared as well.
+    """
+    released = release_queue_claims(spark, root, warehouse)
+    return replace_whole(queues.expire_claims(released, as_of, queues=queues.RECORD_QUEUES), warehouse, "work_queue")
+
+
+def queue_upkeep_cycle(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The queue table after the nightly maintenance and the release of stale claims an hour later.
+
+    Each run starts from the table that the one before it stored, so a released
+    claim never comes back.  Without a warehouse the tables go to the session's
+    shared work folder.
+    """
+    warehouse = warehouse or work_folder(start(spark), "queue-upkeep")
+    maintain_queues(spark, root, as_of, warehouse)
+    return expire_queue_claims(spark, root, times.minus(as_of, hours=-1), warehouse)
+
+
+def queue_finished_per_hour(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Rows finished per hour over the last eight hours in each queue table; replaces the stored rates."""
+    return upsert_series(queues.queue_finished_per_hour(tables, as_of), warehouse, "queue_finished_per_hour", ["queue"])
+
+
 def stale_claims_by_queue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per queue: rows, held claims, stale claims and the oldest claim."""
     start(spark)

@@ -798,6 +798,46 @@ select {AS_OF} as time, (select count(*) from pub) as rows,
 
 
 # Jobs with a reference statement, by job name.
+_RECENT_WORKS = WORKS.replace("response_jsonb is not null", f"""response_jsonb is not null and updated > {FLOOR}
+  and updated between {AS_OF} - interval 2 day and {AS_OF}""")
+
+INGEST_WORK_UPDATES = _RECENT_WORKS + """
+, batch as (select doi, updated, is_oa, oa_status, j as json_data from works)
+select 'live' as target, doi, updated, is_oa, oa_status, json_data from api_live l
+where not exists (select 1 from batch b where b.doi = l.doi)
+union all select 'live', * from batch
+union all select 'history', doi, updated, record.is_oa, record.oa_status, record.json_data from api_history h
+where not exists (select 1 from batch b where b.doi = h.doi and b.updated = h.updated)
+union all select 'history', * from batch
+"""
+
+LIVE_TABLE_GAPS = _RECENT_WORKS + f"""
+, due as (select * from pub where response_jsonb is not null and updated > {FLOOR} and updated <= {AS_OF})
+select d.id as doi, case when l.doi is null then 'missing' when l.updated > d.updated then 'ahead' else 'stale' end as gap,
+  d.updated as pub_updated, l.updated as live_updated, exists (select 1 from works w where w.id = d.id) as mended
+from due d left join api_live l on l.doi = d.id where l.doi is null or l.updated is distinct from d.updated
+union all
+select doi, 'orphan', null, updated, false from api_live l where not exists (select 1 from pub p where p.id = l.doi)
+"""
+
+OA_STATUS_PERIODS = """
+with versions as (
+  select doi, updated, record.oa_status as oa_status,
+    row_number() over (partition by doi order by updated nulls first, record.oa_status nulls first) as n from api_history
+), marked as (
+  select *, n = 1 or oa_status is distinct from lag(oa_status) over (partition by doi order by n) as starts from versions
+), numbered as (select *, sum(starts::int) over (partition by doi order by n) as run from marked),
+periods as (select doi, run, min(oa_status) as oa_status, min(updated) as valid_from, count(*) as versions
+  from numbered group by doi, run)
+select doi, oa_status, valid_from, lead(valid_from) over (partition by doi order by run) as valid_to, versions from periods
+"""
+
+QUEUE_UPKEEP_CYCLE = f"""
+select id, queue, case when queue in ('pub_queue', 'pub_refresh_queue', 'pub_refresh_queue_aux', 'page_green_scrape_queue',
+    'pdf_url_check_queue') or started < {AS_OF} - interval 7 hour then null else started end as started, finished, priority
+from work_queue
+"""
+
 QUERIES = {
     "log_oa_rates": LOG_OA_RATES,
     "classify_publishers": CLASSIFY_PUBLISHERS,
@@ -865,4 +905,8 @@ QUERIES = {
     "became_oa_by_week": BECAME_OA_BY_WEEK,
     "weekly_change_stats": WEEKLY_CHANGE_STATS,
     "payload_quality_counts": PAYLOAD_QUALITY_COUNTS,
+    "ingest_work_updates": INGEST_WORK_UPDATES,
+    "live_table_gaps": LIVE_TABLE_GAPS,
+    "oa_status_periods": OA_STATUS_PERIODS,
+    "queue_upkeep_cycle": QUEUE_UPKEEP_CYCLE,
 }

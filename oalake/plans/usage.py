@@ -40,7 +40,9 @@ def load_request_logs(spark: SparkSession, root: str, client_email: str = DEFAUL
     days = accepted.select("day").distinct()
     wh.append(usage.run_events_for_days(days, as_of), f"{base}/series/load_events")
     wh.append(accepted, req_path, partition_by=["day"])
-    wh.append(quarantine, f"{base}/quarantine/request_log")
+    seen = _read_or_empty(spark, f"{base}/quarantine/request_log", "file_name string, line string").select("file_name").distinct()
+    wh.append(wh.stage(quarantine.join(seen, "file_name", "left_anti"), f"{base}/staging/quarantine-{run}"),
+              f"{base}/quarantine/request_log")
     wh.append(usage.run_events_for_days(days, as_of, as_of).where(F.col("event") == "finish"),
               f"{base}/series/load_events")
     wh.append(refused.withColumn("run", F.lit(run)), f"{base}/reports/refused_days")

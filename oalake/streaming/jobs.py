@@ -30,6 +30,10 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _watermarked(events: DataFrame, lateness: str | None) -> DataFrame:
+    return events if lateness is None else events.withWatermark("ts", lateness)
+
+
 # ---------------------------------------------------------------- change feed
 
 class ExportMarks(StatefulProcessor):
@@ -108,7 +112,7 @@ def start_work_ingest(spark: SparkSession, source: str, live_table: str, history
     """Apply arriving change-dump files to the live and history tables.
 
     Each micro-batch's lines are repaired, typed, and merged: the live table
-    replaces rows by DOI with the batch's newest version per DOI; the history
+    takes the batch's newest version per DOI unless it holds a later one; the history
     table, partitioned by the day of ``updated``, rewrites only the days the
     batch touches, replacing rows by (doi, updated).  Both merges are
     idempotent, so a replayed batch leaves the tables as they were.
@@ -121,9 +125,13 @@ def start_work_ingest(spark: SparkSession, source: str, live_table: str, history
         typed = typed.where(F.col("doi").isNotNull() & F.col("updated").isNotNull()).persist()
         newest = merge.newest_per_key(typed, ["doi"], "updated")
         live = wh.read_current(s, live_table)
-        wh.replace_table(newest if live is None else merge.replace_by_key(live, newest, ["doi"], "updated"),
-                         live_table)
-        wh.replace_partitions(merge.history_rows_by_day(typed), history_table, merge.HISTORY_PARTITION,
+        if live is not None:
+            later = live.select("doi", F.col("updated").alias("live_updated"))
+            fresh = newest.join(later, (newest["doi"] == later["doi"]) & (F.col("live_updated") > newest["updated"]), "left_anti")
+            newest = merge.replace_by_key(live, fresh, ["doi"])
+        wh.replace_table(newest, live_table)
+        versions = merge.newest_per_key(typed, ["doi", "updated"], "json_data")
+        wh.replace_partitions(merge.history_rows_by_day(versions), history_table, merge.HISTORY_PARTITION,
                               merge.merge_history_days, f"{history_table.rstrip('/')}_staging")
         typed.unpersist()
 
@@ -135,20 +143,20 @@ def start_work_ingest(spark: SparkSession, source: str, live_table: str, history
 # ---------------------------------------------------------------- scrape rates
 
 def start_scrape_rates(spark: SparkSession, source: str, source_schema, out: str, checkpoint: str,
-                       lateness: str = "2 days", window: str = "8 hours", slide: str = "1 hour",
+                       lateness: str | None = None, window: str = "8 hours", slide: str = "1 hour",
                        max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Sliding-window repository scrape counts with a watermark on ``scrape_updated``.
+    """Sliding-window repository scrape counts by ``scrape_updated``.
 
     The aggregate runs in update mode; every batch writes the windows it
     changed (running totals) under its batch id, and the result keeps each
-    window's latest total.  Rows later than ``lateness`` behind the newest
-    event time are dropped by the watermark.
+    window's latest total.  Every row counts, however late; a ``lateness`` bounds
+    the state and drops rows that are further behind the newest event time.
     """
     prepare(spark)
     stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
     events = stream.where(F.col("scrape_updated").isNotNull()).select(
         F.col("scrape_updated").cast("timestamp").alias("ts"), "error")
-    agg = events.withWatermark("ts", lateness).groupBy(F.window("ts", window, slide).alias("w")).agg(
+    agg = _watermarked(events, lateness).groupBy(F.window("ts", window, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("pages"), F.count(F.when(scrapes.counted_error(), 1)).alias("errors"))
     out_dir = f"{out.rstrip('/')}/windows"
 
@@ -210,18 +218,19 @@ def request_log_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         client_email: str = DEFAULT_CLIENT_EMAIL, lateness: str = "3 days",
+                         client_email: str = DEFAULT_CLIENT_EMAIL, lateness: str | None = None,
                          max_files: int = 24, available_now: bool = True) -> StreamingQuery:
-    """Hourly request counts and exact distinct DOIs, watermarked on the parsed time.
+    """Hourly request counts and exact distinct DOIs by the parsed time.
 
     State is kept per (hour, lower-cased DOI) in update mode; the result sums
     each hour's latest per-DOI totals and counts its DOIs, which is exact.
+    ``lateness`` works as in ``start_scrape_rates``.
     """
     prepare(spark)
     lines = _log_lines(spark, source, max_files)
     parsed = usage.tag_request_lines(lines, client_email).where(F.col("ok"))
     events = parsed.select(F.col("time").cast("timestamp").alias("ts"), F.lower("doi").alias("ldoi"))
-    agg = events.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"), "ldoi") \
+    agg = _watermarked(events, lateness).groupBy(F.window("ts", "1 hour").alias("w"), "ldoi") \
         .agg(F.count(F.lit(1)).alias("n"))
     out_dir = f"{out.rstrip('/')}/hour_doi"
 

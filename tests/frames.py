@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["pub", "api_changes", "export_marks", "work_queue", "repo_scrapes", "repo_endpoints", "refresh_results",
+TABLES = ["api_live", "api_history", "pub", "api_changes", "export_marks", "work_queue", "repo_scrapes", "repo_endpoints", "refresh_results",
           "pdf_checks", "doaj_journals", "doaj_csv", "request_log", "pmc_id_map"]
 
 

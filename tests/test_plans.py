@@ -7,8 +7,9 @@ from oalake.plans import corpus, feeds, history, identifiers, journals, queues,
 
 MODULES = [corpus, feeds, history, identifiers, journals, queues, scrapes, usage]
 # Jobs that take a landed input rather than the table folder, or a warehouse folder.
-SKIP = {"proxy_request_rate", "load_pmc_published_versions", "ingest_work_updates", "request_rows",
-        "start_years_from_works", "typed_directory_download", "read_manifest"}
+SKIP = {"proxy_request_rate", "load_pmc_published_versions", "apply_work_updates", "request_rows",
+        "start_years_from_works", "typed_directory_download", "read_manifest",
+        "update_directory", "queue_finished_per_hour"}
 
 
 def jobs():

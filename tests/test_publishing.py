@@ -92,6 +92,8 @@ def test_request_logs_load_each_day_once(spark, scratch):
     assert n == usage.request_rows(spark, folder).count()
     again = usage.load_request_logs(spark, folder, warehouse=scratch)
     assert again.count() == n
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine", "request_log"))
+    assert bad.count() == usage.usage.parse_request_log(usage.table(spark, folder, "request_log"), usage.DEFAULT_CLIENT_EMAIL)[1].count()
     refused = spark.read.parquet(os.path.join(scratch, "reports", "refused_days"))
     assert refused.select("run").distinct().count() == 1
     events = spark.read.parquet(os.path.join(scratch, "series", "load_events"))
@@ -175,15 +177,10 @@ def bag_of(df):
 
 def test_ingest_updates_live_and_history_replay_safe(spark, scratch):
     folder = frames.data_dir("sf0.01")
-    out = feed_jobs.ingest_work_updates(spark, folder, scratch, AS_OF)
-    batch = feed_jobs.recent_work_updates(spark, folder, AS_OF)
-    from oalake.operators.works import parse_work_records
-    typed = parse_work_records(batch, "data")
-    assert out["live"].count() == typed.count()
+    out = feed_jobs.apply_work_updates(spark, folder, scratch, AS_OF)
     history_rows = out["history"].count()
-    assert history_rows == typed.select("doi", "updated").distinct().count()
     live_keys = bag_of(out["live"].select("doi", "updated"))
-    again = feed_jobs.ingest_work_updates(spark, folder, scratch, AS_OF)
+    again = feed_jobs.apply_work_updates(spark, folder, scratch, AS_OF)
     assert bag_of(again["live"].select("doi", "updated")) == live_keys
     assert again["history"].count() == history_rows
     assert again["weekly_stats"].count() == 1
@@ -194,9 +191,9 @@ def test_finished_per_hour_for_separate_queue_tables(spark):
     from oalake.operators import queues
     t = dt.datetime(2024, 1, 31)
     frames_ = {name: spark.createDataFrame([(t - dt.timedelta(hours=h),) for h in hours], "finished timestamp_ntz")
-               for name, hours in {"refresh": [1, 2, 9], "pdf": [0, 8, 7.5]}.items()}
+               for name, hours in {"refresh": [1, 2, 9], "pdf": [0, 8, 7.5], "empty": []}.items()}
     got = {r.queue: r.finished_per_hour for r in queues.queue_finished_per_hour(frames_, t).collect()}
-    assert got == {"refresh": 0.25, "pdf": 0.25}
+    assert got == {"refresh": 0.25, "pdf": 0.25, "empty": 0}
 
 
 def test_reconcile_reads_the_download_by_header(spark, scratch):
@@ -296,3 +293,15 @@ def test_an_isolated_status_keeps_its_share(spark):
     rows = [(x, y) for x, y, n in moves for _ in range(n)]
     shares = {r.oa_status: r.share for r in markov_steady_state(spark.createDataFrame(rows, "oa_status_before string, oa_status_after string")).collect()}
     assert shares["alone"] == pytest.approx(0.25)
+
+
+def test_an_unchanged_download_logs_directory_changes_once(spark, scratch):
+    folder = frames.data_dir("sf0.01")
+    first = bag_of(journals.log_doaj_directory_changes(spark, folder).select("issn", "old_year", "new_year"))
+    log = journals.directory_update_cycle(spark, folder, warehouse=scratch)
+    runs = {t: bag_of(log.where(F.col("update_time") == t).select("issn", "old_year", "new_year"))
+            for (t,) in log.select("update_time").distinct().collect()}
+    assert runs[min(runs)] == first and len(first) > 1
+    stored = wh.read_current(spark, os.path.join(scratch, "tables", "doaj_journals"))
+    repeated = {r[0] for c in ("issn", "e_issn") for r in stored.groupBy(c).count().where("count > 1").collect()}
+    assert len(runs) == 2 and all(row[1:] == (None, None) or row[0] in repeated for row in runs[max(runs)])

@@ -69,7 +69,7 @@ def test_request_log_stream_restarts_without_repeats(spark, scratch):
 def test_request_counts_stream_equals_batch(spark, scratch):
     land, out, ck = (os.path.join(scratch, p) for p in ("land", "out", "ck"))
     files = landed_logs(land)
-    jobs.start_request_counts(spark, land, out, ck, EMAIL, lateness="30 days", max_files=1).awaitTermination()
+    jobs.start_request_counts(spark, land, out, ck, EMAIL, max_files=1).awaitTermination()
     got = bag(jobs.request_counts_result(spark, out))
     rows = batch_rows(spark, files)
     want = bag(rows.groupBy(F.date_trunc("hour", "time").alias("window_start")).agg(
@@ -80,14 +80,14 @@ def test_request_counts_stream_equals_batch(spark, scratch):
 def test_scrape_rate_stream_equals_brute_force(spark, scratch):
     land, out, ck = (os.path.join(scratch, p) for p in ("land", "out", "ck"))
     base = dt.datetime(2024, 1, 30)
-    rows = [(i, base + dt.timedelta(minutes=37 * i), ["", None, "timeout", "x status_code=403"][i % 4])
+    rows = [(i, base + dt.timedelta(minutes=427 * i), ["", None, "timeout", "x status_code=403"][i % 4])
             for i in range(60)] + [(99, None, "lost")]
     schema = "page_id long, scrape_updated timestamp_ntz, error string"
     df = spark.createDataFrame(rows, schema)
-    # Land newer rows first so later files carry older event times.
+    # Land newer rows first, so that later files carry event times up to 17 days older.
     for k, part in enumerate([df.where("page_id >= 30"), df.where("page_id < 30")]):
         part.coalesce(1).write.parquet(os.path.join(land, f"part{k}"))
-    jobs.start_scrape_rates(spark, os.path.join(land, "*"), df.schema, out, ck, lateness="30 days").awaitTermination()
+    jobs.start_scrape_rates(spark, os.path.join(land, "*"), df.schema, out, ck).awaitTermination()
     got = {r.window_start: (r.pages, r.errors) for r in jobs.scrape_rates_result(spark, out).collect()}
     want = {}
     for _, t, err in rows:
@@ -137,9 +137,12 @@ def test_work_ingest_stream_is_replay_safe(spark, scratch):
     with open(os.path.join(land, "api_changes_2024-01-04T020000.jsonl"), "w") as fh:
         fh.write("\n".join([version("x", 2, "green"), version("x", 3, "bronze")]) + "\n")
     jobs.start_work_ingest(spark, land, live, hist, ck).awaitTermination()
+    # A late file with an older version adds to the history and leaves the live row alone.
+    with open(os.path.join(land, "api_changes_2024-01-02T020000.jsonl"), "w") as fh:
+        fh.write(version("y", 1, "closed") + "\n")
     jobs.start_work_ingest(spark, land, live, hist, ck).awaitTermination()
     got = {r.doi: (r.oa_status, r.title) for r in wh.read_current(spark, live).collect()}
     assert got == {"x": ("bronze", "a \\ b"), "y": ("gold", "a \\ b")}
     versions = spark.read.parquet(hist)
-    assert versions.count() == 4
+    assert versions.count() == 5
     assert versions.select("record.first_oa_location").columns == ["first_oa_location"]
