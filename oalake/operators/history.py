@@ -23,6 +23,10 @@ TRACKED_FIELDS = [
 ]
 
 
+# The columns of a version that hold these fields.
+TRACKED_COLUMNS = [expr.split(".")[0] for _, expr in TRACKED_FIELDS]
+
+
 def _tracked(prefix: str = "") -> list[Column]:
     return [F.col(f"{prefix}{expr}").alias(name) for name, expr in TRACKED_FIELDS]
 

@@ -70,22 +70,23 @@ def change_lines(api_changes: DataFrame) -> DataFrame:
     return clean_text_dump(lines, "data")
 
 
-def build_work_history(api_changes: DataFrame, max_items: int | None = MAX_ITEMS) -> DataFrame:
+def build_work_history(api_changes: DataFrame, max_items: int | None = MAX_ITEMS,
+                       columns: list[str] = records.WORK_COLUMNS) -> DataFrame:
     """One typed version per (``doi``, ``updated``) from overlapping change-file dumps.
 
     Consecutive files overlap, so most versions arrive more than once.  Lines that
     do not type, or lack a DOI or ``updated``, are not versions.  Of several lines
     for one (doi, updated) the one from the latest file (then the highest line
     number) wins.  The choice is an aggregate, not a window, so a DOI with very
-    many versions does not funnel into one task.
+    many versions does not funnel into one task.  Only ``columns`` are shuffled.
     """
     typed = parse_work_records(change_lines(api_changes), "data", ["file_name", "line_no"], max_items)
     typed = typed.where(F.col("doi").isNotNull() & F.col("updated").isNotNull())
-    payload = F.struct(*[F.col(c) for c in records.WORK_COLUMNS])
+    payload = F.struct(*[F.col(c) for c in columns])
     order = F.struct(F.col("file_name"), F.col("line_no"))
     best = (typed.groupBy("doi", "updated")
             .agg(F.max_by(payload, order).alias("v")))
-    return best.select(*[F.col("v")[c].alias(c) for c in records.WORK_COLUMNS])
+    return best.select(*[F.col("v")[c].alias(c) for c in columns])
 
 
 def payload_quality_counts(pub: DataFrame, as_of, floor: str = UPDATED_FLOOR) -> DataFrame:

@@ -48,9 +48,9 @@ def materialize_works(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return wh.replace_table(works.pub_works(table(spark, root, "pub"), ["id"]), folder)
 
 
-def history(spark: SparkSession, root: str) -> DataFrame:
+def history(spark: SparkSession, root: str, columns: list[str] = records.WORK_COLUMNS) -> DataFrame:
     """The version history built from the change-file dumps in ``api_changes``."""
-    return works.build_work_history(table(spark, root, "api_changes"))
+    return works.build_work_history(table(spark, root, "api_changes"), columns=columns)
 
 
 def series_path(warehouse: str, name: str) -> str:

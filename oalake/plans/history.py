@@ -20,25 +20,25 @@ def build_work_history(spark: SparkSession, root: str) -> DataFrame:
 def works_as_of(spark: SparkSession, root: str, at=DEFAULT_AT) -> DataFrame:
     """Each DOI's open-access state as it stood at ``at``."""
     start(spark)
-    return hist.works_as_of(history(spark, root), at)
+    return hist.works_as_of(history(spark, root, ["doi", "updated", "oa_status", "is_oa", "journal_issn_l", "best_oa_location"]), at)
 
 
 def version_field_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each version, the tracked fields that differ from the previous version of its DOI."""
     start(spark)
-    return hist.version_field_changes(history(spark, root))
+    return hist.version_field_changes(history(spark, root, ["doi", "updated", *hist.TRACKED_COLUMNS]))
 
 
 def weekly_change_stats(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Fifteen counters comparing each DOI's latest version in the trailing week with the one before."""
     start(spark)
-    return append_series(hist.weekly_change_stats(history(spark, root), as_of), warehouse, "weekly_changes")
+    return append_series(hist.weekly_change_stats(history(spark, root, ["doi", "updated", "is_oa", *hist.TRACKED_COLUMNS]), as_of), warehouse, "weekly_changes")
 
 
 def became_oa_by_week(spark: SparkSession, root: str) -> DataFrame:
     """Works whose open-access flag turned true between consecutive versions, per week."""
     start(spark)
-    return hist.became_oa_by_week(history(spark, root))
+    return hist.became_oa_by_week(history(spark, root, ["doi", "updated", "is_oa"]))
 
 
 def oa_status_periods(spark: SparkSession, root: str) -> DataFrame:

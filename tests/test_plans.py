@@ -55,3 +55,8 @@ def test_time_windows_reach_the_scan(spark):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThan(scrape_updated" in plan and "LessThanOrEqual(scrape_updated" in plan
+
+
+def test_history_shuffles_only_the_columns_it_needs(spark):
+    plan = plan_of(history.became_oa_by_week(spark, frames.data_dir("sf0.001")))
+    assert "json_data" not in plan and "z_authors" not in plan.split("Exchange")[1]
