@@ -126,26 +126,29 @@ def load_day_once(requests: DataFrame, batch: DataFrame, day_col: str = "day"):
     return accepted, refused
 
 
+RUN_LEDGER = "log_date date, started timestamp_ntz, finished timestamp_ntz"
+
+
 def update_run_ledger(ledger: DataFrame, run_events: DataFrame, as_of,
                       stale_after_hours: int = 1) -> DataFrame:
-    """Fold start and finish events into one row per ``log_date``.
-
-    ``run_events`` has ``log_date``, ``event`` (``start`` or ``finish``) and
-    ``time``.  A new start replaces ``started`` and leaves ``finished`` as it
-    was; a finish sets ``finished``.  ``in_progress`` is true when the run is
-    unfinished (no finish at or after its start) and started within the last
-    hour before ``as_of``.  It is a report, not a lock.
+    """Fold start and finish events into one row per started ``log_date``.
+
+    ``run_events`` has ``log_date``, ``event`` (``started`` or ``finished``) and
+    ``time``; other events, and those after ``as_of``, are ignored.  ``started`` is
+    the latest start.  ``finished`` is the latest finish that does not precede every
+    start, so a restart leaves it as it was.  ``in_progress`` is true when a day has
+    never finished and started less than ``stale_after_hours`` before ``as_of``.  It
+    is a report, not a lock.
     """
-    folded = run_events.groupBy("log_date").agg(
-        F.max(F.when(F.col("event") == "start", F.col("time"))).alias("new_started"),
-        F.max(F.when(F.col("event") == "finish", F.col("time"))).alias("new_finished"))
-    merged = ledger.select("log_date", "started", "finished").join(folded, "log_date", "full")
-    started = F.coalesce("new_started", "started")
-    finished = F.coalesce("new_finished", "finished")
-    unfinished = finished.isNull() | (finished < started)
-    recent = started > times.ts(times.minus(as_of, hours=stale_after_hours))
-    return merged.select("log_date", started.alias("started"), finished.alias("finished"),
-                         (unfinished & recent & started.isNotNull()).alias("in_progress"))
+    started, finished = (F.when(F.col("event") == event, F.col("time")) for event in ("started", "finished"))
+    folded = run_events.where(F.col("time") <= times.ts(as_of)).groupBy("log_date").agg(
+        F.min(started).alias("first"), F.max(started).alias("last"), F.max(finished).alias("end"))
+    merged = (ledger.select("log_date", "started", "finished").join(folded, "log_date", "full")
+              .withColumn("end", F.when(F.col("end") >= F.least("first", "started"), F.col("end")))
+              .select("log_date", F.greatest("started", "last").alias("started"), F.greatest("finished", "end").alias("finished")))
+    recent = F.col("started") > times.ts(times.minus(as_of, hours=stale_after_hours))
+    return merged.where(F.col("started").isNotNull()).select(
+        "*", (F.col("finished").isNull() & recent).alias("in_progress"))
 
 
 def with_row_index(df: DataFrame, order_cols: list[str], name: str = "row_index") -> DataFrame:

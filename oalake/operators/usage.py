@@ -137,10 +137,10 @@ def approx_distinct_dois_by_month(requests: DataFrame, rsd: float = 0.01) -> Dat
 
 def run_events_for_days(days: DataFrame, started_at, finished_at=None) -> DataFrame:
     """Ledger events for a load run: a start for every day, and a finish if the run completed."""
-    start = days.select(F.col("day").alias("log_date"), F.lit("start").alias("event"),
+    start = days.select(F.col("day").alias("log_date"), F.lit("started").alias("event"),
                         times.ts(started_at).alias("time"))
     if finished_at is None:
         return start
-    finish = days.select(F.col("day").alias("log_date"), F.lit("finish").alias("event"),
+    finish = days.select(F.col("day").alias("log_date"), F.lit("finished").alias("event"),
                          times.ts(finished_at).alias("time"))
     return start.unionByName(finish)

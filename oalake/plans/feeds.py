@@ -8,6 +8,7 @@ manifest row to ``<feed_root>/_manifest``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,23 @@ def export_daily_changefile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return rows
 
 
+def catch_up_daily_feeds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7,
+                         feed_root: str | None = None) -> DataFrame:
+    """The lines published by one daily export at the time of ``as_of`` on each of the last ``days`` days.
+
+    Each run starts from the export marks that the one before it stored next to the
+    feeds, so a work is published once, and a repeated catch-up publishes nothing.
+    Without a feed root the feeds go to the session's shared work folder.
+    """
+    feed_root = feed_root or work_folder(start(spark), "daily-feeds")
+    published = []
+    for age in reversed(range(days)):
+        run = times.minus(as_of, days=age)
+        lines = export_daily_changefile(spark, root, run, feed_root, f"{feed_root.rstrip('/')}/_marks")
+        published.append(lines.select(times.ts(run).alias("run_time"), "id", "last_changed_date", "data"))
+    return reduce(DataFrame.unionByName, published)
+
+
 def advance_export_marks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 2) -> DataFrame:
     """The export marks after one daily export run."""
     start(spark)

@@ -838,6 +838,27 @@ select id, queue, case when queue in ('pub_queue', 'pub_refresh_queue', 'pub_ref
 from work_queue
 """
 
+# With one mark per work, the first daily run whose two days hold an unexported change publishes it.
+CATCH_UP_DAILY_FEEDS = f"""
+with runs as (select {AS_OF} - to_days(d::int) as run_time from range(7) r(d))
+select min(r.run_time) as run_time, p.id, p.last_changed_date, p.response_jsonb as data
+from pub p left join export_marks m on p.id = m.id
+join runs r on p.last_changed_date between r.run_time - interval 2 day and r.run_time
+where p.updated > {FLOOR} and p.response_jsonb is not null
+  and (m.last_exported_update is null or m.last_exported_update < p.last_changed_date)
+group by all
+"""
+
+UPDATE_RUN_LEDGER = """
+with e as (select * from run_events where time <= timestamp '2019-10-01 00:00:00'),
+s as (select log_date, min(time) as first_start, max(time) as started from e where event = 'started' group by log_date)
+select s.log_date, s.started, f.finished,
+       f.finished is null and s.started > timestamp '2019-09-30 23:00:00' as in_progress
+from s left join lateral (
+  select max(time) as finished from e
+  where e.event = 'finished' and e.log_date = s.log_date and e.time >= s.first_start) f on true
+"""
+
 QUERIES = {
     "log_oa_rates": LOG_OA_RATES,
     "classify_publishers": CLASSIFY_PUBLISHERS,
@@ -854,6 +875,8 @@ QUERIES = {
     "export_weekly_changefile": EXPORT_WEEKLY_CHANGEFILE,
     "changefile_manifest": CHANGEFILE_MANIFEST,
     "export_daily_changefile": EXPORT_DAILY_CHANGEFILE,
+    "catch_up_daily_feeds": CATCH_UP_DAILY_FEEDS,
+    "update_run_ledger": UPDATE_RUN_LEDGER,
     "advance_export_marks": ADVANCE_EXPORT_MARKS,
     "stream_daily_change_feed": STREAM_DAILY_CHANGE_FEED,
     "export_snapshot": EXPORT_SNAPSHOT,

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oalake.config import DEFAULT_CLIENT_EMAIL, DEFAULT_LOG_AS_OF, DEFAULT_LOG_START
+from oalake.functions import times
 from oalake.operators import merge, usage
-from oalake.plans.common import pub_works, start, sync_serving, table
+from oalake.plans.common import pub_works, start, sync_serving, table, table_folder
 from oalake.sources import warehouse as wh
+from oalake.sources.request_logs import read_hourly_logs
+
+REQUEST_COLUMNS = ["day", "time", "doi"]
+REQUESTS = "day date, time timestamp_ntz, doi string"
+QUARANTINE = "file_name string, line string"
+
+
+def _now(as_of, began: float) -> dt.datetime:
+    """The run time plus what has passed since the run ``began`` on the monotonic clock."""
+    return times.as_datetime(as_of) + dt.timedelta(seconds=time.monotonic() - began)
 
 
 def request_rows(spark: SparkSession, root: str, client_email: str = DEFAULT_CLIENT_EMAIL) -> DataFrame:
@@ -31,19 +44,20 @@ def load_request_logs(spark: SparkSession, root: str, client_email: str = DEFAUL
     requests, quarantine = usage.parse_request_log(table(spark, root, "request_log"), client_email)
     if not warehouse:
         return requests
+    began = time.monotonic()
     base = warehouse.rstrip("/")
     req_path = f"{base}/tables/requests"
     run = uuid.uuid4().hex
     staged = wh.stage(requests, f"{base}/staging/requests-{run}")
-    existing = _read_or_empty(spark, req_path, "day date, time timestamp_ntz, doi string")
+    existing = _read_or_empty(spark, req_path, REQUESTS)
     accepted, refused = merge.load_day_once(existing, staged)
-    days = accepted.select("day").distinct()
+    days = wh.stage(accepted.select("day").distinct(), f"{base}/staging/request-days-{run}")
     wh.append(usage.run_events_for_days(days, as_of), f"{base}/series/load_events")
     wh.append(accepted, req_path, partition_by=["day"])
-    seen = _read_or_empty(spark, f"{base}/quarantine/request_log", "file_name string, line string").select("file_name").distinct()
+    seen = _read_or_empty(spark, f"{base}/quarantine/request_log", QUARANTINE).select("file_name").distinct()
     wh.append(wh.stage(quarantine.join(seen, "file_name", "left_anti"), f"{base}/staging/quarantine-{run}"),
               f"{base}/quarantine/request_log")
-    wh.append(usage.run_events_for_days(days, as_of, as_of).where(F.col("event") == "finish"),
+    wh.append(usage.run_events_for_days(days, as_of, _now(as_of, began)).where(F.col("event") == "finished"),
               f"{base}/series/load_events")
     wh.append(refused.withColumn("run", F.lit(run)), f"{base}/reports/refused_days")
     return spark.read.parquet(req_path)
@@ -97,19 +111,52 @@ def requests_by_oa_status_month(spark: SparkSession, root: str, client_email: st
     return usage.requests_by_oa_status_month(request_rows(spark, root, client_email), pub_works(spark, root))
 
 
-def update_run_ledger(spark: SparkSession, root: str, client_email: str = DEFAULT_CLIENT_EMAIL,
-                      as_of=DEFAULT_LOG_AS_OF, ledger: DataFrame | None = None,
-                      run_events: DataFrame | None = None) -> DataFrame:
-    """One ledger row per log day from the load runs' start and finish events.
+def update_run_ledger(spark: SparkSession, root: str, as_of=DEFAULT_LOG_AS_OF,
+                      warehouse: str | None = None) -> DataFrame:
+    """One ledger row per started log day, from the start and finish events of the daily loads.
+
+    With a warehouse the events are folded into the ledger that the last run stored there.
+    """
+    start(spark)
+    folder = warehouse and table_folder(warehouse, "run_ledger")
+    stored = wh.read_current(spark, folder, merge.RUN_LEDGER) if folder else spark.createDataFrame([], merge.RUN_LEDGER)
+    ledger = merge.update_run_ledger(stored, table(spark, root, "run_events"), as_of)
+    return wh.replace_table(ledger, folder) if folder else ledger
+
+
+def load_missing_log_days(spark: SparkSession, log_root: str, warehouse: str, as_of=DEFAULT_LOG_AS_OF,
+                          start_day=DEFAULT_LOG_START, client_email: str = DEFAULT_CLIENT_EMAIL) -> DataFrame:
+    """Load every day up to two days before ``as_of`` that has no requests yet from its hourly files.
 
-    By default the events are those of one load run of every day present in
-    the request logs, started and finished at ``as_of``, folded into an empty
-    ledger.
+    Returns a row per day: ``outcome`` is ``in progress`` for days that another run
+    is loading, ``stored`` for days that the request table held before, else
+    ``loaded`` or ``empty``; ``requests`` is what the table holds afterwards and
+    ``quarantined`` counts the client's lines that did not parse.
     """
     start(spark)
-    if run_events is None:
-        days = request_rows(spark, root, client_email).select("day").distinct()
-        run_events = usage.run_events_for_days(days, as_of, as_of)
-    if ledger is None:
-        ledger = spark.createDataFrame([], "log_date date, started timestamp_ntz, finished timestamp_ntz")
-    return merge.update_run_ledger(ledger, run_events, as_of)
+    began = time.monotonic()
+    base = warehouse.rstrip("/")
+    requests, events, bad = f"{base}/tables/requests", f"{base}/series/load_events", f"{base}/quarantine/request_log"
+    run = uuid.uuid4().hex
+    ledger = merge.update_run_ledger(spark.createDataFrame([], merge.RUN_LEDGER),
+                                     _read_or_empty(spark, events, "log_date date, event string, time timestamp_ntz"), as_of)
+    held = _read_or_empty(spark, requests, REQUESTS).select("day").distinct().withColumn("held", F.lit(True))
+    days = wh.stage(usage.calendar(spark, start_day, times.minus(as_of, days=2)).join(held, "day", "left")
+                    .join(ledger.where("in_progress").select(F.col("log_date").alias("day"), "in_progress"), "day", "left")
+                    .select("day", F.when(F.col("in_progress"), "in progress").when(F.col("held"), "stored").alias("outcome")),
+                    f"{base}/staging/log-days-{run}")
+    missing = days.where("outcome IS NULL").select("day")
+    wh.append(usage.run_events_for_days(missing, as_of), events)
+    lines = read_hourly_logs(spark, log_root, [row.day for row in missing.collect()])
+    tagged = wh.stage(usage.tag_request_lines(lines, client_email), f"{base}/staging/log-lines-{run}")
+    wh.append(tagged.where("NOT ok").join(_read_or_empty(spark, bad, QUARANTINE).select("file_name").distinct(), "file_name", "left_anti")
+              .select("file_name", "line"), bad)
+    wh.append(tagged.where("ok").select(*REQUEST_COLUMNS), requests, partition_by=["day"])
+    wh.append(usage.run_events_for_days(missing, as_of, _now(as_of, began)).where(F.col("event") == "finished"), events)
+
+    counts = _read_or_empty(spark, requests, REQUESTS).groupBy("day").agg(F.count("*").alias("requests"))
+    rejected = tagged.where("NOT ok").groupBy("day").agg(F.count("*").alias("quarantined"))
+    found = F.when(F.col("requests") > 0, "loaded").otherwise("empty")
+    return days.join(counts, "day", "left").join(rejected, "day", "left").select(
+        "day", F.coalesce("outcome", found).alias("outcome"), F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("quarantined", F.lit(0)).alias("quarantined"))

@@ -35,12 +35,14 @@ def _existing(spark: SparkSession, root: str, relative: list[str]) -> list[str]:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(conf)
-    found = []
-    for rel in relative:
-        path = f"{root.rstrip('/')}/{rel}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
-            found.append(path)
-    return found
+
+    def names(folder) -> set[str]:
+        return {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+    top = names(base)
+    found = top | {f"{day}/{name}" for day in {rel.split("/")[0] for rel in relative if "/" in rel} & top
+                   for name in names(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{day}"))}
+    return [f"{root.rstrip('/')}/{rel}" for rel in relative if rel in found]
 
 
 def read_hourly_logs(spark: SparkSession, root: str, days) -> DataFrame:

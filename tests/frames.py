@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["api_live", "api_history", "pub", "api_changes", "export_marks", "work_queue", "repo_scrapes", "repo_endpoints", "refresh_results",
-          "pdf_checks", "doaj_journals", "doaj_csv", "request_log", "pmc_id_map"]
+          "pdf_checks", "doaj_journals", "doaj_csv", "request_log", "run_events", "pmc_id_map"]
 
 
 def data_dir(scale: str) -> str:

@@ -104,15 +104,22 @@ def test_request_logs_load_each_day_once(spark, scratch):
 
 def test_run_ledger_flags_recent_unfinished_runs(spark):
     events = spark.createDataFrame([
-        (dt.date(2024, 1, 1), "start", dt.datetime(2024, 1, 30, 23, 30)),
-        (dt.date(2024, 1, 2), "start", dt.datetime(2024, 1, 30, 20)),
-        (dt.date(2024, 1, 3), "start", dt.datetime(2024, 1, 30, 23, 40)),
-        (dt.date(2024, 1, 3), "finish", dt.datetime(2024, 1, 30, 23, 50)),
+        (dt.date(2024, 1, 1), "started", dt.datetime(2024, 1, 30, 23, 30)),
+        (dt.date(2024, 1, 2), "started", dt.datetime(2024, 1, 30, 20)),
+        (dt.date(2024, 1, 3), "started", dt.datetime(2024, 1, 30, 23, 40)),
+        (dt.date(2024, 1, 3), "finished", dt.datetime(2024, 1, 30, 23, 50)),
+        (dt.date(2024, 1, 4), "started", dt.datetime(2024, 1, 30, 23, 1)),
+        (dt.date(2024, 1, 4), "finished", dt.datetime(2024, 1, 30, 22)),
+        (dt.date(2024, 1, 5), "finished", dt.datetime(2024, 1, 30, 22)),
+        (dt.date(2024, 1, 6), "started", dt.datetime(2024, 1, 30, 23)),
+        (dt.date(2024, 1, 6), "finished", dt.datetime(2024, 2, 1)),
     ], "log_date date, event string, time timestamp_ntz")
     ledger = spark.createDataFrame([(dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2, 1))],
                                    "log_date date, started timestamp_ntz, finished timestamp_ntz")
     got = {r.log_date.day: (r.finished, r.in_progress) for r in merge.update_run_ledger(ledger, events, AS_OF).collect()}
-    assert got[1] == (dt.datetime(2024, 1, 2, 1), True)
+    # A restart keeps the earlier finish; a finish before any start has no effect.
+    assert got[1] == (dt.datetime(2024, 1, 2, 1), False)
+    assert got[4] == (None, True) and 5 not in got and got[6] == (None, False)
     assert got[2] == (None, False)
     assert got[3] == (dt.datetime(2024, 1, 30, 23, 50), False)
 
