@@ -132,3 +132,10 @@ def weekly_change_stats(history: DataFrame, as_of, days: int = 7) -> DataFrame:
     ] + [F.count(F.when(with_old & ~F.col(f"old.{n}").eqNullSafe(F.col(f"new.{n}")), 1)).alias(f"num_changed_{n}")
          for n, _ in TRACKED_FIELDS]
     return changed.agg(*counters).select(times.ts(as_of).alias("time"), "*")
+
+
+def work_versions(live: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of the live table and the version history side by side; ``target`` names the table."""
+    fields = ["is_oa", "oa_status", "json_data"]
+    return live.select(F.lit("live").alias("target"), "doi", "updated", *fields).unionByName(
+        history.select(F.lit("history").alias("target"), "doi", "updated", *[F.col(f"record.{name}") for name in fields]))

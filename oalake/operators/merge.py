@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oalake.functions import records, times
 
 
 
-def newest_per_key(batch: DataFrame, keys: list[str], order_by: str) -> DataFrame:
+def newest_per_key(batch: DataFrame, keys: list[str], order_by: str | Column) -> DataFrame:
     """Keep the row with the greatest ``order_by`` per key (an aggregate, not a window)."""
     cols = batch.columns
     packed = F.struct(*[F.col(c) for c in cols])
-    best = batch.groupBy(*keys).agg(F.max_by(packed, F.col(order_by)).alias("_row"))
+    best = batch.groupBy(*keys).agg(F.max_by(packed, F.col(order_by) if isinstance(order_by, str) else order_by).alias("_row"))
     return best.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
@@ -39,10 +39,10 @@ def replace_by_key(live: DataFrame, batch: DataFrame, keys: list[str],
     return kept.unionByName(batch.select(*live.columns))
 
 
-def history_rows(batch: DataFrame) -> DataFrame:
-    """Typed works packed as history rows: ``doi``, ``updated``, ``record``."""
+def history_rows(batch: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Typed works packed as history rows: ``doi``, ``updated``, ``record`` and the carried columns."""
     record = F.struct(*[F.col(c) for c in records.HISTORY_RECORD_COLUMNS])
-    return batch.select("doi", "updated", record.alias("record"))
+    return batch.select("doi", "updated", record.alias("record"), *carry)
 
 
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
 HISTORY_PARTITION = "updated_date"
 
 
-def history_rows_by_day(batch: DataFrame) -> DataFrame:
+def history_rows_by_day(batch: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """History rows with the day of ``updated`` as the partition column."""
-    rows = history_rows(batch)
+    rows = history_rows(batch, carry)
     return rows.withColumn(HISTORY_PARTITION, F.to_date("updated"))
 
 

@@ -215,7 +215,4 @@ def ingest_work_updates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, war
     shared work folder.
     """
     tables = apply_work_updates(spark, root, warehouse or work_folder(start(spark), "work-updates"), as_of)
-    fields = ["is_oa", "oa_status", "json_data"]
-    live = tables["live"].select(F.lit("live").alias("target"), "doi", "updated", *fields)
-    return live.unionByName(tables["history"].select(F.lit("history").alias("target"), "doi", "updated",
-                                                     *[F.col(f"record.{name}") for name in fields]))
+    return history.work_versions(tables["live"], tables["history"])

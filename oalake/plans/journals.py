@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oalake.config import DEFAULT_AS_OF
 from oalake.functions import times
-from oalake.operators import directory, rollups
+from oalake.operators import directory, merge, rollups
 from oalake.plans.common import (append_series, current_or_input, pub_works, replace_whole, series_path, start,
-                                 sync_serving, table)
+                                 sync_serving, table, table_folder)
 from oalake.session import work_folder
 from oalake.sources import csv as csv_io
 from oalake.sources import warehouse as wh
@@ -30,14 +33,29 @@ def sync_articles_by_journal_repo(spark: SparkSession, root: str, warehouse: str
 
 def sync_oa_rates_by_journal_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
                                   min_rows: int = 0) -> DataFrame:
-    """Works per (journal, year, status), synced into the serving table; the rates view is refreshed with it."""
+    """Works per (journal, year, status), replacing the serving table together with the rates that follow from it."""
     start(spark)
     batch = rollups.dois_by_journal_year_status(pub_works(spark, root), as_of)
-    synced = sync_serving(batch, warehouse, "oa_rates_by_journal_year_counts", ["issn_l", "year", "oa_status"],
-                          min_rows)
-    if warehouse:
-        replace_whole(rollups.oa_rates_by_journal_year(synced), warehouse, "oa_rates_by_journal_year")
-    return synced
+    return publish_oa_rates(batch, warehouse, min_rows) if warehouse else batch
+
+
+def publish_oa_rates(counts: DataFrame, warehouse: str, min_rows: int = 0) -> DataFrame:
+    """Publish counts and the rates computed from them as one table version, so readers never see them apart.
+
+    The version's ``part`` column is ``counts`` or ``rates``; see ``published_oa_rates``.
+    """
+    folder = table_folder(warehouse, "oa_rates_by_journal_year")
+    staged = wh.stage(counts, f"{warehouse.rstrip('/')}/staging/oa_rates-{uuid.uuid4().hex}")
+    merge.require_min_rows(staged, min_rows, folder)
+    rates = rollups.oa_rates_by_journal_year(staged).withColumn("part", F.lit("rates"))
+    wh.replace_table(staged.withColumn("part", F.lit("counts")).unionByName(rates, allowMissingColumns=True), folder, partition_by=["part"])
+    return published_oa_rates(counts.sparkSession, warehouse, "counts").select(counts.columns)
+
+
+def published_oa_rates(spark: SparkSession, warehouse: str, part: str) -> DataFrame:
+    """The live ``counts`` or ``rates`` by journal and year."""
+    rows = wh.read_current(spark, table_folder(warehouse, "oa_rates_by_journal_year")).where(F.col("part") == part)
+    return rows.drop("part", "oa_status") if part == "rates" else rows.select("issn_l", "year", "oa_status", "num_dois")
 
 
 def oa_rates_by_journal_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

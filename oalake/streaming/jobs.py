@@ -11,15 +11,18 @@ instants for the watermark and turned back into zone-less times on output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from oalake.config import DEFAULT_CLIENT_EMAIL, UPDATED_FLOOR
 from oalake.functions import times
 from oalake.operators import merge, scrapes, usage
-from oalake.operators.works import parse_work_records
+from oalake.operators.history import work_versions
+from oalake.operators.works import OK, type_work_records
 from oalake.session import prepare
 from oalake.sources import warehouse as wh
 from oalake.sources.dumps import clean_text_dump
@@ -107,39 +110,75 @@ def change_feed_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- live and history ingest
 
-def start_work_ingest(spark: SparkSession, source: str, live_table: str, history_table: str, checkpoint: str,
+# Where a version came from; rows that were there before the stream have none and give way.
+SOURCE = "struct<file_name: string, block: long, line_no: long>"
+BUCKET = "bucket"
+
+
+def _bucketed(live: DataFrame, buckets: int) -> DataFrame:
+    return live.withColumn(BUCKET, F.pmod(F.xxhash64("doi"), F.lit(buckets)).cast("int"))
+
+
+def _newer(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` with the rows of ``new`` that are later than all old rows of their key in their place."""
+    fresh, held = new.alias("new"), old.select(*keys, "updated" if "updated" not in keys else F.lit(None).alias("_"), "source").alias("held")
+    later = F.col("held.source") >= F.col("new.source")
+    if "updated" not in keys:
+        later = (F.col("held.updated") > F.col("new.updated")) | ((F.col("held.updated") == F.col("new.updated")) & later)
+    same = [F.col(f"held.{k}") == F.col(f"new.{k}") for k in keys]
+    return merge.replace_by_key(old, fresh.join(held, reduce(Column.__and__, [*same, later]), "left_anti"), keys).select(*new.columns)
+
+
+def seed_ingest_tables(live: DataFrame, history: DataFrame, tables: str, buckets: int = 64) -> None:
+    """Store the live rows (the latest per DOI) and the version history that a new ingest starts from."""
+    none = F.lit(None).cast(SOURCE)
+    newest = merge.newest_per_key(live.where("doi IS NOT NULL"), ["doi"], F.coalesce("updated", F.lit(UPDATED_FLOOR).cast("timestamp_ntz")))
+    rows = newest.unionByName(live.where("doi IS NULL")).withColumn("source", none)
+    _bucketed(rows, buckets).write.partitionBy(BUCKET).parquet(f"{tables}/live")
+    days = history.withColumn("source", none).withColumn(merge.HISTORY_PARTITION, F.to_date("updated"))
+    days.write.partitionBy(merge.HISTORY_PARTITION).parquet(f"{tables}/history")
+
+
+def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint: str, buckets: int = 64,
                       max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Apply arriving change-dump files to the live and history tables.
+    """Apply arriving change-dump files to the tables ``live`` and ``history`` in the folder ``tables``.
 
-    Each micro-batch's lines are repaired, typed, and merged: the live table
-    takes the batch's newest version per DOI unless it holds a later one; the history
-    table, partitioned by the day of ``updated``, rewrites only the days the
-    batch touches, replacing rows by (doi, updated).  Both merges are
-    idempotent, so a replayed batch leaves the tables as they were.
+    Of several lines for one DOI and ``updated``, that in the last file (by name),
+    then the last line, counts.  The history takes each version; the live table
+    holds the latest per DOI.  Both keep where a row came from, so the order of
+    files, the size of batches and replays make no difference.  Lines that are no
+    versions go to ``rejected_lines``.
+
+    A batch rewrites only the history days and the live buckets (``buckets`` hashes
+    of the DOI, fixed when the tables start) that it touches.
     """
     prepare(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        typed = parse_work_records(clean_text_dump(batch.select(F.col("value").alias("data"))), "data")
-        typed = typed.where(F.col("doi").isNotNull() & F.col("updated").isNotNull()).persist()
-        newest = merge.newest_per_key(typed, ["doi"], "updated")
-        live = wh.read_current(s, live_table)
-        if live is not None:
-            later = live.select("doi", F.col("updated").alias("live_updated"))
-            fresh = newest.join(later, (newest["doi"] == later["doi"]) & (F.col("live_updated") > newest["updated"]), "left_anti")
-            newest = merge.replace_by_key(live, fresh, ["doi"])
-        wh.replace_table(newest, live_table)
-        versions = merge.newest_per_key(typed, ["doi", "updated"], "json_data")
-        wh.replace_partitions(merge.history_rows_by_day(versions), history_table, merge.HISTORY_PARTITION,
-                              merge.merge_history_days, f"{history_table.rstrip('/')}_staging")
+        lines = clean_text_dump(batch.withColumn("line_no", F.monotonically_increasing_id()))
+        typed = type_work_records(lines.withColumn("source", F.struct("file_name", "block", "line_no")), "data", ["source"]).persist()
+        version = F.col(OK) & F.col("doi").isNotNull() & F.col("updated").isNotNull()
+        sinks.write_batch(typed.where(~version).select("source", "json_data"), f"{tables}/rejected_lines", batch_id)
+        versions = merge.newest_per_key(typed.where(version).drop(OK), ["doi", "updated"], "source")
+        newest = merge.newest_per_key(versions, ["doi"], "updated")
+        wh.replace_partitions(_bucketed(newest, buckets), f"{tables}/live", BUCKET,
+                              lambda old, new: _newer(old, new, ["doi"]), f"{tables}/staging")
+        wh.replace_partitions(merge.history_rows_by_day(versions, ["source"]), f"{tables}/history", merge.HISTORY_PARTITION,
+                              lambda old, new: _newer(old, new, ["doi", "updated"]), f"{tables}/staging")
         typed.unpersist()
 
-    stream = spark.readStream.option("maxFilesPerTrigger", max_files).text(source)
+    files = spark.readStream.option("maxFilesPerTrigger", max_files).option("lineSep", "\n").text(source)
+    stream = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                          F.col("value").alias("data"))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
 
 
+def ingested_works(spark: SparkSession, tables: str) -> DataFrame:
+    """All rows of both tables, with the status fields and the payload of each."""
+    return work_versions(spark.read.parquet(f"{tables}/live"), spark.read.parquet(f"{tables}/history"))
+
+
 # ---------------------------------------------------------------- scrape rates
 
 def start_scrape_rates(spark: SparkSession, source: str, source_schema, out: str, checkpoint: str,

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 
 from oalake.operators import usage
-from oalake.sources import warehouse as wh
 from oalake.streaming import jobs
 
 EMAIL = "client@example.org"
@@ -123,7 +122,7 @@ def test_change_feed_stream_emits_each_change_once(spark, scratch):
 
 def test_work_ingest_stream_is_replay_safe(spark, scratch):
     land, ck = os.path.join(scratch, "land"), os.path.join(scratch, "ck")
-    live, hist = os.path.join(scratch, "live"), os.path.join(scratch, "hist")
+    tables = os.path.join(scratch, "tables")
     os.makedirs(land)
 
     def version(doi, day, status):
@@ -133,16 +132,16 @@ def test_work_ingest_stream_is_replay_safe(spark, scratch):
 
     with open(os.path.join(land, "api_changes_2024-01-03T020000.jsonl"), "w") as fh:
         fh.write("\n".join([version("x", 1, "closed"), version("x", 2, "green"), "  ", version("y", 2, "gold")]) + "\n")
-    jobs.start_work_ingest(spark, land, live, hist, ck).awaitTermination()
+    jobs.start_work_ingest(spark, land, tables, ck, buckets=2).awaitTermination()
     with open(os.path.join(land, "api_changes_2024-01-04T020000.jsonl"), "w") as fh:
         fh.write("\n".join([version("x", 2, "green"), version("x", 3, "bronze")]) + "\n")
-    jobs.start_work_ingest(spark, land, live, hist, ck).awaitTermination()
+    jobs.start_work_ingest(spark, land, tables, ck, buckets=2).awaitTermination()
     # A late file with an older version adds to the history and leaves the live row alone.
     with open(os.path.join(land, "api_changes_2024-01-02T020000.jsonl"), "w") as fh:
         fh.write(version("y", 1, "closed") + "\n")
-    jobs.start_work_ingest(spark, land, live, hist, ck).awaitTermination()
-    got = {r.doi: (r.oa_status, r.title) for r in wh.read_current(spark, live).collect()}
+    jobs.start_work_ingest(spark, land, tables, ck, buckets=2).awaitTermination()
+    got = {r.doi: (r.oa_status, r.title) for r in spark.read.parquet(os.path.join(tables, "live")).collect()}
     assert got == {"x": ("bronze", "a \\ b"), "y": ("gold", "a \\ b")}
-    versions = spark.read.parquet(hist)
+    versions = spark.read.parquet(os.path.join(tables, "history"))
     assert versions.count() == 5
     assert versions.select("record.first_oa_location").columns == ["first_oa_location"]
