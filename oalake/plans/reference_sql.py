@@ -719,7 +719,7 @@ with lines as (
     json_extract_string(j, '$.best_oa_location.url') as best_url, {_s('title')} as title, {_s('genre')} as genre,
     {_s('publisher')} as publisher, {_s('journal_name')} as journal_name, {_s('journal_issns')} as journal_issns,
     try_cast(trim({_s('published_date')}) as date) as published_date,
-    {_typed_list('loc')} as oa_locations, {_typed_list('author')} as authors
+    {_typed_list('loc')} as oa_locations, {_typed_list('author')} as authors, j as json_data
   from lines where {_valid()}
 ), versions as (
   select * exclude (rn, file_name, line_no) from (

@@ -129,7 +129,7 @@ def _apply_stage(spark: SparkSession, table: str, stage_path: str, partition_col
     # holds only the partition of NULL values (which alone would infer as void).
     reader = spark.read if schema is None else spark.read.schema(schema)
     staged = reader.parquet(stage_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
     _touch(spark, f"{stage_path}/{APPLIED}")
 
@@ -174,7 +174,7 @@ def replace_partitions(new_rows: DataFrame, table: str, partition_col: str, merg
         merged = new_rows
     name = table.rstrip("/").rsplit("/", 1)[-1]
     stage_path = f"{staging.rstrip('/')}/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage_path)
+    merged.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(stage_path)
     _touch(spark, f"{stage_path}/{READY}")
     _apply_stage(spark, table, stage_path, partition_col, merged.schema)
     return spark.read.parquet(table)
