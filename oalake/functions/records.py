@@ -126,19 +126,33 @@ def parse_authors(raw_array: Column, max_items: int | None = MAX_ITEMS) -> Colum
 
 
 def parse_records(data: Column, schema: T.StructType = RAW_WORK) -> Column:
-    """Parse a JSON text once, wrapped in ``[...]``, as an array of ``schema`` structs.
+    """Parse a JSON text once, as the first of the two elements of ``[..., null]``, to an array of ``schema`` structs.
 
-    Exactly one JSON object yields an array of one non-NULL struct.  Malformed
-    text, a second value or trailing content, or a non-object value yields a
-    NULL array, a longer array or a NULL element, so one parse both types the
-    record and checks that the text is exactly one object.
+    Exactly one JSON object yields a struct and a NULL.  Malformed text or a second
+    value yields a NULL or longer array, a non-object value a NULL element, and a
+    bracket that closes the array early hides the second element.  So one parse
+    both types the record and checks that the text is exactly one object.
     """
-    return F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.from_json(F.concat(F.lit("["), data, F.lit(",null]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
 def single_record(parsed: Column) -> Column:
     """The parsed struct when the text was exactly one JSON object, else NULL."""
-    return F.when(F.size(parsed) == 1, parsed[0])
+    return F.when((F.size(parsed) == 2) & parsed[1].isNull(), parsed[0])
+
+
+def with_mixed_lists(raw: Column, data: Column) -> Column:
+    """``raw`` with the objects of those location and author lists that also hold other values.
+
+    One such value makes the parser drop the whole list.  Only missing lists are
+    read again, as variants; values that are no objects become NULL elements.
+    """
+    def objects(name: str) -> Column:
+        schema = RAW_WORK[name].dataType.simpleString().replace("authenticated-orcid", "`authenticated-orcid`")
+        again = F.try_variant_get(F.try_parse_json(data), f"$.{name}", schema)
+        return F.coalesce(raw[name], again)
+
+    return F.when(raw.isNotNull(), raw.withField("oa_locations", objects("oa_locations")).withField("z_authors", objects("z_authors")))
 
 
 def record_is_valid(raw: Column, max_items: int | None = MAX_ITEMS) -> Column:

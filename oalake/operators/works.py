@@ -29,7 +29,8 @@ def type_work_records(raw: DataFrame, data_col: str = "data", carry: list[str] |
     data = F.col(data_col)
     parsed = raw.where(data.isNotNull()).select(*carry, data.alias("_data"),
                                                 F.explode(F.array(records.parse_records(data))).alias("_arr"))
-    single = parsed.select(*carry, "_data", records.single_record(F.col("_arr")).alias("_raw"))
+    single = parsed.select(*carry, "_data", F.explode(F.array(
+        records.with_mixed_lists(records.single_record(F.col("_arr")), F.col("_data")))).alias("_raw"))
     d, r = F.col("_data"), F.col("_raw")
     return single.select(*carry, *records.work_columns(d, r, max_items),
                          records.record_is_valid(r, max_items).alias(OK))
@@ -103,7 +104,9 @@ def payload_quality_counts(pub: DataFrame, as_of, floor: str = UPDATED_FLOOR) ->
     parsed = spread(pub.select("updated", "last_changed_date", "response_jsonb")).select(
         "updated", "last_changed_date", data.alias("_data"),
         F.explode(F.array(records.parse_records(data))).alias("_arr"))
-    raw = records.single_record(F.col("_arr"))
+    parsed = parsed.withColumn("_raw", F.explode(F.array(
+        records.with_mixed_lists(records.single_record(F.col("_arr")), F.col("_data")))))
+    raw = F.col("_raw")
     typed = parsed.select("updated", "last_changed_date", F.col("_data").isNull().alias("_null"),
                           records.record_is_valid(raw).alias("_ok"), raw["oa_status"].alias("_status"),
                           raw["year"].try_cast("int").alias("_year"))

@@ -9,7 +9,8 @@ MODULES = [corpus, feeds, history, identifiers, journals, queues, scrapes, usage
 # Jobs that take a landed input rather than the table folder, or a warehouse folder.
 SKIP = {"proxy_request_rate", "load_pmc_published_versions", "apply_work_updates", "request_rows",
         "start_years_from_works", "typed_directory_download", "read_manifest",
-        "update_directory", "queue_finished_per_hour"}
+        "update_directory", "queue_finished_per_hour", "load_missing_log_days", "publish_oa_rates",
+        "published_oa_rates"}
 
 
 def jobs():

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from oalake.operators.works import parse_work_records
 from oalake.operators import works
 from oalake.sources.dumps import clean_text_dump
 
@@ -92,3 +93,16 @@ def test_history_keeps_one_version_per_doi_and_time(spark):
     hist = works.build_work_history(changes).orderBy("updated").collect()
     assert [(h.title, str(h.updated)) for h in hist] == [("first", "2024-01-01 00:00:00"),
                                                          ("second", "2024-01-02 00:00:00")]
+
+
+def test_only_single_objects_are_records(spark):
+    # Damaged payloads made up for the test.
+    texts = ['{"doi":"a"}', ' {"doi":"b"} ', '{"doi":"c"}] trailing', '{"doi":"d"}]', "{'doi':'e'}", '{"doi":"f"},{"doi":"g"}', "[]", "{"]
+    typed = parse_work_records(spark.createDataFrame([(t,) for t in texts], "data string"))
+    assert sorted(r.doi for r in typed.collect()) == ["a", "b"]
+
+
+def test_lists_keep_their_objects_beside_other_values(spark):
+    text = '{"doi":"a","oa_locations":["x",null,{"url":"u","is_best":true},[2]],"z_authors":[1,{"given":"g"}]}'
+    row = parse_work_records(spark.createDataFrame([(text,)], "data string")).first()
+    assert [(x.url, x.is_best) for x in row.oa_locations] == [("u", True)] and [a.given for a in row.z_authors] == ["g"]
