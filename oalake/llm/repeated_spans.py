@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oalake.llm.shingles import BASE, BYTE_VALUES, mixed, powers, text_slices
@@ -21,6 +21,9 @@ ANCHOR_BYTES = 32
 # Stretches of text are sorted together up to about this many bytes.
 SHARD_BYTES = 8 << 20
 
+# Different stretches of one anchor that are longer than this together are compared string by string over all tasks.
+ANCHOR_LIMIT = 64 << 20
+
 STRETCH = "text_hash long, text_size long, at long, starts long, anchor long, content long, twice boolean"
 
 # The low bits of a hash make room for its position, which tells equal hashes in one string apart.
@@ -112,6 +115,28 @@ def repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield sort_shard(shard)
 
 
+def string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every string of LENGTH bytes in the stretches, and where it begins."""
+    for batch in batches:
+        for text_hash, text_size, at, anchor, data in zip(*(c.to_pylist() for c in batch.columns)):
+            values = BYTE_VALUES[np.frombuffer(data, np.uint8)] * powers(BASE, len(data))[: len(data)]
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+            strings = mixed((sums[LENGTH:] - sums[:-LENGTH]) * powers(pow(BASE, -1, 1 << 64), len(data))[: len(sums) - LENGTH])
+            same = [np.full(len(strings), x, np.int64) for x in (text_hash, text_size, at, anchor)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, at + np.arange(len(strings)), strings.view(np.int64))],
+                                             ["text_hash", "text_size", "at", "anchor", "begin", "string"])
+
+
+def repeated_strings(pieces: DataFrame) -> DataFrame:
+    """The spans that ``repeated_parts`` finds, by counting hashed strings instead of sorting an anchor in one task."""
+    strings = stored(pieces.mapInArrow(string_hashes, "text_hash long, text_size long, at long, anchor long, begin long, string long"), "strings")
+    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "string")
+    stretch = ["text_hash", "text_size", "at"]
+    run = F.col("begin") - F.row_number().over(Window.partitionBy(*stretch).orderBy("begin"))
+    return (strings.join(again, ["anchor", "string"]).withColumn("run", run).groupBy(*stretch, "run")
+            .agg(F.min("begin").alias("begin"), (F.max("begin") + LENGTH).alias("end")).select("text_hash", "text_size", "begin", "end"))
+
+
 def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the listed spans out of each text."""
     for batch in batches:
@@ -139,7 +164,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Equal strings have the same least hash of their 32-byte parts, so this anchor
     deals the text out in stretches of neighbouring strings.  A stretch whose anchor
     occurs once has no repeats.  Equal stretches are repeats as a whole and go on as
-    one.  Different stretches of an anchor are compared by sorting their suffixes.
+    one.  Different stretches of an anchor are compared by sorting their suffixes; if
+    an anchor has too many for one task, by counting their strings.
 
     A NULL text is empty.  Equal texts share their spans, so ids may repeat or be
     NULL.  An empty table gives an empty result.
@@ -156,13 +182,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     classes = stored(classes, "stretch-classes")
 
     texts = ["text_hash", "text_size"]
-    varied = classes.where("varied").select("one.*", "anchor").groupBy(*texts).agg(F.collect_list(F.struct(*texts, "at", "starts", "anchor")).alias("parts"))
-    pieces = (keyed.select("text", *texts).join(varied, texts).dropDuplicates(texts).select("text", "parts")
-              .mapInArrow(stretch_texts, "text_hash long, text_size long, at long, anchor long, bytes binary"))
-    partly = (pieces.repartition(partitions(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
+    varied = classes.where("varied").select("one.*", "anchor")
+    wide = stored(varied.groupBy("anchor").agg(F.sum(F.col("starts") + LENGTH - 1).alias("size"))
+                  .where(F.col("size") > ANCHOR_LIMIT).select("anchor"), "wide-anchors")
+
+    def pieces(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy(*texts).agg(F.collect_list(F.struct(*texts, "at", "starts", "anchor")).alias("parts"))
+        return (keyed.select("text", *texts).join(parts, texts).dropDuplicates(texts).select("text", "parts")
+                .mapInArrow(stretch_texts, "text_hash long, text_size long, at long, anchor long, bytes binary"))
+
+    some_wide = not wide.isEmpty()
+    narrow = varied.join(wide, "anchor", "left_anti") if some_wide else varied
+    partly = (pieces(narrow).repartition(partitions(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
               .mapInArrow(repeated_parts, "text_hash long, text_size long, begin long, end long"))
     fully = (again.join(classes.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select(*texts, F.col("at").alias("begin"), (F.col("at") + F.col("starts") + LENGTH - 1).alias("end")))
+    if some_wide:
+        partly = partly.union(repeated_strings(pieces(varied.join(wide, "anchor", "left_semi"))))
     spans = stored(partly.union(fully).groupBy(*texts).agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "repeated-spans")
     return (keyed.join(spans, texts, "left").select("doc_id", "text", "spans")
             .mapInArrow(without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -26,9 +26,10 @@ def result(docs):
     return sorted(((*r[:4], bytes(r.kept)) for r in without_repeats(docs).collect()), key=str)
 
 
-@pytest.mark.parametrize("shard_bytes", [1, 8 << 20])
-def test_spans_match_brute_force(documents, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes,anchor_limit", [(1, 64 << 20), (8 << 20, 64 << 20), (8 << 20, 2000), (8 << 20, 0)])
+def test_spans_match_brute_force(documents, monkeypatch, shard_bytes, anchor_limit):
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeated_spans, "ANCHOR_LIMIT", anchor_limit)
     draw = random.Random(6)
 
     def prose(n):
