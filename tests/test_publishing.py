@@ -312,3 +312,19 @@ def test_an_unchanged_download_logs_directory_changes_once(spark, scratch):
     stored = wh.read_current(spark, os.path.join(scratch, "tables", "doaj_journals"))
     repeated = {r[0] for c in ("issn", "e_issn") for r in stored.groupBy(c).count().where("count > 1").collect()}
     assert len(runs) == 2 and all(row[1:] == (None, None) or row[0] in repeated for row in runs[max(runs)])
+
+
+def test_serving_tables_are_published_only_at_their_floors(spark, scratch):
+    from oalake.config import PRODUCTION_FLOORS
+    from oalake.plans import serving
+    folder = frames.data_dir("sf0.001")
+    pages = spark.createDataFrame([('{"esearchresult": {"idlist": ["1", "2"]}}',)], "page string")
+    floors = PRODUCTION_FLOORS | {"oa_rates_by_journal_year": 1, "pmc_published_versions": 2}
+    report = {r.target: r.published for r in serving.publish_serving_tables(spark, folder, pages, scratch, floors=floors).collect()}
+    assert len(report) == 7
+    assert {t for t, published in report.items() if published} == {"sync_oa_rates_by_journal_year", "load_pmc_published_versions"}
+    assert wh.read_current(spark, os.path.join(scratch, "tables", "pmc_lookup")) is None
+    counts, rates = (journals.published_oa_rates(spark, scratch, part) for part in ("counts", "rates"))
+    assert frames.spark_rows(counts) == frames.spark_rows(journals.sync_oa_rates_by_journal_year(spark, folder))
+    want = journals.oa_rates_by_journal_year(spark, folder)
+    assert frames.spark_rows(rates.select(want.columns)) == frames.spark_rows(want)
