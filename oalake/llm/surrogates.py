@@ -40,9 +40,10 @@ NAME_ENDS = ("ova", "eva", "ina", "ова", "ева", "ина")
 NUMBERED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 NAMED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({CAPITAL}{NAME}(?: {CAPITAL}{NAME}){{0,2}})")
 
-# All kinds but names have a digit or an @ in each of their words, so only such runs of words are searched.
+# All kinds but names start in a word with a digit or an @ and go on in such words or, for accounts, in capitals.
+# So only such runs of words are searched.
 SIGN = re.compile(r"[@\d]")
-RUN = re.compile(r"\S*(?:\s\S*?[@\d]\S*)*")
+RUN = re.compile(r"\S*(?:\s(?:[A-Z]+(?![^\W_])\S*|\S*?[@\d]\S*))*")
 
 
 def mentions(text: str) -> list[tuple[int, int, str]]:
