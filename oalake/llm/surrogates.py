@@ -50,7 +50,9 @@ def mentions(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every entity in ``text``, in order."""
     found, at = [], 0
     while sign := SIGN.search(text, at):
-        start = max(at, *(text.rfind(space, at, sign.start()) + 1 for space in " \n\t"))
+        start = sign.start()
+        while start > at and not text[start - 1].isspace():
+            start -= 1
         at = RUN.match(text, start).end()
         found += [(*m.span(), m.lastgroup) for m in NUMBERED.finditer(text, start, at)]
     if any(f"{title}{end}" in text for title in TITLES for end in (" ", ". ")):
