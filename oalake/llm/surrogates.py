@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -15,8 +16,36 @@ from oalake.llm.tables import stored
 
 # Titles that announce a name.  They stay in the text, so a name's gender stays clear.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Don Doña Господин Госпожа".split()
+# Words after which people give their own name.
+CUES = "name is|heiße|m'appelle|m’appelle|me llamo|Me llamo|mi chiamo|Mi chiamo|меня зовут|Меня зовут".split("|")
+# Given names that announce a surname.  Names that are also common words or places are left out.
+GIVEN = frozenset("""
+Aaron Abdul Adam Adrian Agnes Ahmed Aisha Alan Albert Alejandro Alex Alexander Alexandra Alexei Ali Alice Alina Amanda Amelia Amina Amy Ana Anastasia
+Andrea Andreas Andrei Andrew Andrzej Angela Anita Anja Anna Anne Annie Antoine Anton Antonio Arthur Astrid Ayşe Barbara Beatrice Benjamin Bernard Bernd
+Birgit Boris Brian Brigitte Bruno Camille Carl Carla Carlos Carmen Carol Caroline Catherine Cécile Charles Charlotte Chloe Christina Christine Christoph
+Christopher Claire Claudia Claus Cynthia Daniel Daniela David Deborah Denis Dennis Diana Diego Dieter Dmitri Dmitry Dominik Donald Dorothy Edward Ekaterina
+Elena Elisabeth Elizabeth Ella Emily Emma Eric Erik Eva Fatima Felix Fernando Florian Francesca Francesco Francisco François Françoise Frank Franz Friedrich
+Gabriel Gabriele Gary George Gerhard Giovanni Giulia Giuseppe Greta Guillaume Günter Gustav Hannah Hans Hassan Heather Heinrich Heinz Helen Helena Helga
+Helmut Henri Henry Hélène Hiroshi Hugo Ibrahim Igor Ines Ingrid Irina Isabel Isabelle Ivan Jack Jacob Jacques James Jan Jane Janet Jason Javier Jean Jennifer
+Jeremy Jessica Joan Johann Johannes John Jonas Jonathan José Joseph Joshua Juan Julia Julian Julie Jürgen Karen Karin Karl Katarzyna Katherine Kathleen Kenji
+Kenneth Kevin Klaus Krzysztof Larry Lars Laura Lauren Léa Leon Linda Lisa Louis Louise Luca Lucas Lucia Luis Lukas Manuel Marc Marco Margaret Maria Marie
+Marina Mario Marta Martin Mary Mateo Matthew Matthias Max Megan Mehmet Michael Michel Michelle Miguel Mikhail Mohamed Mohammed Monika Monique Nancy Natalia
+Natalie Nathan Nicholas Nicolas Nicole Nikolai Nina Oleg Olga Oliver Olivia Omar Oscar Otto Pablo Pamela Patricia Patrick Paul Paula Pavel Pedro Peter Petra
+Philip Philippe Pierre Piotr Rachel Rafael Raj Ralph Raymond Rebecca René Richard Robert Roberto Roger Ronald Ruth Ryan Samuel Sandra Sara Sarah Scott Sebastian
+Sergei Sergey Sergio Sharon Sofía Sophie Stefan Stephanie Stephen Steven Susan Susanne Svetlana Sven Sylvie Tatiana Theresa Thomas Thierry Timothy Tobias Tom
+Ulrich Ursula Uwe Valentina Vera Viktor Vincent Vladimir Walter Werner William Wolfgang Yuki Yusuf Yves Zoe
+Александр Алексей Анастасия Андрей Анна Антон Борис Валентина Василий Виктор Владимир Галина Дмитрий Евгений Екатерина Елена Иван Игорь Ирина Ксения Мария
+Марина Михаил Наталья Николай Оксана Олег Ольга Павел Пётр Светлана Сергей Татьяна Юлия Юрий
+Αλέξανδρος Άννα Γιάννης Γιώργος Δημήτρης Ελένη Κατερίνα Κώστας Μαρία Νίκος Σοφία""".split())
 CAPITAL = r"(?=[^\W\d_a-zß-ÿα-ωа-я])"
-NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+# A possessive ending is no part of a name, an address after it none at all.
+NAME = r"[^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*(?![\w@])"
+UPPER = "A-ZÀ-ÖØ-ÞĀĂĄĆČĎĐĘĚĞİŁŃŇŐŘŚŞŠŤŮŰŹŻŽΆΈ-ΫЀ-Я"
+# Particles and initials stay, the rest of a name is replaced.
+PARTICLE = r"(?:(?:van|von|der|den|de|du|del|della|di|da|dos|la|le|bin|ibn|al|el|y) |[%s]\. )" % UPPER
+FULL_NAME = rf"(?:{PARTICLE}){{0,3}}{CAPITAL}{NAME}(?: (?:{PARTICLE}){{0,3}}{CAPITAL}{NAME}){{0,2}}"
+# Things called after a person keep their name.
+PLACE = re.compile(r" (?:river|lake|mountains?|valley|island|glacier|street|bridge|dam|crater)\b")
 
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
@@ -38,7 +67,16 @@ NAME_ENDS = ("ova", "eva", "ina", "ова", "ева", "ина")
 
 
 NUMBERED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-NAMED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({CAPITAL}{NAME}(?: {CAPITAL}{NAME}){{0,2}})")
+SPACE = "[ \u00a0\u202f]"
+NAMED = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(CUES)}){SPACE}({FULL_NAME})")
+ANNOUNCED = [f"{title}{end}{space}" for title in TITLES for end in ("", ".") for space in " \u00a0\u202f"] + CUES
+# A capitalised word and, ahead of it, the rest of a name.  It starts with a plain set of letters, which is quick to search for.
+CAPITALISED = re.compile(rf"[{UPPER}](?<!\w.)[^\W\d_]+(?:-[^\W\d_]+)*(?= [{UPPER}a-z])")
+REST = re.compile(rf" {FULL_NAME}")
+PART = re.compile(rf"(?<!\w){CAPITAL}(?![{UPPER}](?!\w)){NAME}")
+WORD = re.compile(r"[^\W\d_]+")
+# Scripts without spaces between words.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 # All kinds but names start in a word with a digit or an @ and go on in such words or, for accounts, in capitals.
 # So only such runs of words are searched.
@@ -55,9 +93,52 @@ def mentions(text: str) -> list[tuple[int, int, str]]:
             start -= 1
         at = RUN.match(text, start).end()
         found += [(*m.span(), m.lastgroup) for m in NUMBERED.finditer(text, start, at)]
-    if any(f"{title}{end}" in text for title in TITLES for end in (" ", ". ")):
-        found += [(*m.span(1), "name") for m in NAMED.finditer(text)]
-    return sorted(found)
+    return sorted(found + names(text, found))
+
+
+def names(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Names of people outside the ``taken`` spans.
+
+    A name is first found after a title, after words like "my name is", or by its given name.
+    Each of its parts is then found wherever the text has it.
+    """
+    spans = [m.span(1) for m in NAMED.finditer(text)] if any(words in text for words in ANNOUNCED) else []
+    for first in CAPITALISED.finditer(text):
+        if first[0].partition("-")[0] in GIVEN and (rest := REST.match(text, first.end())):
+            spans.append((first.start(), rest.end()))
+    if not spans:
+        return []
+    spans += further_mentions(text, {part for start, end in spans for part in PART.findall(text[start:end])})
+    found, last, ends = [], 0, [end for _, end, _ in taken]
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        near = bisect_right(ends, start)
+        if start >= last and (near == len(taken) or end <= taken[near][0]):
+            found.append((start, end, "name"))
+            last = end
+    return found
+
+
+def further_mentions(text: str, parts: set[str]) -> Iterator[tuple[int, int]]:
+    """Where ``text`` has a part of a name as a word, also in capitals.
+
+    If the text also has it as a common word ("Will", "will"), its capital tells a name only within a sentence.
+    """
+    forms = parts | {part.upper() for part in parts}
+    places = [m.span() for m in WORD.finditer(text)]
+    common = {text[start:end] for start, end in places}
+    for form in forms:
+        # Compound names, and names in scripts without spaces, are not whole words of the text.
+        if UNSPACED.match(form) or not WORD.fullmatch(form):
+            places += [m.span() for m in re.finditer(re.escape(form), text)]
+    for start, end in places:
+        word = text[start:end]
+        if word not in forms:
+            continue
+        if word.lower() != word and word.lower() in common and not re.match(r"[\w,;] ", text[max(0, start - 2):start]):
+            continue
+        if text[max(0, start - 4):start].lower() == "the " and PLACE.match(text, end):
+            continue
+        yield start, end
 
 
 def permuted(number: int, size: int, key: bytes) -> int:
@@ -124,14 +205,14 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         code = re.match(r"\+\d+", value)
         return reworded(value, key, lambda at: code is not None and at < min(code.end(), 4))
     if kind == "name":
-        tail = 3 if value.endswith(NAME_ENDS) else 1
+        tail = 3 if value.lower().endswith(NAME_ENDS) else 1
         return reworded(value, key, lambda at: at >= len(value) - tail)
     return reworded(value, key)
 
 
 def parts(kind: str, value: str) -> list[str]:
     """What is replaced as one: each part of a name by itself, so that a surname alone still fits the full name."""
-    return re.findall(NAME, value) if kind == "name" else [value.lower() if kind == "email" else value]
+    return PART.findall(value) if kind == "name" else [value.lower() if kind == "email" else value]
 
 
 def entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +282,7 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
                     def one(value: str) -> str:
                         return surrogate(kind, value, tries.get((kind, value), 0), key)
                     value = text[start:end]
-                    new = re.sub(NAME, lambda m: one(m[0]), value) if kind == "name" else one(parts(kind, value)[0])
+                    new = PART.sub(lambda m: one(m[0]), value) if kind == "name" else one(parts(kind, value)[0])
                     out += [text[at:start], new]
                     at = end
                 texts.append("".join([*out, text[at:]]) if found else text)
