@@ -7,6 +7,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,6 +63,9 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäãåèéê
              "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
 LETTERS = {letter: (alphabet, i) for alphabet in ALPHABETS for i, letter in enumerate(alphabet)}
 
+# After this many attempts, surrogates grow, so that there are always enough.
+SAME_LENGTH_ATTEMPTS = 3
+
 # The end of a name tells its gender in many languages and stays.
 NAME_ENDS = ("ova", "eva", "ina", "ова", "ева", "ина")
 
@@ -141,6 +145,20 @@ def further_mentions(text: str, parts: set[str]) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+@lru_cache(1 << 14)
+def line_of(letter: str) -> tuple[str, int] | None:
+    """The letters that may take the place of a lower-case ``letter`` or digit, and its own place among them.
+
+    Letters outside ``ALPHABETS`` change with their neighbours in Unicode, which are of the same script.
+    """
+    if letter in LETTERS or len(letter) != 1 or not letter.isalpha() and not letter.isdecimal():
+        return LETTERS.get(letter)
+    first, size = (ord(letter) - int(letter), 10) if letter.isdecimal() else (ord(letter) & ~63, 64)
+    line = "".join(c for c in map(chr, range(first, first + size))
+                   if category(c) == category(letter) and c not in LETTERS and c.upper().lower() == c and len(c.upper()) == 1)
+    return (line, line.index(letter)) if letter in line else None
+
+
 def permuted(number: int, size: int, key: bytes) -> int:
     """A keyed permutation of 0..size-1: a Feistel network, repeated until the result is in range."""
     half = max(1, (max(2, size) - 1).bit_length() + 1 >> 1)
@@ -164,8 +182,8 @@ def reworded(value: str, key: bytes, keep: Callable[[int], bool] = lambda at: Fa
     """
     number, size, places = 0, 1, []
     for at, letter in enumerate(value):
-        if letter.lower() in LETTERS and not keep(at):
-            alphabet, i = LETTERS[letter.lower()]
+        if (line := line_of(letter.lower())) and not keep(at):
+            alphabet, i = line
             number, size = number * len(alphabet) + i, size * len(alphabet)
             places.append((at, alphabet))
     if size == 1:
@@ -186,7 +204,8 @@ def checks(digits: str) -> bool:
 
 @lru_cache(1 << 16)
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
-    """The replacement of ``value``; another ``attempt`` gives another one."""
+    """The replacement of ``value``; another ``attempt`` gives another one, in the end a longer one."""
+    growth = max(0, attempt + 1 - SAME_LENGTH_ATTEMPTS)
     key = blake2b(f"{kind} {attempt}".encode(), key=key, digest_size=32).digest()
     if kind == "secret":
         return f"{permuted(int(value, 16), 16 ** len(value), key):0{len(value)}x}"
@@ -199,14 +218,23 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
             found = reworded(found, key)
         return found
     if kind == "email":
+        value = "n" * growth + value.lower()
         end = value.rindex(".")
-        return reworded(value.lower(), key, lambda at: at > end)
+        return reworded(value, key, lambda at: at > end)
     if kind == "phone":
+        value += "0" * growth
         code = re.match(r"\+\d+", value)
         return reworded(value, key, lambda at: code is not None and at < min(code.end(), 4))
     if kind == "name":
-        tail = 3 if value.lower().endswith(NAME_ENDS) else 1
-        return reworded(value, key, lambda at: at >= len(value) - tail)
+        tail = 3 if value.lower().endswith(NAME_ENDS) else 1 if value[-1] < "\u0530" else 0
+        end = len(value) - tail
+        # Its own letters, once more for each further attempt, keep a longer name in its script.
+        more = (value if value.isupper() else value.lower()) * growth
+        if end == 0:
+            value, end = value + more, len(more) + 1
+        else:
+            value, end = value[:end] + more + value[end:], end + len(more)
+        return reworded(value, key, lambda at: at >= end)
     return reworded(value, key)
 
 
@@ -237,20 +265,19 @@ def further_attempts(known: DataFrame, key: bytes) -> DataFrame:
     """The entities whose first surrogate is taken: by another entity's surrogate or by a real value of the corpus.
 
     They try again until all surrogates differ from each other and from what they hide.
-    Short names can be too few for that; after eight attempts one keeps its last surrogate.
+    Short names can be too few for that, so later attempts give longer ones.
     """
     assigned = stored(with_surrogates(known.withColumn("attempt", F.lit(0)), key), "surrogates")
-    for _ in range(8):
+    while True:
         first = assigned.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n")).where("n > 1")
         twice = (assigned.join(first, ["kind", "surrogate"]).where("value <> first.value").select("kind", "value"))
         real = assigned.join(known.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"]).select("kind", "value")
         clash = stored(twice.union(real).distinct().withColumn("clash", F.lit(1)), "surrogate-clashes")
         if clash.isEmpty():
-            break
+            return assigned.where("attempt > 0").select("kind", "value", "attempt")
         again = assigned.join(clash, ["kind", "value"]).withColumn("attempt", F.col("attempt") + 1)
         assigned = stored(assigned.join(clash, ["kind", "value"], "left_anti").select("kind", "value", "attempt", "surrogate")
                           .union(with_surrogates(again, key)), "surrogates")
-    return assigned.where("attempt > 0").select("kind", "value", "attempt")
 
 
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
