@@ -15,17 +15,21 @@ MASKS = ("1110111", "11011011")
 # A passage counts when this many words agree on one alignment, or this share of a shorter item and LEAST_WORDS.
 MIN_WORDS, SHORT_ITEM_SHARE, LEAST_WORDS = 12, 0.7, 8
 
-# Agreeing words make up at least this share of the stretch from the first to the last of them.
+# A passage is a stretch of an alignment in which agreeing words make up at least this share.
 MIN_DENSITY = 0.6
 
 # Seeds of the benchmark are broadcast up to this many, about 100 MB; beyond it both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
 
+def hashed_words(table: DataFrame, *keep: str) -> DataFrame:
+    words = F.array_remove(F.split(F.lower("text"), NOT_A_WORD), "")
+    return table.where("text IS NOT NULL").select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+
+
 def seeds(table: DataFrame, *keep: str) -> DataFrame:
     """``seed``, ``mask`` and word position ``at`` for every place of every mask in ``text``."""
-    words = F.array_remove(F.split(F.lower("text"), NOT_A_WORD), "")
-    hashed = table.where("text IS NOT NULL").select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    hashed = hashed_words(table, *keep)
 
     def masked(number: int, mask: str) -> Column:
         cared = [k for k, digit in enumerate(mask) if digit == "1"]
@@ -38,13 +42,54 @@ def seeds(table: DataFrame, *keep: str) -> DataFrame:
     return found.select(*keep, "n_words", "of.mask", F.posexplode("of.seeds").alias("at", "seed"))
 
 
+def most_dense(places: str) -> Column:
+    """The most words of any dense stretch, given the column of sorted places of agreeing words.
+
+    A stretch from the i-th to the j-th word is dense if the score of j, plus a constant, reaches that of i.
+    The longest such pair is found in one walk over the lowest scores so far and the highest still to come.
+    """
+    def running(values: Column, pick) -> Column:
+        return F.aggregate(values, F.array().cast("array<double>"), lambda done, x: F.concat(
+            done, F.array(pick(x, F.coalesce(F.get(done, F.size(done) - 1), x)))))
+
+    score = F.transform(places, lambda place, i: i - place * F.lit(MIN_DENSITY))
+    bounds = F.struct(running(score, F.least).alias("low"), F.reverse(running(F.reverse(score), F.greatest)).alias("high"))
+
+    def walk(bound: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            dense = F.get(bound["high"], at["j"]) + (1 - MIN_DENSITY + 1e-6) >= F.get(bound["low"], at["i"])
+            longer = F.struct(at["i"].alias("i"), (at["j"] + 1).alias("j"), F.greatest(at["most"], at["j"] - at["i"] + 1).alias("most"))
+            later = F.struct((at["i"] + 1).alias("i"), at["j"].alias("j"), at["most"].alias("most"))
+            return F.when(dense, longer).when(~dense, later).otherwise(at)
+        start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(0).alias("most"))
+        return F.aggregate(F.sequence(F.lit(1), 2 * F.size(places)), start, step, lambda at: at["most"])
+
+    return F.get(F.transform(F.array(bounds), walk), 0)
+
+
+def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Items of fewer than ``LEAST_WORDS`` words that documents hold word for word, or None without such items."""
+    items = stored(hashed_words(benchmark, "item_id").where(F.size("words").between(1, LEAST_WORDS - 1))
+                   .select("item_id", F.size("words").alias("words"), F.xxhash64("words").alias("run")).distinct(), "short-items")
+    lengths = [row["words"] for row in items.select("words").distinct().collect()]
+    if not lengths:
+        return None
+
+    def runs(n: int) -> Column:
+        found = F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda i: F.xxhash64(F.slice("words", i + 1, n)))
+        return F.when(F.size("words") >= n, found).otherwise(F.array().cast("array<bigint>"))
+
+    held = hashed_words(docs, "doc_id").select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*map(runs, sorted(lengths)))))).alias("run"))
+    return held.join(broadcast_if_small(items, BROADCAST_SEEDS), "run").select("doc_id", "item_id", "words")
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` items in documents: ``doc_id``, ``item_id`` and the most words that agree.
 
     Documents and items meet where all words under a mask agree.  The hits of one
     alignment are then put together: words under any of them agree, the others may
-    have been replaced.  An alignment counts with enough agreeing words, close enough
-    together.
+    have been replaced.  An alignment counts if any stretch of it has enough agreeing
+    words, close enough together.  Items too short for that must be there word for word.
     """
     items = seeds(benchmark, "item_id").select("item_id", "seed", "mask", F.col("at").alias("item_at"), F.col("n_words").alias("item_words"))
     items = broadcast_if_small(stored(items, "benchmark-seeds"), BROADCAST_SEEDS)
@@ -54,11 +99,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     cared = F.array(*[F.array(*[F.lit(k) for k, digit in enumerate(mask) if digit == "1"]) for mask in MASKS])
     agreeing = F.array_distinct(F.flatten(F.transform(
         "hits", lambda hit: F.transform(F.get(cared, hit["mask"]), lambda k: k + hit["item_at"]))))
-    measured = hits.select("doc_id", "item_id", "item_words", F.size(agreeing).alias("words"),
-                           (F.array_max(agreeing) - F.array_min(agreeing) + 1).alias("stretch"))
     enough = F.least(F.lit(MIN_WORDS), F.greatest(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * SHORT_ITEM_SHARE)))
-    return (measured.where((F.col("words") >= enough) & (F.col("words") >= F.col("stretch") * MIN_DENSITY))
-            .groupBy("doc_id", "item_id").agg(F.max("words").alias("words")))
+    found = (hits.select("doc_id", "item_id", enough.alias("enough"), F.array_sort(agreeing).alias("places"))
+             .where(F.size("places") >= F.col("enough"))
+             .select("doc_id", "item_id", "enough", most_dense("places").alias("words")).where("words >= enough")
+             .select("doc_id", "item_id", "words"))
+    short = short_items(docs, benchmark)
+    return (found if short is None else found.unionByName(short)).groupBy("doc_id", "item_id").agg(F.max("words").alias("words"))
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -69,8 +116,8 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``contaminated``, ``kept`` (its opposite), ``items`` (the ids of the
     items found, sorted) and ``words`` (most words that agree with one item, else 0).
 
-    Case, punctuation and white space do not matter.  Items of fewer words than a
-    mask spans are not searched for.  NULL and empty texts hold nothing.  Rows that
+    Case, punctuation and white space do not matter.  Items of fewer than
+    ``LEAST_WORDS`` words, even of one, are found word for word.  NULL and empty texts hold nothing.  Rows that
     share an id, NULL included, share its verdict.  An empty table gives an empty
     result, an empty benchmark marks nothing.
     """

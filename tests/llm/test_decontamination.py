@@ -46,6 +46,18 @@ def test_passages_are_found_and_clean_documents_kept(cases, monkeypatch, broadca
     assert all(r.kept != r.contaminated and r.contaminated == bool(r["items"]) and (r.words > 0) == r.contaminated for r in result)
 
 
+def test_every_dense_stretch_of_an_item_counts(documents, spark):
+    def words(name, n):
+        return [f"{name}{i}" for i in range(n)]
+    item, long, short = words("a", 50), words("b", 120), words("c", 7)
+    rows = [item[:12] + words("x", 30) + item[42:], long[:30] + words("x", 60) + long[90:], words("x", 9) + short + words("y", 9),
+            short[:6] + ["x"], item[:6] + words("x", 30) + item[36:42], words("x", 3) + ["d0", "D1!"], ["d0", "x", "d1"]]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate([item, long, short, words("d", 2)])], "item_id long, text string")
+    result = decontaminated(documents([(i, " ".join(w)) for i, w in enumerate(rows)]), benchmark).collect()
+    assert {r.doc_id: (r["items"], r.words) for r in result} == {
+        0: ([0], 12), 1: ([1], 30), 2: ([2], 7), 3: ([], 0), 4: ([], 0), 5: ([3], 2), 6: ([], 0)}
+
+
 def test_odd_rows(odd_documents, spark):
     benchmark = spark.createDataFrame([(1, "word " * 14), (1, "word " * 14), (2, None), (None, "é ü 漢字 " * 5)], "item_id long, text string")
     result = decontaminated(odd_documents, benchmark).collect()
