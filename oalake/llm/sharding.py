@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oalake.llm.tables import numbered, stored
@@ -18,32 +18,17 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return keys.join(first, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def admitted_shares(loads: list[int], asked: dict[tuple[int, int], int], most: float) -> list[float]:
-    """The share of its requests that each shard admits so that none ends above ``most``.
+def propagate(links: DataFrame, shards: int, rounds: int) -> DataFrame:
+    """Labels (``doc_id``, ``hub``, ``shard``) of the linked documents after ``rounds`` of moves.
 
-    ``asked`` counts requests by (from, to).  Documents that leave make room, but
-    they only leave if another shard admits them, so shares fall until all fit.
-    """
-    shards = range(len(loads))
-    shares = [1.0] * len(loads)
-    for _ in range(100):
-        leaving = [sum(n * shares[to] for (at, to), n in asked.items() if at == s) for s in shards]
-        coming = [sum(n for (_, to), n in asked.items() if to == s) for s in shards]
-        shares = [min(shares[s], max(0.0, most - loads[s] + leaving[s]) / max(1, coming[s])) for s in shards]
-    return shares
-
-
-def propagate(links: DataFrame, loads: list[int], shards: int, rounds: int, slack: float) -> DataFrame:
-    """Labels (``doc_id``, ``shard``) of the linked documents after ``rounds`` of moves.
-
-    In a round, documents ask to join the shard where most of their neighbours are.
-    A shard admits the share of its requests for which it has room, chosen by hash,
-    so that none exceeds its even share by more than about ``slack``.  Documents that
-    others link to take turns with the rest; else two linked ones could swap for ever.
+    In a round, documents join the shard where most of their neighbours are.  Documents
+    that others link to (hubs) take turns with the rest; else two linked ones could
+    swap for ever.  Room plays no part yet.
     """
     both = (links.select("a", "b", F.lit(False).alias("target"))
             .unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(True).alias("target"))))
-    labels = stored(both.groupBy(F.col("a").alias("doc_id")).agg(F.max("target").alias("target"))
+    hub = F.min(F.when(F.col("target"), F.col("a")).otherwise(F.col("b")))
+    labels = stored(both.groupBy(F.col("a").alias("doc_id")).agg(F.max("target").alias("target"), hub.alias("hub"))
                     .withColumn("shard", start_shard(shards)), "shard-labels")
     for turn in range(rounds):
         votes = (both.select("a", "b").join(labels.select(F.col("doc_id").alias("b"), "shard"), "b")
@@ -51,25 +36,41 @@ def propagate(links: DataFrame, loads: list[int], shards: int, rounds: int, slac
                  .groupBy("a").agg(F.max(F.struct("count", (-F.col("shard")).alias("low"))).alias("best"))
                  .select(F.col("a").alias("doc_id"), (-F.col("best.low")).alias("wanted")))
         moving = F.col("target") == (turn % 2 == 0)
-        requests = stored(labels.join(votes, "doc_id").select(
-            "doc_id", "target", "shard", F.when(moving, F.col("wanted")).otherwise(F.col("shard")).alias("wanted")), "shard-requests")
-        asked = {(r["shard"], r["wanted"]): r["count"]
-                 for r in requests.where("wanted <> shard").groupBy("shard", "wanted").count().collect()}
-        shares = admitted_shares(loads, asked, sum(loads) / shards * (1 + slack))
-        draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        admitted = draw < F.get(F.array(*[F.lit(x) for x in shares]), F.col("wanted"))
-        labels = requests.select("doc_id", "target", F.when(admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
-        for (at, to), n in asked.items():
-            loads[at] -= round(n * shares[to])
-            loads[to] += round(n * shares[to])
-    return labels.select("doc_id", "shard")
+        labels = stored(labels.join(votes, "doc_id").select(
+            "doc_id", "target", "hub", F.when(moving, F.col("wanted")).otherwise(F.col("shard")).alias("shard")), "shard-labels")
+    return labels.select("doc_id", "hub", "shard")
+
+
+def fitted(linked: DataFrame, even: list[int]) -> DataFrame:
+    """Where the linked rows go (``row``, ``shard``) so that no shard has more of them than its ``even`` share.
+
+    Rows beyond it go on in blocks, group by group, to the shards with the most room.
+    """
+    loads = [0] * len(even)
+    for row in linked.groupBy("shard").count().collect():
+        loads[row["shard"]] = row["count"]
+    if all(load <= most for load, most in zip(loads, even)):
+        return linked.select("row", "shard")
+    here = F.col("position") - at_shard("shard", [sum(loads[:s]) for s in range(len(even))])
+    surplus = [max(0, load - most) for load, most in zip(loads, even)]
+    passed_on = here - at_shard("shard", even) + at_shard("shard", [sum(surplus[:s]) for s in range(len(even))])
+    room, target = 0, F.lit(None).cast("int")
+    for s in sorted(range(len(even)), key=lambda s: loads[s] - even[s]):
+        room += max(0, even[s] - loads[s])
+        target = F.coalesce(target, F.when(passed_on < room, F.lit(s)))
+    return (numbered(linked, ["shard", "hub", "mixed", "row"])
+            .select("row", F.when(here < at_shard("shard", even), F.col("shard")).otherwise(target).alias("shard")))
+
+
+def at_shard(column: str, values: list[int]) -> Column:
+    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col(column))
 
 
 def start_shard(shards: int):
     return F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
 
 
-def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 4, slack: float = 0.05) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 4) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by at most one.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
@@ -78,9 +79,9 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 4, slack: f
     (always NULL: this law moves other rows too when a shard is added).
 
     Documents start in a shard chosen by hash.  Documents of equal text then move
-    together under capacity quotas (``propagate``).  Shards that still hold more
-    than their even share pass on their last rows, unlinked documents first.  Only
-    one count per shard reaches the driver.
+    together (``propagate``), and what exceeds a shard goes to another as a block
+    (``fitted``).  Unlinked documents make room for them: shards that hold more than
+    their even share pass these on.  Only one count per shard reaches the driver.
 
     A NULL text counts as no bytes and has no links.  Rows that repeat a ``doc_id``
     are placed one by one.  An empty table gives an empty result.
@@ -90,36 +91,30 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 4, slack: f
                                F.crc32(text.cast("binary")).alias("text_crc32"), start_shard(shards).alias("start"),
                                F.xxhash64("doc_id", F.lit("order")).alias("mixed"), F.monotonically_increasing_id().alias("row")),
                    "shard-facts")
-    loads = [0] * shards
-    for row in facts.groupBy("start").count().collect():
-        loads[row["start"]] = row["count"]
-    links = stored(equal_text_links(docs), "shard-links")
-    labels = propagate(links, loads, shards, rounds, slack)
-    placed = (facts.join(labels, "doc_id", "left")
-              .select("doc_id", "size", "text_crc32", F.coalesce("shard", "start").alias("held"),
+    total = facts.count()
+    even = [total // shards + (s < total % shards) for s in range(shards)]
+    labels = propagate(stored(equal_text_links(docs), "shard-links"), shards, rounds)
+    linked = stored(facts.select("doc_id", "mixed", "row").join(labels, "doc_id"), "linked-rows")
+    placed = (facts.join(fitted(linked, even), "row", "left")
+              .select("doc_id", "size", "text_crc32", F.coalesce("shard", "start").cast("int").alias("held"),
                       F.col("shard").isNull().alias("free"), "mixed", "row"))
     ranked = numbered(placed, ["held", "free", "mixed", "row"])
 
-    total = sum(loads)
     loads = [0] * shards
     for row in placed.groupBy("held").count().collect():
         loads[row["held"]] = row["count"]
-    even = [total // shards + (s < total % shards) for s in range(shards)]
     before = [sum(loads[:s]) for s in range(shards)]
     surplus = [max(0, load - most) for load, most in zip(loads, even)]
     missing = [max(0, most - load) for load, most in zip(loads, even)]
 
-    def per_shard(values: list[int]):
-        return F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col("held"))
-
-    here = F.col("position") - per_shard(before)
-    passed_on = here - per_shard(even) + per_shard([sum(surplus[:s]) for s in range(shards)])
+    here = F.col("position") - at_shard("held", before)
+    passed_on = here - at_shard("held", even) + at_shard("held", [sum(surplus[:s]) for s in range(shards)])
     shard, slot = F.lit(None).cast("int"), F.lit(None).cast("long")
     for s in reversed(range(shards)):
         fits = F.col("passed_on") < sum(missing[: s + 1])
         shard = F.when(fits, F.lit(s)).otherwise(shard)
         slot = F.when(fits, F.col("passed_on") - sum(missing[:s]) + loads[s]).otherwise(slot)
-    stays = F.col("here") < per_shard(even)
+    stays = F.col("here") < at_shard("held", even)
     return (ranked.withColumn("here", here).withColumn("passed_on", passed_on)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
                     F.when(stays, F.col("held")).otherwise(shard).cast("int").alias("shard"),

@@ -26,6 +26,13 @@ def test_equal_texts_share_a_shard(documents):
     assert together >= 0.8 * 600
 
 
+def test_a_group_of_most_of_a_shard_stays_whole_and_a_larger_one_goes_in_blocks(documents):
+    for size, blocks in ((100, [100]), (200, [125, 75])):
+        result = balanced_shards(documents([(i, "same" if i < size else f"text {i}") for i in range(2000)])).collect()
+        check_even(result, 16)
+        assert sorted(Counter(r.shard for r in result if r.doc_id < size).values(), reverse=True) == blocks
+
+
 def test_a_group_larger_than_a_shard_is_split(documents):
     rows = [(i, "same" if i % 3 else f"text {i}") for i in range(1500)]
     check_even(balanced_shards(documents(rows)).collect(), 16)
