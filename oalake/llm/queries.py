@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oalake.llm.centroids import clustered
+from oalake.llm.collocations import collocations
 from oalake.llm.decontamination import decontaminated
 from oalake.llm.exact_duplicates import exact_duplicates
 from oalake.llm.mixing import mix_sources
@@ -14,6 +16,7 @@ from oalake.llm.near_duplicates import near_duplicates
 from oalake.llm.quality import fit_quality, quality_scores
 from oalake.llm.repeated_spans import without_repeats
 from oalake.llm.sharding import balanced_shards
+from oalake.llm.simhash import similar_fingerprints
 from oalake.llm.surrogates import pseudonymised
 from oalake.llm.token_files import tokenized_documents
 from oalake.llm.warc import archived_pages
@@ -77,3 +80,18 @@ def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, root: str, key: str = "rotate this key for every release") -> DataFrame:
     """Every document with surrogates in place of personal data."""
     return pseudonymised(read_table(spark, root, "documents"), key.encode())
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its fingerprint and the group that nearly equal fingerprints connect."""
+    return similar_fingerprints(read_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding vector."""
+    return clustered(read_table(spark, root, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations(read_table(spark, root, "documents"))
