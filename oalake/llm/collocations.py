@@ -9,12 +9,12 @@ part with fewer suffixes than a phrase needs is left unsorted.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,65 +24,85 @@ from oalake.llm.tables import partitions, stored
 SLICE_BYTES = 8 << 20
 # A sorting task gets the suffixes of about this much text.
 TASK_BYTES = 16 << 20
+# Text read, and suffixes left out for one taken, to find the ranges of the sorting tasks.
+SAMPLE_BYTES, SAMPLE_STEP = 1 << 16, 128
 
 END = b"."
 PIECES = bytes.maketrans(b",;:!?\x0a\x0b\x0c\x0d", END * 9)
+SUFFIXES = "part int, lang string, words binary, codes binary, weights binary"
 COUNTS = "lang string, n_words int, phrase string, occurrences long"
 
 
-def escaped(data: bytes) -> bytes:
-    """Free the zero byte, which parts words, so that suffixes sort word by word."""
-    return data.replace(b"\1", b"\1\2").replace(b"\0", b"\1\1") if b"\0" in data or b"\1" in data else data
+def text_suffixes(text: bytes, longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A text's words in order, its distinct suffixes in order as places of words, and how often each occurs.
 
-
-def unescaped(data: bytes) -> str:
-    return data.replace(b"\1\1", b"\0").replace(b"\1\2", b"\1").decode()
-
-
-def suffix_counts(lang: str, text: bytes, longest: int) -> tuple[pa.Array, pa.Array]:
-    """The distinct suffixes of a text, each ``lang`` and its words parted by zero bytes, and how often each occurs."""
-    tokens = pa.array(escaped(text.lower().translate(PIECES)).replace(END, b" . ").split(), pa.binary()).dictionary_encode()
-    codes, words = tokens.indices.to_numpy(), tokens.dictionary
+    Places after the end of a piece are -1.
+    """
+    tokens = pa.array(text.lower().translate(PIECES).replace(END, b" . ").split(), pa.binary()).dictionary_encode()
+    order = pc.sort_indices(tokens.dictionary)
+    words = tokens.dictionary.take(order)
+    place = np.empty(len(words), np.int64)
+    place[order.to_numpy()] = np.arange(len(words))
     end = words.index(pa.scalar(END, pa.binary())).as_py()
-    codes = np.concatenate([codes, np.full(longest, end, codes.dtype)])
+    codes = np.append(place[tokens.indices.to_numpy()], np.full(longest, end))
     going, columns = np.ones(len(tokens), np.bool_), []
     for k in range(longest):
         going = going & (codes[k:k + len(tokens)] != end)
         columns.append(np.where(going, codes[k:k + len(tokens)], -1))
-    started = columns[0] >= 0
-    names = [f"w{k}" for k in range(longest)]
-    found = pa.table([c[started] for c in columns], names).group_by(names, use_threads=False).aggregate([([], "count_all")])
-    parts = []
-    for name in names:
-        code = found.column(name).combine_chunks()
-        parts.append(words.take(pc.if_else(pc.greater_equal(code, 0), code, None)))
-    lead = pa.scalar(escaped(lang.encode()), pa.binary())
-    joined = pc.binary_join_element_wise(lead, *parts, pa.scalar(b"\0", pa.binary()), null_handling="skip")
-    return joined, found.column("count_all").combine_chunks()
-
-
-def suffixes(longest: int):
-    """Count equal suffixes in slices of a task's texts; ``slice`` tells their counts apart."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[str, list[bytes]] = {}
-        held, part = 0, TaskContext.get().partitionId() << 32
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, parts in texts.items():
-                joined, n = suffix_counts(lang, END.join(parts) + END, longest)
-                for k in range(0, len(joined), 1 << 16):
-                    rows = joined[k:k + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays([rows, n[k:k + (1 << 16)], pa.array(np.full(len(rows), part))], ["suffix", "n", "slice"])
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (text.as_py() or "").encode()
-                texts.setdefault(lang, []).append(data)
-                held += len(data)
-                if held >= SLICE_BYTES:
-                    yield from flush()
-                    texts, held, part = {}, 0, part + 1
-        yield from flush()
-    return count
+    rows = np.stack(columns, axis=1)[columns[0] >= 0]
+    if (len(words) + 1) ** longest < 2**63:
+        key = np.zeros(len(rows), np.int64)
+        for k in range(longest):
+            key = key * (len(words) + 1) + rows[:, k] + 1
+        rows = rows[np.argsort(key)]
+    else:
+        rows = rows[np.lexsort(rows.T[::-1])]
+    new = np.flatnonzero((np.diff(rows, axis=0, prepend=-2) != 0).any(axis=1))
+    return words, rows[new], np.diff(np.append(new, len(rows)))
+
+
+def suffix_slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """The language and ``text_suffixes`` of successive runs of whole texts."""
+    texts: dict[str, list[bytes]] = {}
+    held = 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            data = (text.as_py() or "").encode()
+            texts.setdefault(lang, []).append(data)
+            held += len(data)
+            if held >= SLICE_BYTES:
+                yield from ((lang, *text_suffixes(END.join(parts) + END, longest)) for lang, parts in texts.items())
+                texts, held = {}, 0
+    yield from ((lang, *text_suffixes(END.join(parts) + END, longest)) for lang, parts in texts.items())
+
+
+def spelled(lang: str, words: pa.Array, row: np.ndarray) -> tuple[bytes, ...]:
+    """A suffix in full; these tuples sort as the suffixes do."""
+    return lang.encode(), *(words[int(code)].as_py() for code in row if code >= 0)
+
+
+def sampled(longest: int):
+    """Every so many suffixes in full."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, rows, _ in suffix_slices(batches, longest):
+            yield pa.RecordBatch.from_arrays([pa.array([list(spelled(lang, words, r)) for r in rows[::SAMPLE_STEP]], pa.list_(pa.binary()))], ["suffix"])
+    return sample
+
+
+def routed(borders: list[tuple[bytes, ...]], longest: int):
+    """Cut every slice's suffixes at the borders; each part comes with its own words."""
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, rows, weights in suffix_slices(batches, longest):
+            cuts = [0, *(bisect_left(range(len(rows)), border, key=lambda i: spelled(lang, words, rows[i])) for border in borders), len(rows)]
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    used, codes = np.unique(rows[a:b], return_inverse=True)
+                    used = used[used >= 0]
+                    codes = codes.reshape(b - a, longest) - int((rows[a:b] < 0).any())
+                    blobs = b"\n".join(words.take(pa.array(used)).to_pylist()), codes.T.astype("<i4").tobytes(), weights[a:b].astype("<i8").tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([lang]), *(pa.array([blob], pa.binary()) for blob in blobs)],
+                                                     ["part", "lang", "words", "codes", "weights"])
+    return route
 
 
 def equal_parts(words: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,29 +112,30 @@ def equal_parts(words: np.ndarray, weights: np.ndarray, least: int) -> Iterator[
     weight) for weights of at least ``least``.  Lighter parts are abandoned.  A row ends
     at a negative word.
     """
-    rows = np.arange(len(words))
-    starts, depth = np.zeros(min(1, len(rows)), np.int64), np.zeros(min(1, len(rows)), np.int64)
+    rows, part, column = np.arange(len(words)), np.zeros(len(words), np.int64), np.zeros(1, np.int64)
     while len(rows):
-        sizes = np.diff(np.append(starts, len(rows)))
-        part = np.repeat(np.arange(len(starts)), sizes)
-        key = words[rows, depth[part]]
-        pivot = key[starts + sizes // 2]
-        side = 3 * part + 1 + np.sign(key - pivot[part])
-        order = np.argsort(side, kind="stable")
-        rows, side = rows[order], side[order]
-        starts = np.flatnonzero(np.diff(side, prepend=-1))
-        side = side[starts]
-        weight = np.add.reduceat(weights[rows], starts)
-        depth, equal = depth[side // 3], side % 3 == 1
-        heavy = (weight >= least) & ~(equal & (pivot[side // 3] < 0))
-        for column in np.unique(depth[heavy & equal]):
-            done = heavy & equal & (depth == column)
-            yield int(column), rows[starts[done]], weight[done]
-        depth = depth + equal
-        going = heavy & (depth < words.shape[1])
-        sizes = np.diff(np.append(starts, len(rows)))
-        rows = rows[np.repeat(going, sizes)]
-        starts, depth = (np.cumsum(sizes[going]) - sizes[going]), depth[going]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        key = words[rows, column[part]]
+        pivot = key[(starts + np.append(starts[1:], len(rows))) // 2]
+        side = pivot[part]
+        going = []
+        for equal, chosen in ((0, key < side), (1, key == side), (0, key > side)):
+            held, of = rows[chosen], part[chosen]
+            if not len(held):
+                continue
+            first = np.flatnonzero(np.diff(of, prepend=-1))
+            weight, depth = np.add.reduceat(weights[held], first), column[of[first]]
+            heavy = weight >= least
+            if equal:
+                heavy &= pivot[of[first]] >= 0
+                for k in np.unique(depth[heavy]):
+                    yield int(k), held[first[heavy & (depth == k)]], weight[heavy & (depth == k)]
+                depth = depth + 1
+                heavy &= depth < words.shape[1]
+            sizes = np.diff(np.append(first, len(held)))
+            going.append((held[np.repeat(heavy, sizes)], sizes[heavy], depth[heavy]))
+        rows, sizes, column = (np.concatenate(c) for c in zip(*going))
+        part = np.repeat(np.arange(len(sizes)), sizes)
 
 
 def phrase_counts(least: int, longest: int):
@@ -123,30 +144,19 @@ def phrase_counts(least: int, longest: int):
     Those that its first or last suffix starts with may go on in a neighbouring range,
     so their counts are returned however small.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, weights, names, ends = [], [], pa.array([], pa.binary()), []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held = batch.column(0)
-            limits = pc.min_max(held)
-            ends += [limits["min"].as_py(), limits["max"].as_py()]
-            lists = pc.split_pattern(held, b"\0")
-            words = np.full((len(held), longest + 1), -1, np.int64)
-            sizes = pc.list_value_length(lists).to_numpy()
-            flat = lists.flatten()
-            words[np.arange(longest + 1) < sizes[:, None]] = np.arange(len(flat))
-            columns.append((flat, words))
-            weights.append(batch.column(1).to_numpy())
-        if not columns:
-            return
-        coded = pa.chunked_array([flat for flat, _ in columns]).dictionary_encode().unify_dictionaries()
-        names = coded.chunk(0).dictionary
-        codes = [np.append(chunk.indices.to_numpy(), -1)[words] for chunk, (_, words) in zip(coded.chunks, columns)]
-        codes, weights = np.concatenate(codes), np.concatenate(weights)
-        edges = {tuple(end.split(b"\0")[:k + 1]) for end in (min(ends), max(ends)) for k in range(end.count(b"\0") + 1)}
+    def count(group: pa.Table) -> pa.Table:
+        names, codes, weights, ends, known = [], [], [], [], 0
+        for lang, words, rows, weight in zip(*(group.column(c) for c in ("lang", "words", "codes", "weights"))):
+            names.append(pa.array([lang.as_py().encode(), *words.as_py().split(b"\n")], pa.binary()))
+            rows = np.frombuffer(rows.as_py(), "<i4").reshape(longest, -1).T
+            ends += [spelled(lang.as_py(), names[-1][1:], rows[k]) for k in (0, -1)]
+            codes.append(np.concatenate([np.full((len(rows), 1), known), np.where(rows < 0, -1, rows + known + 1)], axis=1))
+            weights.append(np.frombuffer(weight.as_py(), "<i8"))
+            known += len(names[-1])
+        coded = pa.concat_arrays(names).dictionary_encode()
+        names, codes, weights = coded.dictionary, np.append(coded.indices.to_numpy(), -1)[np.concatenate(codes)], np.concatenate(weights)
         found = {}
-        for edge in edges:
+        for edge in {end[:k + 1] for end in (min(ends), max(ends)) for k in range(len(end))}:
             same = np.ones(len(codes), np.bool_)
             for k, word in enumerate(edge):
                 same &= codes[:, k] == names.index(pa.scalar(word, pa.binary())).as_py()
@@ -154,12 +164,24 @@ def phrase_counts(least: int, longest: int):
         for column, rows, weight in equal_parts(codes, weights, least):
             parts = [names.take(pa.array(codes[rows, k])).to_pylist() for k in range(column + 1)]
             found.update(zip(zip(*parts), weight.tolist()))
-        rows = [(unescaped(lang), len(words), unescaped(b" ".join(words)), n) for (lang, *words), n in found.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(
+        rows = [(lang.decode(), len(words), b" ".join(words).decode(), n) for (lang, *words), n in found.items()]
+        return pa.table([pa.array(c) for c in zip(*rows)], schema=pa.schema(
             [("lang", pa.string()), ("n_words", pa.int32()), ("phrase", pa.string()), ("occurrences", pa.int64())]))
     return count
 
 
+def range_borders(texts: DataFrame, longest: int) -> list[tuple[bytes, ...]]:
+    """Borders between ranges of suffixes of about equal size, from a small sample.
+
+    They decide where suffixes are counted, not what is counted.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(partitions(texts.sparkSession), size // TASK_BYTES + 1)
+    found = texts.sample(min(1.0, tasks * SAMPLE_BYTES / max(size, 1)), seed=1).mapInArrow(sampled(longest), "suffix array<binary>").collect()
+    found = sorted(tuple(bytes(word) for word in r.suffix) for r in found)
+    return sorted({found[k * len(found) // tasks] for k in range(1, tasks)}) if found else []
+
+
 def part_of_phrase(first: Column, size: Column) -> Column:
     """``size`` words of ``phrase`` from the one numbered ``first``, counted from 1."""
     return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
@@ -184,12 +206,9 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int =
     rows count each.  An empty table gives an empty result.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(partitions(docs.sparkSession), size // TASK_BYTES + 1)
-    ranges = texts.mapInArrow(suffixes(longest), "suffix binary, n long, slice long").repartitionByRange(tasks, "suffix", "slice")
-    phrase = ["lang", "n_words", "phrase"]
-    counts = stored(ranges.select("suffix", "n").mapInArrow(phrase_counts(least, longest), COUNTS)
-                    .groupBy(*phrase).agg(F.sum("occurrences").alias("occurrences")).where(F.col("occurrences") >= least), "phrase-counts")
+    sent = texts.mapInArrow(routed(range_borders(texts, longest), longest), SUFFIXES)
+    counts = stored(sent.groupBy("part").applyInArrow(phrase_counts(least, longest), COUNTS)
+                    .groupBy("lang", "n_words", "phrase").agg(F.sum("occurrences").alias("occurrences")).where(F.col("occurrences") >= least), "phrase-counts")
 
     longer = counts.where("n_words > 2").select(
         "lang", "occurrences", "phrase", "n_words", F.explode(F.expr("sequence(2, n_words - 1)")).alias("size"))
