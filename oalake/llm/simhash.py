@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oalake.llm.components import components
-from oalake.llm.tables import stored
+from oalake.llm.tables import numbered, stored
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -180,9 +180,8 @@ def similar_fingerprints(docs: DataFrame) -> DataFrame:
     facts = stored(docs.select("doc_id", "text").mapInArrow(fingerprints, "doc_id long, code long, rank long"), "fingerprints")
     known = facts.where("doc_id IS NOT NULL")
     classes = stored(known.groupBy("code", "rank").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")), "fingerprint-classes")
-    nodes = classes.count() // NODE_FINGERPRINTS + 1
-    placed = stored(classes.repartitionByRange(nodes, "rank").select(F.spark_partition_id().cast("long").alias("node"), "code", "rank", "first_id"),
-                    "fingerprint-nodes")
+    placed = stored(numbered(classes, ["rank"]).select(
+        F.floor(F.col("position") / NODE_FINGERPRINTS).alias("node"), "code", "rank", "first_id"), "fingerprint-nodes")
     ones = F.bit_and("code")
     top = placed.groupBy("node").agg(ones.alias("pattern"), F.bitwise_not(ones.bitwiseXOR(F.bit_or("code"))).alias("mask")).orderBy("node")
     met = placed.mapInArrow(visits([tuple(t) for t in top.collect()]), "a long, b long, node long, code long, rank long, first_id long")
