@@ -125,20 +125,26 @@ def parse_authors(raw_array: Column, max_items: int | None = MAX_ITEMS) -> Colum
     return F.transform(kept, parse_author)
 
 
+# Field that closes the wrapped text; it holds the digest of the text before it.
+_END = "_end_of_text"
+
+
 def parse_records(data: Column, schema: T.StructType = RAW_WORK) -> Column:
-    """Parse a JSON text once, as the first of the two elements of ``[..., null]``, to an array of ``schema`` structs.
+    """Parse a JSON text once, as the first element of a two-element array, to an array of ``schema`` structs.
 
-    Exactly one JSON object yields a struct and a NULL.  Malformed text or a second
-    value yields a NULL or longer array, a non-object value a NULL element, and a
-    bracket that closes the array early hides the second element.  So one parse
-    both types the record and checks that the text is exactly one object.
+    The second element holds a digest of the text.  It is read back only when the text
+    is one whole value: malformed text, a second value, or brackets that close the array
+    early all lose it, and no text can hold its own digest.  So one parse both types the
+    record and checks that the text is exactly one object.
     """
-    return F.from_json(F.concat(F.lit("["), data, F.lit(",null]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    closed = T.StructType([*schema.fields, T.StructField(_END, S)])
+    text = F.concat(F.lit("["), data, F.lit(f',{{"{_END}":"'), F.md5(data), F.lit('"}]'))
+    return F.from_json(text, T.ArrayType(closed), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def single_record(parsed: Column) -> Column:
-    """The parsed struct when the text was exactly one JSON object, else NULL."""
-    return F.when((F.size(parsed) == 2) & parsed[1].isNull(), parsed[0])
+def single_record(parsed: Column, data: Column) -> Column:
+    """The parsed struct when the text ``data`` was exactly one JSON object, else NULL."""
+    return F.when((F.size(parsed) == 2) & (parsed[1][_END] == F.md5(data)), parsed[0])
 
 
 def with_mixed_lists(raw: Column, data: Column) -> Column:
@@ -212,4 +218,4 @@ def with_payload_fields(df, data_col: str = "response_jsonb", name: str = "paylo
     the parse.
     """
     parsed = df.select("*", F.explode(F.array(parse_records(F.col(data_col), _TOP_TEXT))).alias("_top"))
-    return parsed.withColumn(name, single_record(F.col("_top"))).drop("_top")
+    return parsed.withColumn(name, single_record(F.col("_top"), F.col(data_col))).drop("_top")

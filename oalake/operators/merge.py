@@ -39,17 +39,22 @@ def replace_by_key(live: DataFrame, batch: DataFrame, keys: list[str],
     return kept.unionByName(batch.select(*live.columns))
 
 
+def replace_by_latest_change(base: DataFrame, changes: DataFrame, keys: list[str], number: str = "change_no") -> DataFrame:
+    """``replace_by_key`` with every change in the order of its number: a key has the rows of the last one that holds it.
+
+    Rows with a NULL key come from all changes.
+    """
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    last = changes.where(known).groupBy(*keys).agg(F.max(number).alias(number))
+    return replace_by_key(base, changes.join(last, [*keys, number], "left_semi").unionByName(changes.where(~known)), keys)
+
+
 def history_rows(batch: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """Typed works packed as history rows: ``doi``, ``updated``, ``record`` and the carried columns."""
     record = F.struct(*[F.col(c) for c in records.HISTORY_RECORD_COLUMNS])
     return batch.select("doi", "updated", record.alias("record"), *carry)
 
 
-def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace history rows by (``doi``, ``updated``) with the batch, so a replay adds nothing."""
-    return replace_by_key(history, history_rows(batch), ["doi", "updated"])
-
-
 HISTORY_PARTITION = "updated_date"
 
 

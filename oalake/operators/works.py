@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from oalake.config import MAX_ITEMS, UPDATED_FLOOR
 from oalake.functions import records, times
 from oalake.sources.dumps import clean_text_dump
-from oalake.sources.tables import spread
 
 OK = "record_ok"
 
@@ -30,7 +29,7 @@ def type_work_records(raw: DataFrame, data_col: str = "data", carry: list[str] |
     parsed = raw.where(data.isNotNull()).select(*carry, data.alias("_data"),
                                                 F.explode(F.array(records.parse_records(data))).alias("_arr"))
     single = parsed.select(*carry, "_data", F.explode(F.array(
-        records.with_mixed_lists(records.single_record(F.col("_arr")), F.col("_data")))).alias("_raw"))
+        records.with_mixed_lists(records.single_record(F.col("_arr"), F.col("_data")), F.col("_data")))).alias("_raw"))
     d, r = F.col("_data"), F.col("_raw")
     return single.select(*carry, *records.work_columns(d, r, max_items),
                          records.record_is_valid(r, max_items).alias(OK))
@@ -61,13 +60,13 @@ def work_payload_rejects(raw: DataFrame, data_col: str = "data", carry: list[str
 
 def pub_works(pub: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """Typed works of the ``pub`` row store's payloads."""
-    payloads = spread(pub.select(*carry, "response_jsonb"))
+    payloads = pub.select(*carry, "response_jsonb")
     return parse_work_records(payloads, "response_jsonb", carry)
 
 
 def change_lines(api_changes: DataFrame) -> DataFrame:
     """Dump lines of change files, repaired: blank lines dropped, backslashes halved."""
-    lines = spread(api_changes.select("file_name", "line_no", F.col("line").alias("data")))
+    lines = api_changes.select("file_name", "line_no", F.col("line").alias("data"))
     return clean_text_dump(lines, "data")
 
 
@@ -101,11 +100,11 @@ def payload_quality_counts(pub: DataFrame, as_of, floor: str = UPDATED_FLOOR) ->
     works whose year reads as an integer after the run's year.
     """
     data = F.col("response_jsonb")
-    parsed = spread(pub.select("updated", "last_changed_date", "response_jsonb")).select(
+    parsed = pub.select("updated", "last_changed_date", "response_jsonb").select(
         "updated", "last_changed_date", data.alias("_data"),
         F.explode(F.array(records.parse_records(data))).alias("_arr"))
     parsed = parsed.withColumn("_raw", F.explode(F.array(
-        records.with_mixed_lists(records.single_record(F.col("_arr")), F.col("_data")))))
+        records.with_mixed_lists(records.single_record(F.col("_arr"), F.col("_data")), F.col("_data")))))
     raw = F.col("_raw")
     typed = parsed.select("updated", "last_changed_date", F.col("_data").isNull().alias("_null"),
                           records.record_is_valid(raw).alias("_ok"), raw["oa_status"].alias("_status"),

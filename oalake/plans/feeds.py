@@ -8,7 +8,7 @@ manifest row to ``<feed_root>/_manifest``.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from oalake.operators import feeds, history, merge
 from oalake.operators.works import parse_work_records, work_payload_rejects
 from oalake.plans.common import append_series, start, table
 from oalake.session import work_folder
+from oalake.sources import changes
 from oalake.sources import feeds as feed_io
 from oalake.sources import warehouse as wh
 
@@ -30,11 +31,13 @@ def _manifest_path(feed_root: str) -> str:
     return f"{feed_root.rstrip('/')}/_manifest"
 
 
-def _publish(rows: DataFrame, feed_root: str, name: str, as_of, feed: str) -> dict:
+def _publish(rows: DataFrame, feed_root: str, name: str, as_of, feed: str) -> None:
+    """Write the rows under ``name`` and list them in the manifest; a published name stays as it is."""
     spark = rows.sparkSession
-    row = feed_io.write_jsonl_feed(rows, feed_root, name, as_of, feed=feed)
-    wh.append(feed_io.manifest_frame(spark, [row]), _manifest_path(feed_root))
-    return row
+    claimed = feed_io.claim_feed_name(spark, feed_root, name)
+    if claimed:
+        row = feed_io.write_jsonl_feed(rows, feed_root, claimed, as_of, feed=feed)
+        wh.append(feed_io.manifest_frame(spark, [row]), _manifest_path(feed_root))
 
 
 def read_manifest(spark: SparkSession, feed_root: str) -> DataFrame:
@@ -66,28 +69,61 @@ def _marks(spark: SparkSession, root: str, marks_table: str | None) -> DataFrame
     return table(spark, root, "export_marks")
 
 
+# Markers in the frozen rows of a daily run: the file they go to, and that their marks are stored.
+FEED_MARKER, MARKED = "_FEED-", "_MARKED"
+
+
+def _advance_stored_marks(spark: SparkSession, root: str, marks_table: str, frozen: str) -> None:
+    marks = feeds.advance_export_marks(_marks(spark, root, marks_table), spark.read.parquet(frozen))
+    wh.replace_table(marks, marks_table)
+    wh.claim(spark, f"{frozen}/{MARKED}")
+
+
+def finish_daily_exports(spark: SparkSession, root: str, feed_root: str, marks_table: str) -> int:
+    """Store the marks of runs that wrote their file but died before their marks; how many there were."""
+    base, finished = feed_root.rstrip("/"), 0
+    listed = None
+    for folder in sorted(wh.names(spark, f"{base}/_staging")):
+        files = wh.names(spark, f"{base}/_staging/{folder}")
+        name = next((f[len(FEED_MARKER):] for f in files if f.startswith(FEED_MARKER)), None)
+        if name is None or MARKED in files or not feed_io.is_complete(spark, feed_root, name):
+            continue
+        if listed is None:
+            listed = {r.name for r in read_manifest(spark, feed_root).select("name").collect()} if wh.exists(spark, _manifest_path(feed_root)) else set()
+        if name not in listed:
+            row = feed_io.feed_manifest(feed_io.read_feed(spark, feed_root, name), name, feed_io.feed_time(name))
+            wh.append(row.select(F.lit(feed_io.WEEKLY_PREFIX).alias("feed"), "*"), _manifest_path(feed_root))
+        _advance_stored_marks(spark, root, marks_table, f"{base}/_staging/{folder}")
+        finished += 1
+    return finished
+
+
 def export_daily_changefile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, feed_root: str | None = None,
                             marks_table: str | None = None, days: int = 2) -> DataFrame:
     """Recently changed works not yet exported at their current change time.
 
-    With a ``feed_root`` the run is: freeze the staged set by writing it, write
-    the feed from the frozen copy, and only then advance the marks (stored
-    under ``marks_table``, which starts from ``export_marks``).  A second run
-    at the same ``as_of`` stages nothing and leaves the published feed alone.  Delivery is at least once: a failure
-    after the write and before the marks move repeats the rows next time.
+    With a ``feed_root`` the run freezes the staged set by writing it, writes a feed
+    file from the frozen copy, lists it in the manifest and only then advances the
+    marks (``marks_table``, by default ``_marks`` beside the feeds; it starts from
+    ``export_marks``).  A published file is never touched again: a second run at the
+    same ``as_of`` writes only what arrived late, to a file of its own, or nothing.  A
+    run that died before its marks were stored is finished first, so its lines are not
+    repeated.
     """
     start(spark)
-    marks = _marks(spark, root, marks_table)
-    staged = feeds.staged_daily_changes(table(spark, root, "pub"), marks, as_of, days)
     if not feed_root:
-        return feeds.daily_change_feed(staged)
-    frozen = wh.stage(staged, f"{feed_root.rstrip('/')}/_staging/{times.stamp(as_of)}-{uuid.uuid4().hex}")
+        return feeds.daily_change_feed(feeds.staged_daily_changes(table(spark, root, "pub"), _marks(spark, root, marks_table), as_of, days))
+    marks_table = marks_table or f"{feed_root.rstrip('/')}/_marks"
+    finish_daily_exports(spark, root, feed_root, marks_table)
+    folder = f"{feed_root.rstrip('/')}/_staging/{times.stamp(as_of)}-{uuid.uuid4().hex}"
+    frozen = wh.stage(feeds.staged_daily_changes(table(spark, root, "pub"), _marks(spark, root, marks_table), as_of, days), folder)
     rows = feeds.daily_change_feed(frozen)
-    if frozen.isEmpty():
-        return rows
-    _publish(rows.select("data"), feed_root, feed_io.daily_feed_name(as_of), as_of, feed_io.WEEKLY_PREFIX)
-    if marks_table:
-        wh.replace_table(feeds.advance_export_marks(marks, frozen), marks_table)
+    if not frozen.isEmpty():
+        name = feed_io.claim_feed_name(spark, feed_root, feed_io.daily_feed_name(as_of), more=True)
+        wh.claim(spark, f"{folder}/{FEED_MARKER}{name}")
+        row = feed_io.write_jsonl_feed(rows, feed_root, name, as_of, feed=feed_io.WEEKLY_PREFIX)
+        wh.append(feed_io.manifest_frame(spark, [row]), _manifest_path(feed_root))
+        _advance_stored_marks(spark, root, marks_table, folder)
     return rows
 
 
@@ -103,7 +139,7 @@ def catch_up_daily_feeds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, da
     published = []
     for age in reversed(range(days)):
         run = times.minus(as_of, days=age)
-        lines = export_daily_changefile(spark, root, run, feed_root, f"{feed_root.rstrip('/')}/_marks")
+        lines = export_daily_changefile(spark, root, run, feed_root)
         published.append(lines.select(times.ts(run).alias("run_time"), "id", "last_changed_date", "data"))
     return reduce(DataFrame.unionByName, published)
 
@@ -174,6 +210,14 @@ def live_table_gaps(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return feeds.live_table_gaps(table(spark, root, "pub"), table(spark, root, "api_live"), accepted, as_of)
 
 
+REPLACE_WORKS = partial(merge.replace_by_latest_change, keys=["doi"])
+
+
+def live_works(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The live table as the last ingest left it."""
+    return changes.read_merged(spark, f"{warehouse.rstrip('/')}/tables/works_live", REPLACE_WORKS)
+
+
 def apply_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEFAULT_AS_OF,
                        days: int = 2) -> dict[str, DataFrame]:
     """Apply the last days' updates to the live and history tables, then log the weekly statistics.
@@ -181,10 +225,11 @@ def apply_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEF
     The tables are those that the last run stored in the warehouse; the first run
     starts from ``api_live`` and ``api_history``.  The batch is typed once and
     staged; payloads that do not type go to ``rejected_updates``.  The live table
-    replaces rows by DOI and is published as a new version.  The history table is
+    stores the batch as a change that replaces rows by DOI when the table is read
+    (``live_works``).  The history table is
     partitioned by the day of ``updated`` and only the days the batch touches are
-    rewritten, rows replaced by (doi, updated), so a replay changes nothing and the
-    cost follows the batch, not the history's size.  After a failure, rerun the job.
+    rewritten, rows replaced by (doi, updated), so a replay changes nothing.  The cost
+    of both follows the batch, not the tables' size.  After a failure, rerun the job.
     """
     start(spark)
     base = warehouse.rstrip("/")
@@ -193,9 +238,9 @@ def apply_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEF
                      f"{base}/staging/ingest-{times.stamp(as_of)}-{uuid.uuid4().hex}")
     wh.replace_table(work_payload_rejects(batch, "data", ["id", "data"]), f"{base}/tables/rejected_updates")
     live_folder, history_folder = f"{base}/tables/works_live", f"{base}/tables/works_history"
-    live = wh.read_current(spark, live_folder)
-    live = table(spark, root, "api_live") if live is None else live
-    new_live = wh.replace_table(merge.replace_by_key(live, typed, ["doi"]), live_folder)
+    changes.start_table(table(spark, root, "api_live"), live_folder)
+    changes.add_change(typed, live_folder)
+    changes.fold(spark, live_folder, REPLACE_WORKS)
 
     def merge_days(rows: DataFrame) -> DataFrame:
         return wh.replace_partitions(rows, history_folder, merge.HISTORY_PARTITION, merge.merge_history_days,
@@ -205,7 +250,7 @@ def apply_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEF
         merge_days(table(spark, root, "api_history").withColumn(merge.HISTORY_PARTITION, F.to_date("updated")))
     new_hist = merge_days(merge.history_rows_by_day(typed))
     stats = append_series(history.weekly_change_stats(new_hist.select("record.*"), as_of), warehouse, "weekly_changes")
-    return {"live": new_live, "history": new_hist, "weekly_stats": stats}
+    return {"live": live_works(spark, warehouse), "history": new_hist, "weekly_stats": stats}
 
 
 def ingest_work_updates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:

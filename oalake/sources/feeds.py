@@ -8,11 +8,15 @@ manifest row (name, lines, uncompressed bytes, time) is gathered with
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oalake.functions import times
+from oalake.sources import warehouse as wh
 
 WEEKLY_PREFIX = "changed_dois_with_versions"
 
@@ -32,6 +36,11 @@ def daily_feed_name(as_of) -> str:
     return f"{WEEKLY_PREFIX}_{times.stamp(as_of)}.jsonl"
 
 
+def feed_time(name: str) -> datetime:
+    """The run time in a feed's name."""
+    return datetime.strptime(name.rsplit("_", 1)[1].split(".")[0], "%Y-%m-%dT%H%M%S")
+
+
 def snapshot_name(prefix: str, as_of) -> str:
     return f"{prefix}_snapshot_{times.stamp(as_of)}.jsonl"
 
@@ -53,19 +62,40 @@ def feed_manifest(df: DataFrame, name: str, as_of, data_col: str = "data") -> Da
         F.lit(name).alias("name"), "lines", "bytes", times.ts(as_of).alias("updated"))
 
 
+def is_complete(spark: SparkSession, root: str, name: str) -> bool:
+    return wh.exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")
+
+
+def claim_feed_name(spark: SparkSession, root: str, name: str, more: bool = False) -> str | None:
+    """Reserve a name that no other run has written or will write.
+
+    A published name is never written again.  With ``more`` later lines get a file of
+    their own (``.part2``, ``.part3`` ... before the ending); otherwise the result is
+    None.  A name that a failed run left incomplete is passed over.
+    """
+    stem, dot, ending = name.rpartition(".")
+    for k in count(1):
+        part = name if k == 1 else f"{stem}.part{k}{dot}{ending}"
+        if is_complete(spark, root, part):
+            if not more:
+                return None
+        elif not wh.exists(spark, f"{root.rstrip('/')}/{part}") and wh.claim(spark, f"{root.rstrip('/')}/_claims/{part}"):
+            return part
+
+
 def write_jsonl_feed(df: DataFrame, root: str, name: str, as_of, data_col: str = "data",
                      feed: str | None = None) -> dict:
     """Write payloads as gzip JSON Lines under ``root/name`` and return the manifest row.
 
-    Rewriting the same name replaces the earlier parts, so a rerun is safe.  The
-    gzip level is the cluster's codec setting (``zlib.compress.level`` in the
-    Hadoop configuration).
+    The name must be new (see ``claim_feed_name``); what is published is never
+    overwritten.  The gzip level is the cluster's codec setting
+    (``zlib.compress.level`` in the Hadoop configuration).
     """
     obs = Observation(f"feed_{abs(hash((root, name))) % 10**9}")
     observed = df.select(F.col(data_col).alias("value")).observe(
         obs, F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0)).cast("long").alias("bytes"))
-    observed.write.mode("overwrite").option("compression", "gzip").text(f"{root.rstrip('/')}/{name}")
+    observed.write.mode("errorifexists").option("compression", "gzip").text(f"{root.rstrip('/')}/{name}")
     metrics = obs.get
     return {"feed": feed if feed is not None else name.rsplit("_", 1)[0], "name": name,
             "lines": int(metrics.get("lines", 0)), "bytes": int(metrics.get("bytes", 0) or 0),

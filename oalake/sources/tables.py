@@ -36,17 +36,3 @@ def scan_table(spark: SparkSession, source: str, columns: list[str] | None = Non
     if columns:
         df = df.select(*columns)
     return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small, unsplittable input over the session's task slots before heavy per-row work.
-
-    A single-row-group file (or a gzip file) is read by one task.  When the scan
-    yields fewer partitions than the default parallelism, the rows are
-    round-robin repartitioned so parsing uses every slot.  Large inputs already
-    arrive as many splits and are passed through untouched (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

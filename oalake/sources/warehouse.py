@@ -41,6 +41,25 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(path), False).close()
 
 
+def commit(spark: SparkSession, path: str) -> None:
+    """Make a completely written folder count."""
+    _touch(spark, f"{path}/{COMMITTED}")
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, so that only one run gets it."""
+    fs, jvm = _fs(spark, path)
+    return bool(fs.createNewFile(jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    if not exists(spark, folder):
+        return []
+    fs, jvm = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))]
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest committed version of a table, or None."""
     base = table.rstrip("/")

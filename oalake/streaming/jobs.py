@@ -4,8 +4,10 @@ Each ``start_*`` function starts a query over a landing folder and returns the
 ``StreamingQuery``; each ``*_result`` function reads what the query has
 published so far as a batch DataFrame.  Checkpoints make restarts resume
 where they stopped: the file source never hands a committed file out again,
-and the batch-id outputs (``streaming.sinks``) make a replayed batch rewrite
-only its own output.  Event-time inputs are zone-less; they are read as UTC
+and outputs are stored by batch id (``streaming.sinks``, ``sources.changes``), so a
+replayed batch leaves a finished output as it is.  Running totals and keyed state are
+tables of small changes that are folded together as they grow; none is held in memory.
+A stream's tables belong to its checkpoint: start them anew together.  Event-time inputs are zone-less; they are read as UTC
 instants for the watermark and turned back into zone-less times on output.
 """
 
@@ -13,10 +15,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from oalake.config import DEFAULT_CLIENT_EMAIL, UPDATED_FLOOR
 from oalake.functions import times
@@ -24,6 +25,7 @@ from oalake.operators import merge, scrapes, usage
 from oalake.operators.history import work_versions
 from oalake.operators.works import OK, type_work_records
 from oalake.session import prepare
+from oalake.sources import changes
 from oalake.sources import warehouse as wh
 from oalake.sources.dumps import clean_text_dump
 from oalake.streaming import sinks
@@ -33,78 +35,57 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _watermarked(events: DataFrame, lateness: str | None) -> DataFrame:
-    return events if lateness is None else events.withWatermark("ts", lateness)
-
+# How far event times are expected to lag; see ``_add_counts``.
+LATENESS = "8 hours"
 
 # ---------------------------------------------------------------- change feed
 
-class ExportMarks(StatefulProcessor):
-    """Per-work state: the last exported change time (microseconds since the epoch).
-
-    For each work in a micro-batch the newest change is taken; if it is strictly
-    newer than the state (or there is none), the state advances and the change
-    is emitted when it has a payload.  Initial state comes from the stored marks.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.mark = handle.getValueState("last_exported", "micros long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        last = self.mark.get()[0] if self.mark.exists() else None
-        newest = None
-        for frame in rows:
-            if len(frame):
-                top = frame.loc[frame["lcd"].idxmax()]
-                if newest is None or top["lcd"] > newest["lcd"]:
-                    newest = top
-        if newest is not None and (last is None or int(newest["lcd"]) > last):
-            self.mark.update((int(newest["lcd"]),))
-            if newest["data"] is not None and not pd.isna(newest["data"]):
-                yield pd.DataFrame({"id": [key[0]], "lcd": [int(newest["lcd"])], "data": [newest["data"]]})
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        value = initialState["mark"].max()
-        if value is not None and not pd.isna(value):
-            self.mark.update((int(value),))
-
-    def close(self) -> None:
-        pass
-
-
 def _micros(col: str):
     return F.unix_micros(F.col(col).cast("timestamp"))
 
 
+def _newest_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("id").agg(F.max("mark").alias("mark"))
+
+
 def start_change_feed(spark: SparkSession, source: str, source_schema, initial_marks: DataFrame, out: str,
                       checkpoint: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
     """Emit each work change once, only if newer than the last change exported for the work.
 
-    Rows of ``pub`` arrive as Parquet files under ``source``.  The last exported
-    change per id is keyed streaming state (``transformWithStateInPandas`` on the
-    RocksDB state store), seeded from ``initial_marks``; a micro-batch touches
-    only the state of the ids it carries.  Emitted changes go to a Parquet file
-    sink under ``out``, which commits each batch's files once, so a replayed
-    batch keeps its finished output and a restart neither loses nor repeats rows.
+    Rows of ``pub`` arrive as Parquet files under ``source``.  The last exported change
+    per id is a table of marks that starts from ``initial_marks``.  A batch looks up
+    the marks of its ids in one join, writes the pending changes to ``out/feed`` under
+    its batch id and then stores the new marks as one change.  A batch whose marks are
+    stored is finished, so its replay does nothing; an unfinished one sees the same
+    marks again and rewrites only its own output.
     """
     prepare(spark)
+    feed, marks_table = f"{out.rstrip('/')}/feed", f"{out.rstrip('/')}/marks"
+    changes.start_table(_newest_marks(initial_marks.select("id", _micros("last_exported_update").alias("mark"))), marks_table)
+
+    def merged(base: DataFrame, later: DataFrame) -> DataFrame:
+        return _newest_marks(base.unionByName(later.drop(changes.CHANGE)))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if changes.has_change(spark, marks_table, batch_id + 1):
+            return
+        newest = merge.newest_per_key(batch, ["id"], "lcd")
+        base, later = changes.load_parts(spark, marks_table)
+        held = base.unionByName(later.drop(changes.CHANGE)).join(newest.select("id"), "id", "left_semi")
+        pending = newest.join(_newest_marks(held), "id", "left").where("mark IS NULL OR mark < lcd").drop("mark").persist()
+        sinks.write_batch(pending.where("data IS NOT NULL"), feed, batch_id)
+        changes.add_change(pending.select("id", F.col("lcd").alias("mark")), marks_table, batch_id + 1)
+        pending.unpersist()
+        changes.fold(spark, marks_table, merged)
+
     stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
-    changes = stream.where(F.col("last_changed_date").isNotNull() & (F.col("updated") > times.ts(UPDATED_FLOOR))) \
+    rows = stream.where(F.col("id").isNotNull() & F.col("last_changed_date").isNotNull() & (F.col("updated") > times.ts(UPDATED_FLOOR))) \
         .select("id", _micros("last_changed_date").alias("lcd"), F.col("response_jsonb").alias("data"))
-    seeds = initial_marks.select("id", _micros("last_exported_update").alias("mark")).groupBy("id")
-    emitted = changes.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=ExportMarks(), outputStructType="id string, lcd long, data string",
-        outputMode="Append", timeMode="None", initialState=seeds)
-    writer = emitted.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
-        .option("path", f"{out.rstrip('/')}/feed")
-    return _trigger(writer, available_now).start()
+    return _trigger(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), available_now).start()
 
 
 def change_feed_result(spark: SparkSession, out: str) -> DataFrame:
-    folder = f"{out.rstrip('/')}/feed"
-    if not sinks.exists(spark, folder):
-        return spark.createDataFrame([], "id string, last_changed_date timestamp_ntz, data string")
-    rows = spark.read.parquet(folder)
+    rows = sinks.read_batches(spark, f"{out.rstrip('/')}/feed", "id string, lcd long, data string, batch_id long")
     return rows.select("id", F.timestamp_micros("lcd").cast("timestamp_ntz").alias("last_changed_date"), "data")
 
 
@@ -112,11 +93,6 @@ def change_feed_result(spark: SparkSession, out: str) -> DataFrame:
 
 # Where a version came from; rows that were there before the stream have none and give way.
 SOURCE = "struct<file_name: string, block: long, line_no: long>"
-BUCKET = "bucket"
-
-
-def _bucketed(live: DataFrame, buckets: int) -> DataFrame:
-    return live.withColumn(BUCKET, F.pmod(F.xxhash64("doi"), F.lit(buckets)).cast("int"))
 
 
 def _newer(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -129,18 +105,25 @@ def _newer(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     return merge.replace_by_key(old, fresh.join(held, reduce(Column.__and__, [*same, later]), "left_anti"), keys).select(*new.columns)
 
 
-def seed_ingest_tables(live: DataFrame, history: DataFrame, tables: str, buckets: int = 64) -> None:
+def _merge_live(base: DataFrame, later: DataFrame) -> DataFrame:
+    """Per DOI the latest version; of equally late ones, that from the last line."""
+    return _newer(base, merge.newest_per_key(later.drop(changes.CHANGE), ["doi"], F.struct("updated", "source")), ["doi"])
+
+
+def _merge_history(base: DataFrame, later: DataFrame) -> DataFrame:
+    return _newer(base, merge.newest_per_key(later.drop(changes.CHANGE), ["doi", "updated"], "source"), ["doi", "updated"])
+
+
+def seed_ingest_tables(live: DataFrame, history: DataFrame, tables: str) -> None:
     """Store the live rows (the latest per DOI) and the version history that a new ingest starts from."""
     none = F.lit(None).cast(SOURCE)
     newest = merge.newest_per_key(live.where("doi IS NOT NULL"), ["doi"], F.coalesce("updated", F.lit(UPDATED_FLOOR).cast("timestamp_ntz")))
-    rows = newest.unionByName(live.where("doi IS NULL")).withColumn("source", none)
-    _bucketed(rows, buckets).write.partitionBy(BUCKET).parquet(f"{tables}/live")
-    days = history.withColumn("source", none).withColumn(merge.HISTORY_PARTITION, F.to_date("updated"))
-    days.write.partitionBy(merge.HISTORY_PARTITION).parquet(f"{tables}/history")
+    changes.start_table(newest.unionByName(live.where("doi IS NULL")).withColumn("source", none), f"{tables}/live")
+    changes.start_table(history.withColumn("source", none), f"{tables}/history")
 
 
-def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint: str, buckets: int = 64,
-                      max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint: str, max_files: int = 1,
+                      available_now: bool = True) -> StreamingQuery:
     """Apply arriving change-dump files to the tables ``live`` and ``history`` in the folder ``tables``.
 
     Of several lines for one DOI and ``updated``, that in the last file (by name),
@@ -149,8 +132,7 @@ def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint:
     files, the size of batches and replays make no difference.  Lines that are no
     versions go to ``rejected_lines``.
 
-    A batch rewrites only the history days and the live buckets (``buckets`` hashes
-    of the DOI, fixed when the tables start) that it touches.
+    A batch writes only its own rows; ``live_table`` and ``version_history`` merge them.
     """
     prepare(spark)
 
@@ -160,11 +142,11 @@ def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint:
         version = F.col(OK) & F.col("doi").isNotNull() & F.col("updated").isNotNull()
         sinks.write_batch(typed.where(~version).select("source", "json_data"), f"{tables}/rejected_lines", batch_id)
         versions = merge.newest_per_key(typed.where(version).drop(OK), ["doi", "updated"], "source")
-        newest = merge.newest_per_key(versions, ["doi"], "updated")
-        wh.replace_partitions(_bucketed(newest, buckets), f"{tables}/live", BUCKET,
-                              lambda old, new: _newer(old, new, ["doi"]), f"{tables}/staging")
-        wh.replace_partitions(merge.history_rows_by_day(versions, ["source"]), f"{tables}/history", merge.HISTORY_PARTITION,
-                              lambda old, new: _newer(old, new, ["doi", "updated"]), f"{tables}/staging")
+        past = merge.history_rows(versions, ["source"])
+        seed_ingest_tables(versions.drop("source").limit(0), past.drop("source").limit(0), tables)
+        for name, rows, merged in (("live", merge.newest_per_key(versions, ["doi"], "updated"), _merge_live), ("history", past, _merge_history)):
+            changes.add_change(rows, f"{tables}/{name}", batch_id + 1)
+            changes.fold(spark, f"{tables}/{name}", merged)
         typed.unpersist()
 
     files = spark.readStream.option("maxFilesPerTrigger", max_files).option("lineSep", "\n").text(source)
@@ -174,48 +156,79 @@ def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint:
     return _trigger(writer, available_now).start()
 
 
+def live_table(spark: SparkSession, tables: str) -> DataFrame:
+    return changes.read_merged(spark, f"{tables}/live", _merge_live)
+
+
+def version_history(spark: SparkSession, tables: str) -> DataFrame:
+    return changes.read_merged(spark, f"{tables}/history", _merge_history)
+
+
 def ingested_works(spark: SparkSession, tables: str) -> DataFrame:
     """All rows of both tables, with the status fields and the payload of each."""
-    return work_versions(spark.read.parquet(f"{tables}/live"), spark.read.parquet(f"{tables}/history"))
+    return work_versions(live_table(spark, tables), version_history(spark, tables))
 
 
-# ---------------------------------------------------------------- scrape rates
+# ---------------------------------------------------------------- counts by time window
 
-def start_scrape_rates(spark: SparkSession, source: str, source_schema, out: str, checkpoint: str,
-                       lateness: str | None = None, window: str = "8 hours", slide: str = "1 hour",
-                       max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Sliding-window repository scrape counts by ``scrape_updated``.
+def _total(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
 
-    The aggregate runs in update mode; every batch writes the windows it
-    changed (running totals) under its batch id, and the result keeps each
-    window's latest total.  Every row counts, however late; a ``lateness`` bounds
-    the state and drops rows that are further behind the newest event time.
+
+def _add_counts(events: DataFrame, lateness: str, count, keys: list[str], table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Count every batch by itself with ``count`` and add the result to the totals in ``table``.
+
+    Nothing is kept between batches, so late events of any age still count.  The
+    watermark only reports progress (``eventTime`` in the query's progress): windows
+    that end before it are complete but for events later than ``lateness``.
     """
+    def merged(base: DataFrame, later: DataFrame) -> DataFrame:
+        return _total(base.unionByName(later.drop(changes.CHANGE)), keys)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark, counts = batch.sparkSession, count(batch)
+        changes.start_table(counts.limit(0), table)
+        changes.add_change(counts, table, batch_id + 1)
+        changes.fold(spark, table, merged)
+
+    stream = events.withWatermark("ts", lateness)
+    return _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), available_now).start()
+
+
+def _read_counts(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The totals so far; an empty table of ``schema`` before the first batch."""
+    if not wh.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    base, later = changes.load_parts(spark, table)
+    return _total(base.unionByName(later.drop(changes.CHANGE)), keys)
+
+
+def start_scrape_rates(spark: SparkSession, source: str, source_schema, out: str, checkpoint: str,
+                       lateness: str = LATENESS, window: str = "8 hours", slide: str = "1 hour",
+                       max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Sliding-window repository scrape counts by ``scrape_updated``; every row counts, however late."""
     prepare(spark)
     stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
     events = stream.where(F.col("scrape_updated").isNotNull()).select(
         F.col("scrape_updated").cast("timestamp").alias("ts"), "error")
-    agg = _watermarked(events, lateness).groupBy(F.window("ts", window, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("pages"), F.count(F.when(scrapes.counted_error(), 1)).alias("errors"))
-    out_dir = f"{out.rstrip('/')}/windows"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                            F.col("w.end").cast("timestamp_ntz").alias("window_end"), "pages", "errors")
-        sinks.write_batch(rows, out_dir, batch_id)
+    def count(batch: DataFrame) -> DataFrame:
+        # Hours are counted first, so that the overlapping windows are built from few rows.
+        hours = batch.groupBy(F.window("ts", slide).alias("h")).agg(
+            F.count(F.lit(1)).alias("pages"), F.count(F.when(scrapes.counted_error(), 1)).alias("errors"))
+        return hours.groupBy(F.window(F.col("h.start"), window, slide).alias("w")).agg(
+            F.sum("pages").alias("pages"), F.sum("errors").alias("errors")).select(
+            F.col("w.start").cast("timestamp_ntz").alias("window_start"), F.col("w.end").cast("timestamp_ntz").alias("window_end"), "pages", "errors")
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _trigger(writer, available_now).start()
+    return _add_counts(events, lateness, count, ["window_start", "window_end"], f"{out.rstrip('/')}/windows", checkpoint, available_now)
 
 
 def scrape_rates_result(spark: SparkSession, out: str, hours: int = 8) -> DataFrame:
-    rows = sinks.read_batches(spark, f"{out.rstrip('/')}/windows",
-                              "window_start timestamp_ntz, window_end timestamp_ntz, pages long, errors long, "
-                              "batch_id long")
-    latest = sinks.latest_per_key(rows, ["window_start"])
-    return latest.select("window_start", "window_end", "pages", "errors",
-                         ((F.col("errors") / hours) / F.greatest(F.col("pages") / hours, F.lit(1.0)))
-                         .cast("double").alias("error_rate"))
+    rows = _read_counts(spark, f"{out.rstrip('/')}/windows", ["window_start", "window_end"],
+                        "window_start timestamp_ntz, window_end timestamp_ntz, pages long, errors long")
+    return rows.select("window_start", "window_end", "pages", "errors",
+                       ((F.col("errors") / hours) / F.greatest(F.col("pages") / hours, F.lit(1.0)))
+                       .cast("double").alias("error_rate"))
 
 
 # ---------------------------------------------------------------- request logs
@@ -257,33 +270,24 @@ def request_log_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         client_email: str = DEFAULT_CLIENT_EMAIL, lateness: str | None = None,
+                         client_email: str = DEFAULT_CLIENT_EMAIL, lateness: str = LATENESS,
                          max_files: int = 24, available_now: bool = True) -> StreamingQuery:
     """Hourly request counts and exact distinct DOIs by the parsed time.
 
-    State is kept per (hour, lower-cased DOI) in update mode; the result sums
-    each hour's latest per-DOI totals and counts its DOIs, which is exact.
-    ``lateness`` works as in ``start_scrape_rates``.
+    Requests are kept per hour and lower-cased DOI, so the distinct DOIs of an hour
+    stay exact whatever arrives late.
     """
     prepare(spark)
-    lines = _log_lines(spark, source, max_files)
-    parsed = usage.tag_request_lines(lines, client_email).where(F.col("ok"))
+    parsed = usage.tag_request_lines(_log_lines(spark, source, max_files), client_email).where(F.col("ok"))
     events = parsed.select(F.col("time").cast("timestamp").alias("ts"), F.lower("doi").alias("ldoi"))
-    agg = _watermarked(events, lateness).groupBy(F.window("ts", "1 hour").alias("w"), "ldoi") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    out_dir = f"{out.rstrip('/')}/hour_doi"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "ldoi", "n"),
-                          out_dir, batch_id)
+    def count(batch: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", "ts").cast("timestamp_ntz")
+        return batch.groupBy(hour.alias("window_start"), "ldoi").agg(F.count(F.lit(1)).alias("n"))
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _trigger(writer, available_now).start()
+    return _add_counts(events, lateness, count, ["window_start", "ldoi"], f"{out.rstrip('/')}/hour_doi", checkpoint, available_now)
 
 
 def request_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = sinks.read_batches(spark, f"{out.rstrip('/')}/hour_doi",
-                              "window_start timestamp_ntz, ldoi string, n long, batch_id long")
-    latest = sinks.latest_per_key(rows, ["window_start", "ldoi"])
-    return latest.groupBy("window_start").agg(F.sum("n").cast("long").alias("requests"),
-                                               F.count(F.lit(1)).alias("distinct_dois"))
+    rows = _read_counts(spark, f"{out.rstrip('/')}/hour_doi", ["window_start", "ldoi"], "window_start timestamp_ntz, ldoi string, n long")
+    return rows.groupBy("window_start").agg(F.sum("n").cast("long").alias("requests"), F.count(F.lit(1)).alias("distinct_dois"))

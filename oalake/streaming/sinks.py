@@ -40,11 +40,3 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df
-
-
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest batch that emitted it (update-mode running totals)."""
-    cols = [c for c in df.columns if c != BATCH]
-    packed = F.struct(*[F.col(c) for c in cols])
-    best = df.groupBy(*keys).agg(F.max_by(packed, F.col(BATCH)).alias("_r"))
-    return best.select(*[F.col("_r")[c].alias(c) for c in cols])

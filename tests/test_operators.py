@@ -224,10 +224,10 @@ def test_history_append_is_replay_safe(spark):
     texts = [json.dumps({"doi": d, "updated": u, "oa_status": s})
              for d, u, s in [("x", "2024-01-01T00:00:00", "closed"), ("x", "2024-01-02T00:00:00", "green")]]
     batch = works.parse_work_records(spark.createDataFrame([(t,) for t in texts], "data string"))
-    first = merge.append_history(merge.history_rows(batch.limit(0)), batch)
-    again = merge.append_history(first, batch)
+    first = merge.history_rows_by_day(batch)
+    again = merge.merge_history_days(first, first)
     assert first.count() == 2 and again.count() == 2
-    assert again.columns == ["doi", "updated", "record"]
+    assert again.columns == ["doi", "updated", "record", merge.HISTORY_PARTITION]
     assert again.select("record.*").columns[-1] == "first_oa_location"
 
 

@@ -106,3 +106,10 @@ def test_lists_keep_their_objects_beside_other_values(spark):
     text = '{"doi":"a","oa_locations":["x",null,{"url":"u","is_best":true},[2]],"z_authors":[1,{"given":"g"}]}'
     row = parse_work_records(spark.createDataFrame([(text,)], "data string")).first()
     assert [(x.url, x.is_best) for x in row.oa_locations] == [("u", True)] and [a.given for a in row.z_authors] == ["g"]
+
+
+def test_only_texts_that_are_one_strict_object_are_records(spark):
+    good = ['{"doi":"a"}', ' {"doi":"a","z":[1,{"b":"]"}]}\n']
+    bad = ['{"doi":"a","x":NaN}', '{"doi":"a","x":-Infinity}', '{"doi":"a"},null] x', '{"doi":"a"},{"_end_of_text":"x"}]', '{"doi":"a"} {"doi":"b"}',
+           '{"doi":"a"},{"doi":"b"}', '[{"doi":"a"}]', '"a"', "null", "", "{'doi':'a'}", '{"doi":"a"']
+    assert [r.record_ok for r in typed(spark, good + bad)] == [True] * len(good) + [False] * len(bad)

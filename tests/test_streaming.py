@@ -116,8 +116,8 @@ def test_change_feed_stream_emits_each_change_once(spark, scratch):
                                     ("c", later, later, '{"v": 5}')], schema)
     second.coalesce(1).write.parquet(os.path.join(land, "f2"))
     jobs.start_change_feed(spark, os.path.join(land, "*"), first.schema, marks, out, ck).awaitTermination()
-    got = sorted((r.id, r.data) for r in jobs.change_feed_result(spark, out).collect())
-    assert got == [("a", '{"v": 1}'), ("b", '{"v": 22}'), ("c", '{"v": 5}')]
+    got = sorted((r.id, r.batch_id, r.data) for r in spark.read.parquet(os.path.join(out, "feed")).collect())
+    assert got == [("a", 0, '{"v": 1}'), ("b", 1, '{"v": 22}'), ("c", 1, '{"v": 5}')]
 
 
 def test_work_ingest_stream_is_replay_safe(spark, scratch):
@@ -132,16 +132,16 @@ def test_work_ingest_stream_is_replay_safe(spark, scratch):
 
     with open(os.path.join(land, "api_changes_2024-01-03T020000.jsonl"), "w") as fh:
         fh.write("\n".join([version("x", 1, "closed"), version("x", 2, "green"), "  ", version("y", 2, "gold")]) + "\n")
-    jobs.start_work_ingest(spark, land, tables, ck, buckets=2).awaitTermination()
+    jobs.start_work_ingest(spark, land, tables, ck).awaitTermination()
     with open(os.path.join(land, "api_changes_2024-01-04T020000.jsonl"), "w") as fh:
         fh.write("\n".join([version("x", 2, "green"), version("x", 3, "bronze")]) + "\n")
-    jobs.start_work_ingest(spark, land, tables, ck, buckets=2).awaitTermination()
+    jobs.start_work_ingest(spark, land, tables, ck).awaitTermination()
     # A late file with an older version adds to the history and leaves the live row alone.
     with open(os.path.join(land, "api_changes_2024-01-02T020000.jsonl"), "w") as fh:
         fh.write(version("y", 1, "closed") + "\n")
-    jobs.start_work_ingest(spark, land, tables, ck, buckets=2).awaitTermination()
-    got = {r.doi: (r.oa_status, r.title) for r in spark.read.parquet(os.path.join(tables, "live")).collect()}
+    jobs.start_work_ingest(spark, land, tables, ck).awaitTermination()
+    got = {r.doi: (r.oa_status, r.title) for r in jobs.live_table(spark, tables).collect()}
     assert got == {"x": ("bronze", "a \\ b"), "y": ("gold", "a \\ b")}
-    versions = spark.read.parquet(os.path.join(tables, "history"))
+    versions = jobs.version_history(spark, tables)
     assert versions.count() == 5
     assert versions.select("record.first_oa_location").columns == ["first_oa_location"]
