@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", help="run time, e.g. '2024-01-31 00:00:00'")
     parser.add_argument("--warehouse", help="folder of published tables and series")
     parser.add_argument("--feed-root", help="folder for feed files and their manifest")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the output; CSV has a header")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from oalake.session import build_session
+    from oalake.sources.csv import write_csv
     already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master, f"oalake-{args.job}")
     params = inspect.signature(fn).parameters
@@ -69,7 +71,9 @@ def main(argv: list[str] | None = None) -> int:
                 parser.error(f"{args.job} takes no --{option.replace('_', '-')}")
             kwargs[name] = value
     result = fn(spark, args.root, **kwargs)
-    if args.output:
+    if args.output and args.format == "csv":
+        write_csv(result, args.output, mode="errorifexists")
+    elif args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=80)

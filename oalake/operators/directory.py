@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oalake.functions import times
@@ -134,3 +134,27 @@ def directory_change_log(old: DataFrame, new: DataFrame, as_of) -> DataFrame:
         times.ts(as_of).alias("update_time"), F.lit(HEARTBEAT_KEY).alias("issn"),
         F.lit(None).cast("int").alias("old_year"), F.lit(None).cast("int").alias("new_year"))
     return heartbeat.unionByName(side("issn")).unionByName(side("e_issn"))
+
+
+def _plain_issn(text: Column) -> Column:
+    """Trimmed and in capitals; NULL if nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace(text, r"^\s+|\s+$", "")), F.lit(""))
+
+
+def start_year_conflicts(stored: DataFrame, works: DataFrame, as_of) -> DataFrame:
+    """Per ISSN with closed works since the year from which the directory lists it as fully open.
+
+    Works count for each ISSN they name, once.  They are first counted per combination
+    of ISSN texts, year and status, so a large journal is a few rows when the ISSNs are
+    taken apart.
+    """
+    listed = (stored.select(F.explode(F.array("issn", "e_issn")).alias("issn"), "year").select(_plain_issn(F.col("issn")).alias("issn"), "year")
+              .where("issn IS NOT NULL AND year IS NOT NULL").groupBy("issn").agg(F.min("year").cast("int").alias("oa_year")))
+    year = F.col("year").try_cast("int")
+    counted = works.where(year <= times.as_datetime(as_of).year).groupBy(
+        "journal_issn_l", "journal_issns", year.alias("year"), (F.coalesce("oa_status", F.lit("")) == "closed").alias("closed")).agg(F.count("*").alias("n"))
+    named = F.concat(F.array("journal_issn_l"), F.coalesce(F.split("journal_issns", ","), F.array().cast("array<string>")))
+    per_issn = counted.select(F.explode(F.array_distinct(F.transform(named, _plain_issn))).alias("issn"), "year", "closed", "n")
+    since = per_issn.join(listed, "issn").where("year >= oa_year")
+    return (since.groupBy("issn", "oa_year").agg(F.sum("n").alias("num_dois"), F.sum(F.when(F.col("closed"), F.col("n")).otherwise(0)).alias("num_closed"))
+            .where("num_closed > 0"))

@@ -139,3 +139,31 @@ def work_versions(live: DataFrame, history: DataFrame) -> DataFrame:
     fields = ["is_oa", "oa_status", "json_data"]
     return live.select(F.lit("live").alias("target"), "doi", "updated", *fields).unionByName(
         history.select(F.lit("history").alias("target"), "doi", "updated", *[F.col(f"record.{name}") for name in fields]))
+
+
+def works_at(history: DataFrame, at) -> DataFrame:
+    """The stored record of every DOI's latest version up to a time: ``doi`` and the record's columns."""
+    past = history.where(F.col("updated") <= times.ts(at))
+    return past.groupBy("doi").agg(F.max_by("record", "updated").alias("record")).select("doi", "record")
+
+
+def daily_work_groups(history: DataFrame, as_of, days: int) -> DataFrame:
+    """Works on each of the last ``days`` runs up to ``as_of``, one a day, counted by what the corpus metrics read.
+
+    A version counts from the first run after it until that of the DOI's next one, so the
+    history is read once for all runs: only the newest version per DOI and run is kept,
+    at most ``days`` per DOI.  Columns: ``time``, ``oa_status``, ``publisher``,
+    ``version``, ``licensed`` and ``n``.
+    """
+    first = times.minus(as_of, days=days - 1)
+    seconds = F.unix_micros(F.col("updated").cast("timestamp")) - F.unix_micros(times.ts(first).cast("timestamp"))
+    run = F.greatest(F.lit(0), F.ceil(seconds / 86_400_000_000)).cast("int")
+    record = F.struct(F.col("record.oa_status").alias("oa_status"), F.col("record.publisher").alias("publisher"),
+                      F.col("record.best_oa_location.version").alias("version"),
+                      F.col("record.best_oa_location.license").isNotNull().alias("licensed"))
+    newest = (history.where(F.col("updated") <= times.ts(as_of)).groupBy("doi", run.alias("run")).agg(F.max_by(record, "updated").alias("r")))
+    following = F.lead("run", 1, days).over(Window.partitionBy("doi").orderBy("run"))
+    groups = ["oa_status", "publisher", "version", "licensed"]
+    spans = newest.withColumn("until", following).groupBy("run", "until", *[F.col("r")[c].alias(c) for c in groups]).agg(F.count("*").alias("n"))
+    each = spans.withColumn("day", F.explode(F.expr("sequence(run, until - 1)")))
+    return each.groupBy("day", *groups).agg(F.sum("n").alias("n")).select((times.ts(first) + F.make_dt_interval("day")).alias("time"), *groups, "n")

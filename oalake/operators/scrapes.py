@@ -147,3 +147,17 @@ def proxy_request_rate(stats: DataFrame, as_of, hours: int = 12, doc_col: str =
     return stats.select(times.ts(times.minus(as_of, hours=hours)).alias("window_start"),
                         times.ts(as_of).alias("window_end"),
                         F.floor(clean / hours).cast("long").alias("requests_per_hour"))
+
+
+def closed_works_with_pdf(pub: DataFrame, pages: DataFrame) -> DataFrame:
+    """Works recorded as closed of which a repository page, scraped without an error, offers a PDF.
+
+    DOIs match in any case.  Pages are first counted per DOI and repository, so a DOI
+    with very many pages meets the works as one row.
+    """
+    offered = pages.where(F.col("doi").isNotNull() & F.col("scrape_pdf_url").isNotNull() & ~F.coalesce(has_error(), F.lit(False)))
+    published = F.coalesce(F.col("scrape_version") == "publishedVersion", F.lit(False))
+    per_endpoint = offered.groupBy(F.lower("doi").alias("ldoi"), "endpoint_id").agg(F.count("*").alias("pages"), F.max(published).alias("published"))
+    per_doi = per_endpoint.groupBy("ldoi").agg(F.sum("pages").alias("pages"), F.count("endpoint_id").alias("endpoints"), F.max("published").alias("published"))
+    closed = records.with_payload_fields(pub.where(F.col("response_jsonb").isNotNull()).select("id", "response_jsonb")).where("payload.oa_status = 'closed'")
+    return closed.select("id", F.lower("id").alias("ldoi")).join(per_doi, "ldoi").select("id", "pages", "endpoints", "published")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oalake import session
 from oalake.functions import records
 from oalake.operators import merge, works
+from oalake.sources import changes
 from oalake.sources import warehouse as wh
 from oalake.sources.tables import read_table
 
@@ -24,6 +28,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # Session setting naming a published typed-works table (see ``materialize_works``).
 WORKS_TABLE_CONF = "spark.oalake.worksTable"
+_LATEST_BY_ID = partial(merge.replace_by_latest_change, keys=["id"])
 
 
 def pub_works(spark: SparkSession, root: str, carry=()) -> DataFrame:
@@ -35,17 +40,52 @@ def pub_works(spark: SparkSession, root: str, carry=()) -> DataFrame:
     columns it uses.
     """
     stored = spark.conf.get(WORKS_TABLE_CONF, None)
-    if stored:
-        current = wh.read_current(spark, stored)
-        if current is not None:
-            return current.select(*carry, *records.WORK_COLUMNS)
+    if stored and wh.exists(spark, stored):
+        return stored_works(spark, stored).select(*carry, *records.WORK_COLUMNS)
     return works.pub_works(table(spark, root, "pub"), carry)
 
 
+def stored_works(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed works (with ``id``) that ``materialize_works`` keeps under ``folder``."""
+    return changes.read_merged(spark, folder, _LATEST_BY_ID).where(works.OK).drop(works.OK, "digest")
+
+
 def materialize_works(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Parse ``pub`` once and publish the typed works (with ``id``) as a table version under ``folder``."""
+    """Keep the typed works of ``pub`` in a table under ``folder``, parsing only new and changed payloads.
+
+    Every payload's digest is stored beside its typed columns, also when the payload was
+    rejected.  A refresh parses the rows whose digest is not stored, marks those that
+    lost their payload, and writes both as one small change.
+    """
     start(spark)
-    return wh.replace_table(works.pub_works(table(spark, root, "pub"), ["id"]), folder)
+    payloads = table(spark, root, "pub").select("id", "response_jsonb", F.sha2("response_jsonb", 256).alias("digest")).where("digest IS NOT NULL")
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return works.type_work_records(rows, "response_jsonb", ["id", "digest"])
+
+    if not wh.exists(spark, folder):
+        changes.start_table(typed(payloads), folder)
+        return stored_works(spark, folder)
+    held = changes.read_merged(spark, folder, _LATEST_BY_ID).select("id", "digest").where("digest IS NOT NULL")
+    new = typed(payloads.join(held, ["id", "digest"], "left_anti"))
+    gone = held.join(payloads, "id", "left_anti").select("id", F.lit(False).alias(works.OK))
+    changes.add_change(new.unionByName(gone, allowMissingColumns=True), folder)
+    changes.fold(spark, folder, _LATEST_BY_ID)
+    return stored_works(spark, folder)
+
+
+@contextmanager
+def parsed_once(spark: SparkSession, root: str, folder: str):
+    """Let all jobs in the block read one typed-works table, refreshed under ``folder`` unless the session names one."""
+    if spark.conf.get(WORKS_TABLE_CONF, None):
+        yield
+        return
+    materialize_works(spark, root, folder)
+    spark.conf.set(WORKS_TABLE_CONF, folder)
+    try:
+        yield
+    finally:
+        spark.conf.unset(WORKS_TABLE_CONF)
 
 
 def history(spark: SparkSession, root: str, columns: list[str] = records.WORK_COLUMNS) -> DataFrame:
@@ -95,11 +135,20 @@ def sync_serving(df: DataFrame, warehouse: str | None, name: str, keys: list[str
         return df
     spark = df.sparkSession
     folder = table_folder(warehouse, name)
-    staged = wh.stage(df, f"{warehouse.rstrip('/')}/staging/{name}-{uuid.uuid4().hex}")
-    merge.require_min_rows(staged, min_rows, name)
-    current = wh.read_current(spark, folder)
-    new = staged if current is None else merge.sync_table(current, staged, keys)
-    return wh.replace_table(new, folder, min_rows=min_rows)
+    with wh.staged(df, warehouse, name) as batch:
+        merge.require_min_rows(batch, min_rows, name)
+        current = wh.read_current(spark, folder)
+        return wh.replace_table(batch if current is None else merge.sync_table(current, batch, keys), folder, min_rows=min_rows)
+
+
+def append_new_times(df: DataFrame, warehouse: str, name: str) -> None:
+    """Append the metric rows whose ``time`` the series does not hold yet."""
+    held = f"{series_path(warehouse, name)}"
+    spark = df.sparkSession
+    with wh.staged(df, warehouse, name) as batch:
+        if wh.exists(spark, held):
+            batch = batch.join(spark.read.parquet(held).select("time").distinct(), "time", "left_anti").select(batch.columns)
+        wh.append(batch, held)
 
 
 def replace_whole(df: DataFrame, warehouse: str | None, name: str, min_rows: int = 0) -> DataFrame:

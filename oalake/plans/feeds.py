@@ -17,7 +17,7 @@ from oalake.config import DEFAULT_AS_OF
 from oalake.functions import times
 from oalake.operators import feeds, history, merge
 from oalake.operators.works import parse_work_records, work_payload_rejects
-from oalake.plans.common import append_series, start, table
+from oalake.plans.common import append_series, series_path, start, table
 from oalake.session import work_folder
 from oalake.sources import changes
 from oalake.sources import feeds as feed_io
@@ -176,6 +176,46 @@ def export_daily_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, f
     return rows
 
 
+def rotate_daily_snapshots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7, keep: int = 2,
+                           feed_root: str | None = None, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """A snapshot of the works as they stood on each of the last ``days`` days, of which the newest ``keep`` stay.
+
+    The works come from the stored version history.  An old snapshot is deleted once the
+    new one is complete, if this run wrote it; snapshots of earlier runs past retention are
+    only listed in ``<feed_root>/_expired``.  Days already past retention are left out and a
+    published snapshot is never written again, so a repeated run changes nothing.  Returns
+    the works in the snapshots of these days that are still stored.  Without a feed root
+    they go to the session's shared work folder.
+    """
+    feed_root = (feed_root or work_folder(start(spark), "daily-snapshots")).rstrip("/")
+    stored_history, written = table(spark, root, "api_history"), set()
+
+    def complete() -> list[str]:
+        names = [n for n in wh.names(spark, feed_root) if n.startswith(f"{prefix}_snapshot_")]
+        return sorted(n for n in names if feed_io.is_complete(spark, feed_root, n))
+
+    works = {}
+    for age in reversed(range(days)):
+        run = times.minus(as_of, days=age)
+        name = feed_io.snapshot_name(prefix, run)
+        rows = history.works_at(stored_history, run).where("record.oa_status IS NOT NULL AND record.json_data IS NOT NULL").select(
+            times.ts(run).alias("run_time"), "doi", F.col("record.json_data").alias("data"))
+        works[name] = rows
+        there = complete()
+        if name in there or len([n for n in there if n > name]) >= keep:
+            continue
+        _publish(rows.select("data"), feed_root, name, run, f"{prefix}_snapshot")
+        written.add(name)
+        for old in complete()[:-keep]:
+            if old in written:
+                wh.remove(spark, f"{feed_root}/{old}")
+    stored = complete()
+    listed = [(f"{prefix}_snapshot", n, times.as_datetime(as_of)) for n in stored[:-keep]]
+    if listed:
+        wh.append(spark.createDataFrame(listed, "feed string, name string, listed timestamp_ntz"), f"{feed_root}/_expired")
+    return reduce(DataFrame.unionByName, [rows if name in stored else rows.limit(0) for name, rows in works.items()])
+
+
 def export_raw_metadata_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, feed_root: str | None = None,
                                  prefix: str = RAW_METADATA_PREFIX) -> DataFrame:
     """Every stored raw registration metadata document, byte for byte."""
@@ -234,22 +274,24 @@ def apply_work_updates(spark: SparkSession, root: str, warehouse: str, as_of=DEF
     start(spark)
     base = warehouse.rstrip("/")
     batch = recent_work_updates(spark, root, as_of, days)
-    typed = wh.stage(parse_work_records(batch, "data"),
-                     f"{base}/staging/ingest-{times.stamp(as_of)}-{uuid.uuid4().hex}")
-    wh.replace_table(work_payload_rejects(batch, "data", ["id", "data"]), f"{base}/tables/rejected_updates")
     live_folder, history_folder = f"{base}/tables/works_live", f"{base}/tables/works_history"
-    changes.start_table(table(spark, root, "api_live"), live_folder)
-    changes.add_change(typed, live_folder)
-    changes.fold(spark, live_folder, REPLACE_WORKS)
 
     def merge_days(rows: DataFrame) -> DataFrame:
         return wh.replace_partitions(rows, history_folder, merge.HISTORY_PARTITION, merge.merge_history_days,
                                      f"{base}/staging")
 
-    if not wh.exists(spark, history_folder):
-        merge_days(table(spark, root, "api_history").withColumn(merge.HISTORY_PARTITION, F.to_date("updated")))
-    new_hist = merge_days(merge.history_rows_by_day(typed))
-    stats = append_series(history.weekly_change_stats(new_hist.select("record.*"), as_of), warehouse, "weekly_changes")
+    with wh.staged(parse_work_records(batch, "data"), warehouse, "ingest") as typed:
+        wh.replace_table(work_payload_rejects(batch, "data", ["id", "data"]), f"{base}/tables/rejected_updates")
+        changes.start_table(table(spark, root, "api_live"), live_folder)
+        changes.add_change(typed, live_folder)
+        changes.fold(spark, live_folder, REPLACE_WORKS)
+        if not wh.exists(spark, history_folder):
+            merge_days(table(spark, root, "api_history").withColumn(merge.HISTORY_PARTITION, F.to_date("updated")))
+        new_hist = merge_days(merge.history_rows_by_day(typed))
+    # One row of counters.
+    counters = history.weekly_change_stats(new_hist.select("record.*"), as_of)
+    stats = spark.createDataFrame(counters.collect(), counters.schema)
+    wh.append(stats, series_path(warehouse, "weekly_changes"))
     return {"live": live_works(spark, warehouse), "history": new_hist, "weekly_stats": stats}
 
 

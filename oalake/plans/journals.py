@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from oalake.functions import times
 from oalake.operators import directory, merge, rollups
 from oalake.plans.common import (append_series, current_or_input, pub_works, replace_whole, series_path, start,
                                  sync_serving, table, table_folder)
+from oalake.plans.feeds import apply_work_updates
 from oalake.session import work_folder
 from oalake.sources import csv as csv_io
 from oalake.sources import warehouse as wh
@@ -45,10 +44,10 @@ def publish_oa_rates(counts: DataFrame, warehouse: str, min_rows: int = 0) -> Da
     The version's ``part`` column is ``counts`` or ``rates``; see ``published_oa_rates``.
     """
     folder = table_folder(warehouse, "oa_rates_by_journal_year")
-    staged = wh.stage(counts, f"{warehouse.rstrip('/')}/staging/oa_rates-{uuid.uuid4().hex}")
-    merge.require_min_rows(staged, min_rows, folder)
-    rates = rollups.oa_rates_by_journal_year(staged).withColumn("part", F.lit("rates"))
-    wh.replace_table(staged.withColumn("part", F.lit("counts")).unionByName(rates, allowMissingColumns=True), folder, partition_by=["part"])
+    with wh.staged(counts, warehouse, "oa_rates") as batch:
+        merge.require_min_rows(batch, min_rows, folder)
+        rates = rollups.oa_rates_by_journal_year(batch).withColumn("part", F.lit("rates"))
+        wh.replace_table(batch.withColumn("part", F.lit("counts")).unionByName(rates, allowMissingColumns=True), folder, partition_by=["part"])
     return published_oa_rates(counts.sparkSession, warehouse, "counts").select(counts.columns)
 
 
@@ -58,6 +57,23 @@ def published_oa_rates(spark: SparkSession, warehouse: str, part: str) -> DataFr
     return rows.drop("part", "oa_status") if part == "rates" else rows.select("issn_l", "year", "oa_status", "num_dois")
 
 
+def refresh_rates_after_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Apply the last two days' work updates, then bring the published journal rates in line with the live table.
+
+    Returns every (journal, year, status) whose number the refresh changed, with the old
+    and the new one.  On a new warehouse the rates start from ``api_live``; without a
+    warehouse the tables go to the session's shared work folder.
+    """
+    warehouse = warehouse or work_folder(start(spark), "rates-after-ingest")
+    if wh.current_version(spark, table_folder(warehouse, "oa_rates_by_journal_year")) is None:
+        publish_oa_rates(rollups.dois_by_journal_year_status(table(spark, root, "api_live"), as_of), warehouse)
+    keys = ["issn_l", "year", "oa_status"]
+    old = published_oa_rates(spark, warehouse, "counts").withColumnRenamed("num_dois", "old_num_dois")
+    live = apply_work_updates(spark, root, warehouse, as_of)["live"]
+    new = publish_oa_rates(rollups.dois_by_journal_year_status(live, as_of), warehouse).withColumnRenamed("num_dois", "new_num_dois")
+    return old.join(new, keys, "full").where(~F.col("old_num_dois").eqNullSafe(F.col("new_num_dois"))).select(*keys, "old_num_dois", "new_num_dois")
+
+
 def oa_rates_by_journal_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per journal and year: works, works per status, and the share not closed."""
     start(spark)
@@ -90,15 +106,15 @@ def journal_oa_start_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 
 
 def log_start_year_changes(spark: SparkSession, root: str, old_start_years: DataFrame | None = None,
-                           as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+                           as_of=DEFAULT_AS_OF, warehouse: str | None = None, works: DataFrame | None = None) -> DataFrame:
     """Journals whose OA start year changed since the stored run, with a heartbeat row.
 
     ``old_start_years`` (issn_l, oa_year) is the previous run's table; by default
-    the stored table in the warehouse.  With a warehouse the change log is
-    appended and the stored start years are replaced by the new ones.
+    the stored table in the warehouse.  ``works`` are the typed works, by default those
+    of ``pub``.  With a warehouse the change log is appended and the stored start years are replaced by the new ones.
     """
     start(spark)
-    new = start_years_from_works(pub_works(spark, root), as_of)
+    new = start_years_from_works(pub_works(spark, root) if works is None else works, as_of)
     if old_start_years is None:
         stored = wh.read_current(spark, f"{warehouse.rstrip('/')}/tables/start_years") if warehouse else None
         old_start_years = stored if stored is not None else spark.createDataFrame([], "issn_l string, oa_year int")
@@ -156,6 +172,12 @@ def log_doaj_directory_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_
     return update_directory(spark, root, as_of, warehouse, min_rows, download_path)[1]
 
 
+def directory_start_year_conflicts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Journals that the directory lists as fully open since a year but that still have closed works from then on."""
+    start(spark)
+    return directory.start_year_conflicts(table(spark, root, "doaj_journals"), pub_works(spark, root), as_of)
+
+
 def directory_update_cycle(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                            warehouse: str | None = None) -> DataFrame:
     """The change log after two daily updates with the same download.

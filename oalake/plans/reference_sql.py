@@ -859,7 +859,82 @@ from s left join lateral (
   where e.event = 'finished' and e.log_date = s.log_date and e.time >= s.first_start) f on true
 """
 
+CLOSED_WORKS_WITH_REPOSITORY_PDF = """
+select p.id, count(*) as pages, count(distinct s.endpoint_id) as endpoints, coalesce(bool_or(s.scrape_version = 'publishedVersion'), false) as published
+from pub p join repo_scrapes s on lower(s.doi) = lower(p.id)
+where json_valid(p.response_jsonb) and json_type(p.response_jsonb) = 'OBJECT'
+  and json_extract_string(p.response_jsonb, '$.oa_status') = 'closed' and s.scrape_pdf_url is not null and coalesce(s.error, '') = ''
+group by p.id
+"""
+
+
+def _issn(expr: str) -> str:
+    return f"nullif(upper(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
+DIRECTORY_START_YEAR_CONFLICTS = WORKS + f"""
+, listed as (select {_issn('i')} as issn, min(year) as oa_year from (select unnest([issn, e_issn]) as i, year from doaj_journals) group by 1
+             having {_issn('any_value(i)')} is not null and min(year) is not null),
+named as (select distinct id, try_cast(trim(year) as integer) as year, oa_status, {_issn('i')} as issn
+          from (select id, year, oa_status, unnest([journal_issn_l] || coalesce(string_split(journal_issns, ','), [])) as i from works))
+select n.issn, l.oa_year, count(*) as num_dois, count(*) filter (where n.oa_status = 'closed') as num_closed
+from named n join listed l on l.issn = n.issn and n.year >= l.oa_year and n.year <= 2024 group by all having num_closed > 0
+"""
+
+BACKFILL_CORPUS_METRICS = f"""
+with runs as (select {AS_OF} - to_days(d::int) as time from range(31) r(d)),
+latest as (select r.time, h.record, row_number() over (partition by r.time, h.doi order by h.updated desc) as n
+           from runs r join api_history h on h.updated <= r.time),
+works as (select time, record.oa_status as oa_status, record.publisher as publisher, record.best_oa_location as best from latest where n = 1),
+named as (select *, {CORPUS_CASE} as name from works)
+select time, 'log_oa_rates' as series, coalesce(oa_status, 'null') as oa_status, null as detail, count(*)::double as value from works group by all
+union all select time, 'log_oa_rates_by_publisher', oa_status, name, count(*) from named where oa_status is not null and name is not null group by all
+union all select time, 'log_version_rates', coalesce(oa_status, 'null'), coalesce(best.version, 'null'), count(*) from works group by all
+union all select r.time, 'log_license_rate', null, null, count(best.license) / nullif(count(w.time), 0)
+  from runs r left join works w on w.time = r.time group by r.time
+"""
+
+REFRESH_RATES_AFTER_INGEST = _RECENT_WORKS + """
+, live as (select journal_issn_l, year, oa_status from api_live l where not exists (select 1 from works w where w.doi = l.doi)
+           union all select journal_issn_l, year, oa_status from works),
+both_tables as (select 0 as run, journal_issn_l, year, oa_status from api_live union all select 1, * from live),
+counts as (select journal_issn_l as issn_l, try_cast(trim(year) as integer) as year, oa_status,
+             nullif(count(*) filter (where run = 0), 0) as old_num_dois, nullif(count(*) filter (where run = 1), 0) as new_num_dois
+           from both_tables where journal_issn_l is not null and oa_status is not null and try_cast(trim(year) as integer) <= 2024 group by all)
+select * from counts where old_num_dois is distinct from new_num_dois
+"""
+
+ROTATE_DAILY_SNAPSHOTS = f"""
+with runs as (select {AS_OF} - to_days(d::int) as run_time from range(2) r(d)),
+latest as (select r.run_time, h.doi, h.record, row_number() over (partition by r.run_time, h.doi order by h.updated desc) as n
+           from runs r join api_history h on h.updated <= r.run_time)
+select run_time, doi, record.json_data as data from latest where n = 1 and record.oa_status is not null and record.json_data is not null
+"""
+
+
+def _csv_file(target: str, sql: str, texts: list[str], others: list[str], order: list[str]) -> str:
+    fields = {c: f"coalesce(case when {c} = '' or regexp_matches({c}, '[,\"\\n\\r]') then '\"' || replace({c}, '\"', '\"\"') || '\"' else {c} end, '')"
+              for c in texts} | {c: f"coalesce({c}::varchar, '')" for c in others}
+    return (f"select '{target}' as target, '{','.join(order)}' as record union all "
+            f"select '{target}', {' || chr(44) || '.join(fields[c] for c in order)} from ({sql})")
+
+
+EXPORT_SERVING_TABLES_CSV = " union all ".join(f"select * from ({part})" for part in [
+    _csv_file("sync_articles_by_journal_repo", SYNC_ARTICLES_BY_JOURNAL_REPO, ["issn_l", "endpoint_id"], ["num_articles"],
+              ["issn_l", "endpoint_id", "num_articles"]),
+    _csv_file("sync_oa_rates_by_journal_year", SYNC_OA_RATES_BY_JOURNAL_YEAR, ["issn_l", "oa_status"], ["year", "num_dois"],
+              ["issn_l", "year", "oa_status", "num_dois"]),
+    _csv_file("sync_journal_requests_by_month", SYNC_JOURNAL_REQUESTS_BY_MONTH, ["issn_l"], ["month", "requests"], ["month", "issn_l", "requests"]),
+    _csv_file("replace_oa_journal_years", REPLACE_OA_JOURNAL_YEARS, ["issn_l", "year"], [], ["issn_l", "year"]),
+    _csv_file("replace_doaj_journal_years", REPLACE_DOAJ_JOURNAL_YEARS, ["issn_l", "year"], [], ["issn_l", "year"])])
+
 QUERIES = {
+    "closed_works_with_repository_pdf": CLOSED_WORKS_WITH_REPOSITORY_PDF,
+    "directory_start_year_conflicts": DIRECTORY_START_YEAR_CONFLICTS,
+    "backfill_corpus_metrics": BACKFILL_CORPUS_METRICS,
+    "refresh_rates_after_ingest": REFRESH_RATES_AFTER_INGEST,
+    "rotate_daily_snapshots": ROTATE_DAILY_SNAPSHOTS,
+    "export_serving_tables_csv": EXPORT_SERVING_TABLES_CSV,
     "log_oa_rates": LOG_OA_RATES,
     "classify_publishers": CLASSIFY_PUBLISHERS,
     "log_oa_rates_by_publisher": LOG_OA_RATES_BY_PUBLISHER,

@@ -72,6 +72,12 @@ def _as_long(df: DataFrame, kind: str, key_cols: list[str], value_cols: list[str
         .select("time", "series", "key", "p.metric", "p.value")
 
 
+def closed_works_with_repository_pdf(spark: SparkSession, root: str) -> DataFrame:
+    """Closed works whose PDF a scraped repository page offers: the candidates for green open access."""
+    start(spark)
+    return scrapes.closed_works_with_pdf(table(spark, root, "pub"), table(spark, root, "repo_scrapes"))
+
+
 def log_green_scrape_stats(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                            warehouse: str | None = None) -> DataFrame:
     """The repository scrape logging run: overall and per-endpoint rates and the breakdowns.

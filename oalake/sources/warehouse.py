@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,18 @@ def claim(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(jvm.org.apache.hadoop.fs.Path(path)))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder.  Only for what the calling run wrote itself."""
+    fs, jvm = _fs(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    fs, jvm = _fs(spark, path)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{path} could not be renamed to {target}")
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in a folder; none if it does not exist."""
     if not exists(spark, folder):
@@ -139,6 +152,16 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+@contextmanager
+def staged(df: DataFrame, warehouse: str, purpose: str):
+    """``stage`` in the warehouse for the length of a block; the copy is deleted after it."""
+    folder = f"{warehouse.rstrip('/')}/staging/{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield stage(df, folder)
+    finally:
+        remove(df.sparkSession, folder)
+
+
 READY = "_READY"
 APPLIED = "_APPLIED"
 
@@ -196,4 +219,5 @@ def replace_partitions(new_rows: DataFrame, table: str, partition_col: str, merg
     merged.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(stage_path)
     _touch(spark, f"{stage_path}/{READY}")
     _apply_stage(spark, table, stage_path, partition_col, merged.schema)
+    remove(spark, stage_path)
     return spark.read.parquet(table)

@@ -10,7 +10,7 @@ MODULES = [corpus, feeds, history, identifiers, journals, queues, scrapes, usage
 SKIP = {"proxy_request_rate", "load_pmc_published_versions", "apply_work_updates", "request_rows",
         "start_years_from_works", "typed_directory_download", "read_manifest",
         "update_directory", "queue_finished_per_hour", "load_missing_log_days", "publish_oa_rates",
-        "published_oa_rates"}
+        "published_oa_rates", "finish_daily_exports", "live_works"}
 
 
 def jobs():

@@ -3,10 +3,10 @@
 import pytest
 
 import frames
-from oalake.plans import corpus, feeds, history, identifiers, journals, queues, scrapes, usage
+from oalake.plans import corpus, feeds, history, identifiers, journals, queues, scrapes, serving, usage
 from oalake.plans.reference_sql import QUERIES
 
-MODULES = [corpus, feeds, history, identifiers, journals, queues, scrapes, usage]
+MODULES = [corpus, feeds, history, identifiers, journals, queues, scrapes, serving, usage]
 ESTIMATES = {"approx_articles_by_journal_repo", "approx_distinct_dois_requested_by_month"}
 # Jobs that take a landed input (statistics documents, search pages) rather than the table folder.
 LANDED_INPUT = {"proxy_request_rate", "load_pmc_published_versions"}
