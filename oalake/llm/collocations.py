@@ -23,7 +23,7 @@ from oalake.llm.tables import partitions, stored
 # Equal suffixes are counted before the shuffle within about this much text.
 SLICE_BYTES = 8 << 20
 # A sorting task gets the suffixes of about this much text.
-TASK_BYTES = 16 << 20
+TASK_BYTES = 6 << 20
 # Text read, and suffixes left out for one taken, to find the ranges of the sorting tasks.
 SAMPLE_BYTES, SAMPLE_STEP = 1 << 16, 128
 
@@ -99,7 +99,7 @@ def routed(borders: list[tuple[bytes, ...]], longest: int):
                     used, codes = np.unique(rows[a:b], return_inverse=True)
                     used = used[used >= 0]
                     codes = codes.reshape(b - a, longest) - int((rows[a:b] < 0).any())
-                    blobs = b"\n".join(words.take(pa.array(used)).to_pylist()), codes.T.astype("<i4").tobytes(), weights[a:b].astype("<i8").tobytes()
+                    blobs = b"\n".join(words.take(pa.array(used)).to_pylist()), codes.T.astype("<i4").tobytes(), weights[a:b].astype("<i4").tobytes()
                     yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([lang]), *(pa.array([blob], pa.binary()) for blob in blobs)],
                                                      ["part", "lang", "words", "codes", "weights"])
     return route
@@ -150,11 +150,12 @@ def phrase_counts(least: int, longest: int):
             names.append(pa.array([lang.as_py().encode(), *words.as_py().split(b"\n")], pa.binary()))
             rows = np.frombuffer(rows.as_py(), "<i4").reshape(longest, -1).T
             ends += [spelled(lang.as_py(), names[-1][1:], rows[k]) for k in (0, -1)]
-            codes.append(np.concatenate([np.full((len(rows), 1), known), np.where(rows < 0, -1, rows + known + 1)], axis=1))
-            weights.append(np.frombuffer(weight.as_py(), "<i8"))
+            codes.append(np.concatenate([np.full((len(rows), 1), known, np.int32), np.where(rows < 0, np.int32(-1), rows + np.int32(known + 1))], axis=1))
+            weights.append(np.frombuffer(weight.as_py(), "<i4").astype(np.int64))
             known += len(names[-1])
         coded = pa.concat_arrays(names).dictionary_encode()
-        names, codes, weights = coded.dictionary, np.append(coded.indices.to_numpy(), -1)[np.concatenate(codes)], np.concatenate(weights)
+        names, places, weights = coded.dictionary, np.append(coded.indices.to_numpy(), np.int32(-1)), np.concatenate(weights)
+        codes = np.concatenate([places[part] for part in codes])
         found = {}
         for edge in {end[:k + 1] for end in (min(ends), max(ends)) for k in range(len(end))}:
             same = np.ones(len(codes), np.bool_)
