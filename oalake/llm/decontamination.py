@@ -20,6 +20,11 @@ MIN_DENSITY = 0.6
 
 # Seeds of the benchmark are broadcast up to this many, about 100 MB; beyond it both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
+# The same for places where documents and items meet; each comes with the item's words.
+BROADCAST_ALIGNMENTS = 100_000
+
+# Shorter matches are reported, but do not make a document a leak by themselves.
+TELLING_WORDS = 5
 
 
 def hashed_words(table: DataFrame, *keep: str) -> DataFrame:
@@ -86,21 +91,24 @@ def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` items in documents: ``doc_id``, ``item_id`` and the most words that agree.
 
-    Documents and items meet where all words under a mask agree.  The hits of one
-    alignment are then put together: words under any of them agree, the others may
-    have been replaced.  An alignment counts if any stretch of it has enough agreeing
+    Documents and items meet where all words under a mask agree.  All words of the item
+    are then compared with those beside them in the document; some may have been
+    replaced.  An alignment counts if any stretch of it has enough agreeing
     words, close enough together.  Items too short for that must be there word for word.
     """
     items = seeds(benchmark, "item_id").select("item_id", "seed", "mask", F.col("at").alias("item_at"), F.col("n_words").alias("item_words"))
     items = broadcast_if_small(stored(items, "benchmark-seeds"), BROADCAST_SEEDS)
     hits = (seeds(docs, "doc_id").select("doc_id", "seed", "at").join(items, "seed")
-            .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("offset"))
-            .agg(F.collect_set(F.struct("mask", "item_at")).alias("hits")))
-    cared = F.array(*[F.array(*[F.lit(k) for k, digit in enumerate(mask) if digit == "1"]) for mask in MASKS])
-    agreeing = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda hit: F.transform(F.get(cared, hit["mask"]), lambda k: k + hit["item_at"]))))
-    enough = F.least(F.lit(MIN_WORDS), F.greatest(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * SHORT_ITEM_SHARE)))
-    found = (hits.select("doc_id", "item_id", enough.alias("enough"), F.array_sort(agreeing).alias("places"))
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct())
+    texts = hashed_words(benchmark, "item_id").select(F.col("item_id").alias("text_id"), F.col("words").alias("item_words")).distinct()
+    aligned = stored(hits.join(texts, F.col("item_id").eqNullSafe(F.col("text_id"))).select(F.col("doc_id").alias("near_id"), "item_id", "offset", "item_words"),
+                     "benchmark-alignments")
+    # Words of the document beside those of the item; outside the document there are none.
+    beside = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.when(
+        F.get(F.col("words"), i + F.col("offset")) == F.get(F.col("item_words"), i), i))
+    enough = F.least(F.lit(MIN_WORDS), F.greatest(F.lit(LEAST_WORDS), F.ceil(F.size("item_words") * SHORT_ITEM_SHARE)))
+    found = (hashed_words(docs, "doc_id").join(broadcast_if_small(aligned, BROADCAST_ALIGNMENTS), F.col("doc_id").eqNullSafe(F.col("near_id")))
+             .select("doc_id", "item_id", enough.alias("enough"), F.array_compact(beside).alias("places"))
              .where(F.size("places") >= F.col("enough"))
              .select("doc_id", "item_id", "enough", most_dense("places").alias("words")).where("words >= enough")
              .select("doc_id", "item_id", "words"))
@@ -117,13 +125,14 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items found, sorted) and ``words`` (most words that agree with one item, else 0).
 
     Case, punctuation and white space do not matter.  Items of fewer than
-    ``LEAST_WORDS`` words, even of one, are found word for word.  NULL and empty texts hold nothing.  Rows that
+    ``LEAST_WORDS`` words, even of one, are found word for word; matches of fewer than
+    ``TELLING_WORDS`` are listed but mark nothing.  NULL and empty texts hold nothing.  Rows that
     share an id, NULL included, share its verdict.  An empty table gives an empty
     result, an empty benchmark marks nothing.
     """
     found = (benchmark_passages(docs, benchmark).groupBy(F.col("doc_id").alias("found_id"))
              .agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("words").alias("words")))
-    bad = F.coalesce(F.col("words") > 0, F.lit(False))
+    bad = F.coalesce(F.col("words") >= TELLING_WORDS, F.lit(False))
     return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
             .select("doc_id", bad.alias("contaminated"), (~bad).alias("kept"),
                     F.coalesce("items", F.array().cast("array<bigint>")).alias("items"), F.coalesce("words", F.lit(0)).alias("words")))

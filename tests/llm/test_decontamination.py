@@ -58,6 +58,22 @@ def test_every_dense_stretch_of_an_item_counts(documents, spark):
         0: ([0], 12), 1: ([1], 30), 2: ([2], 7), 3: ([], 0), 4: ([], 0), 5: ([3], 2), 6: ([], 0)}
 
 
+@pytest.mark.parametrize("length, changed, least", [(25, 0.1, 0.95), (25, 0.2, 0.9), (50, 0.2, 0.95)])
+def test_changed_passages_are_recalled(documents, spark, length, changed, least):
+    draw = random.Random(length)
+    items = [[f"i{k}w{j}" for j in range(length)] for k in range(300)]
+    rows = [(k, " ".join(["before"] * 40 + [f"x{draw.randrange(10**9)}" if draw.random() < changed else w for w in words] + ["after"] * 40)) for k, words in enumerate(items)]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = [r["items"] == [r.doc_id] for r in decontaminated(documents(rows), benchmark).collect()]
+    assert sum(found) >= least * len(items)
+
+
+def test_a_very_short_item_marks_nothing(documents, spark):
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "one two three four five six")], "item_id long, text string")
+    result = {r.doc_id: (r["items"], r.contaminated) for r in decontaminated(documents([(1, "well yes indeed"), (2, "so one two three four five six")]), benchmark).collect()}
+    assert result == {1: ([1], False), 2: ([2], True)}
+
+
 def test_odd_rows(odd_documents, spark):
     benchmark = spark.createDataFrame([(1, "word " * 14), (1, "word " * 14), (2, None), (None, "é ü 漢字 " * 5)], "item_id long, text string")
     result = decontaminated(odd_documents, benchmark).collect()
