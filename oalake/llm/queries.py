@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from hashlib import blake2b
+from secrets import token_bytes
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +79,14 @@ def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def pseudonymised_documents(spark: SparkSession, root: str, key: str = "rotate this key for every release") -> DataFrame:
-    """Every document with surrogates in place of personal data."""
-    return pseudonymised(read_table(spark, root, "documents"), key.encode())
+def pseudonymised_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data.
+
+    Who knows the key can undo the surrogates.  It comes from the caller or the session
+    setting ``spark.oalake.surrogateKey``; without one, a random key serves this run alone.
+    """
+    key = key or spark.conf.get("spark.oalake.surrogateKey", None)
+    return pseudonymised(read_table(spark, root, "documents"), blake2b(key.encode()).digest()[:32] if key else token_bytes(32))
 
 
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:

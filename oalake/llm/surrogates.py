@@ -49,12 +49,15 @@ FULL_NAME = rf"(?:{PARTICLE}){{0,3}}{CAPITAL}{NAME}(?: (?:{PARTICLE}){{0,3}}{CAP
 PLACE = re.compile(r" (?:river|lake|mountains?|valley|island|glacier|street|bridge|dam|crater)\b")
 
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?<!\w)(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,}(?!\w)",
+    "token": r"(?<!\w)A(?:KIA|SIA)[0-9A-Z]{16}(?!\w)",
     "account": r"(?<![\w.])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
+    "address6": r"(?<![\w:.])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])|(?<![\w:.])(?:[0-9a-fA-F]{1,4}:){2,6}(?::[0-9a-fA-F]{1,4}){1,5}(?![\w:])",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
+             r"|(?<![\w.-])[2-9]\d{2}-[2-9]\d{2}-\d{4}(?![\w-])|(?<![\w.-])[2-9]\d{2}\.[2-9]\d{2}\.\d{4}(?![\w-])|(?<![\w.-])0\d{2,4} \d{3,4} \d{4}(?![\w-])",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
 
@@ -212,6 +215,12 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "address":
         number = permuted(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key)
         return ".".join(map(str, number.to_bytes(4, "big")))
+    if kind == "address6":
+        digits = re.sub("[^0-9a-fA-F]", "", value)
+        new = iter(f"{permuted(int(digits, 16), 16 ** len(digits), key):0{len(digits)}x}")
+        return re.sub("[0-9a-fA-F]", lambda m: next(new), value)
+    if kind == "token":
+        return reworded(value, key, lambda at: at < 4)
     if kind == "card":
         valid, found = checks(re.sub(r"\D", "", value)), reworded(value, key)
         while checks(re.sub(r"\D", "", found)) != valid:
