@@ -6,8 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oalake.llm.components import components
@@ -18,6 +17,12 @@ from oalake.llm.tables import broadcast_if_small, partitions, stored
 BANDS, BAND_ROWS = 64, 6
 SIMILARITY_PERCENT = 75
 
+# A signature has one bit per hash function.  Sets with a similarity of 0.75 differ in 48 of the 384 bits on average;
+# more than 80 have a probability of about one in a million.
+MOST_DIFFERENT_BITS = 80
+# Signatures are compared within bands of up to this many sets.  Larger bands go to the full comparison as they are.
+COMPARED_BAND = 4096
+
 # A confirming task compares two chunks of about this many documents or shingles.
 CHUNK_DOCUMENTS, CHUNK_SHINGLES = 1000, 1_000_000
 MATRIX_COLUMNS = 4096
@@ -27,20 +32,23 @@ FACTORS = _draw.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint
 TERMS = _draw.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
 
 
-def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One key per set and band: a hash of the band's minima under its universal hash functions."""
+def band_keys(shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key per set and band, a hash of the band's minima under its universal hash functions, and a bit per minimum."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     keys = np.empty((len(starts), BANDS), np.uint64)
+    bits = np.empty((len(starts), BANDS * BAND_ROWS), np.bool_)
     for band in range(BANDS):
         key = np.full(len(starts), band, np.uint64)
         for k in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
-            key = mixed(key + np.minimum.reduceat(values * FACTORS[k] + TERMS[k], starts))
+            least = np.minimum.reduceat(values * FACTORS[k] + TERMS[k], starts)
+            bits[:, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
+            key = mixed(key + least)
         keys[:, band] = key
-    return keys
+    return keys, np.packbits(bits, axis=1)
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, the size and an order-free 128-bit digest of the shingle set, and its band keys."""
+    """``doc_id``, the size and an order-free 128-bit digest of the shingle set, its band keys and signature bits."""
     for batch in batches:
         ids = batch.column(0)
         for row, end, data, offsets in text_slices(batch.column(1)):
@@ -49,62 +57,118 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = np.flatnonzero(sizes)
             digest = np.zeros((2, end - row), np.uint64)
             keys, lengths = np.zeros(0, np.uint64), np.zeros(end - row, np.int32)
+            bits = np.zeros((end - row, BANDS * BAND_ROWS // 8), np.uint8)
             if len(full):
                 starts = bounds[:-1][full]
                 digest[0, full] = np.add.reduceat(shingles, starts)
                 digest[1, full] = np.add.reduceat(mixed(shingles + np.uint64(1)), starts)
-                keys = band_keys(shingles, starts).ravel()
+                keys, bits[full] = band_keys(shingles, starts)
                 lengths[full] = BANDS
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(keys.view(np.int64)))
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(keys.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(row, end - row), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), lists],
-                ["doc_id", "n_shingles", "digest", "digest2", "bands"])
+                [ids.slice(row, end - row), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), lists, pa.array(list(map(bytes, bits)), pa.binary())],
+                ["doc_id", "n_shingles", "digest", "digest2", "bands", "bits"])
+
+
+def least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that the links between ``a`` and ``b`` connect it with."""
+    label = np.arange(n)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, a, label[b])
+        np.minimum.at(least, b, label[a])
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def similar_signatures(ends: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """For each row the first row that pairs with nearly equal ``bits`` connect it with.
+
+    Row i is compared with those after it up to ``ends[i]``.
+    """
+    label, step = np.arange(len(ends)), 1
+    rows = np.flatnonzero(ends > np.arange(len(ends)) + 1)
+    while len(rows):
+        near = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]).sum(axis=1) <= MOST_DIFFERENT_BITS]
+        new = near[label[near] != label[near + step]]
+        if len(new):
+            label = least_labels(len(label), label[new], label[new + step])[label]
+        step += 1
+        rows = rows[ends[rows] > rows + step]
+    return label
+
+
+def bit_rows(bits: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(-1, BANDS * BAND_ROWS // 64)
 
 
 def bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link sorted (key, id) rows of equal keys to the first of them in this partition.
+    """Link (``u``, ``v``) sorted (key, id, signature bits) rows of equal keys and similar signatures.
 
-    The first and the last row come along with their ``place`` among all partitions'
-    ends, for a key may go on in the next partition.
+    If a key has more than ``COMPARED_BAND`` rows, all are linked to the first of them,
+    whatever their signatures.  This partition's first and last keys may go on in
+    another one.  Their rows are returned with ``key`` and ``bits`` to be linked
+    later; of too many rows only the first is, without ``bits``.
     """
-    def rows(u, v, key=None, place=None) -> pa.RecordBatch:
-        empty = pa.nulls(len(u), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64()),
-                                           empty if key is None else pa.array(key, pa.int64()),
-                                           empty if place is None else pa.array(place, pa.int64())], ["u", "v", "key", "place"])
+    def links(u: np.ndarray, v: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v), pa.nulls(len(u), pa.int64()), pa.nulls(len(u), pa.binary())], ["u", "v", "key", "bits"])
 
-    part, key, hub = TaskContext.get().partitionId(), None, None
+    def for_later(end: int) -> pa.RecordBatch:
+        n = 1 if crowded[0] else end
+        signs = [None] if crowded[0] else list(map(bytes, bits[:n]))
+        return pa.RecordBatch.from_arrays([pa.array(ids[:n]), pa.nulls(n, pa.int64()), pa.array(keys[:n]), pa.array(signs, pa.binary())], ["u", "v", "key", "bits"])
+
+    first_key, crowded = True, [False]
+    keys, ids, bits = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, BANDS * BAND_ROWS // 64), np.uint64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        if key is None:
-            yield rows(ids[:1], ids[:1], keys[:1], [2 * part])
-        new = np.ones(len(keys), np.bool_)
-        new[1:] = keys[1:] != keys[:-1]
-        new[0] = keys[0] != key
-        run = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-        hubs = np.where(run < 0, hub, ids[run]) if run[0] < 0 else ids[run]
-        yield rows(ids[ids != hubs], hubs[ids != hubs])
-        key, hub = int(keys[-1]), int(hubs[-1])
-    if key is not None:
-        yield rows([hub], [hub], [key], [2 * part + 1])
+        keys, ids = np.concatenate([keys, batch.column(0).to_numpy()]), np.concatenate([ids, batch.column(1).to_numpy()])
+        bits = np.concatenate([bits, bit_rows(batch.column(2))])
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(starts, append=len(keys))
+        crowded = (sizes > COMPARED_BAND) | (np.arange(len(sizes)) == 0) & crowded[0]
+        # The last key's rows wait for the next batch, unless they are too many already.
+        last = int(starts[-1])
+        done = len(keys) if crowded[-1] else last
+        ends = np.repeat(np.where(crowded, 0, starts + sizes), sizes)[:done]
+        if first_key and last:
+            yield for_later(int(sizes[0]))
+            ends[: sizes[0]] = 0
+            first_key = False
+        label = np.where(np.repeat(crowded, sizes)[:done], np.repeat(starts, sizes)[:done], similar_signatures(ends, bits[:done]))
+        moved = label != np.arange(done)
+        yield links(ids[:done][moved], ids[label[moved]])
+        kept = slice(last, last + 1 if crowded[-1] else None)
+        keys, ids, bits, crowded = keys[kept], ids[kept], bits[kept], crowded[-1:]
+    if len(keys):
+        yield for_later(len(keys))
+
+
+def links_across(group: pa.Table) -> pa.Table:
+    """Links between the rows of one key that lay at the ends of partitions."""
+    ids = group.column("u").to_numpy()
+    if group.column("bits").null_count:
+        label = np.zeros(len(ids), np.int64)
+    else:
+        label = similar_signatures(np.full(len(ids), len(ids)), bit_rows(group.column("bits")))
+    return pa.table({"u": ids, "v": ids[label]})
 
 
 def bucket_edges(classes: DataFrame) -> DataFrame:
-    """Edges that connect all sets with a common band key.
+    """Edges that connect all sets with a common band key and similar signatures.
 
     The keys are sorted over all partitions with their ids, so that one very common
     key spreads over several tasks like any others.
     """
     n = partitions(classes.sparkSession)
-    found = stored(classes.select(F.explode("bands").alias("key"), "first_id").repartitionByRange(n, "key", "first_id")
+    found = stored(classes.select(F.explode("bands").alias("key"), "first_id", "bits").repartitionByRange(n, "key", "first_id")
                    .sortWithinPartitions("key", "first_id")
-                   .mapInArrow(bucket_links, "u long, v long, key long, place long"), "bucket-links")
-    ends = Window.orderBy("place")
-    across = (found.where("place IS NOT NULL").select("u", F.lag("u").over(ends).alias("v"), (F.col("key") == F.lag("key").over(ends)).alias("same"))
-              .where("same").select("u", "v"))
-    return found.where("place IS NULL").select("u", "v").union(across)
+                   .mapInArrow(bucket_links, "u long, v long, key long, bits binary"), "bucket-links")
+    across = found.where("key IS NOT NULL").select("key", "u", "bits").groupBy("key").applyInArrow(links_across, "u long, v long")
+    return found.where("key IS NULL").select("u", "v").union(across)
 
 
 def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +228,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable over
     links) and ``kept`` (whether that is the row's own id).
 
-    Equal sets first become one.  Documents that share a MinHash band, directly or
-    through others, form a cluster.  Clusters are compared in full, in blocks of
+    Equal sets first become one.  Documents that share a MinHash band and have similar
+    signatures, directly or through others, form a cluster.  Clusters are compared in full, in blocks of
     bounded size, so a very large group spreads over many tasks and no list of pairs
     is made.
 
@@ -174,10 +238,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    facts = stored(texts.mapInArrow(signatures, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>"), "signatures")
+    facts = stored(texts.mapInArrow(signatures, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>, bits binary"), "signatures")
     same = ["digest", "digest2", "n_shingles"]
     classes = stored(facts.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
-                     .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "shingle-classes")
+                     .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "shingle-classes")
 
     clusters = components(bucket_edges(classes))
     members = stored(clusters.select("node", "component").union(clusters.select("component", "component").distinct())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Polynomial hashes modulo 2**64 can be made to collide, but only by words of many hundred bytes.
+LONG_WORD_BYTES = 128
+
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
@@ -65,11 +69,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z read as a-z: a difference of prefix sums of a polynomial hash."""
+    """A 64-bit hash of each word, A-Z read as a-z.
+
+    It is a difference of prefix sums of a polynomial hash; long words get a cryptographic one.
+    """
     scaled = BYTE_VALUES[LOWER[data]] * powers(BASE, len(data))[: len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(scaled, out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts])
+    hashes = mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts])
+    for k in np.flatnonzero(ends - starts > LONG_WORD_BYTES):
+        hashes[k] = int.from_bytes(blake2b(LOWER[data[starts[k]: ends[k]]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,28 @@
+import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+import oalake.llm.near_duplicates as module
 from oalake.llm.components import components
-from oalake.llm.near_duplicates import near_duplicates
+from oalake.llm.near_duplicates import bucket_edges, near_duplicates, signatures
+
+
+class Groups:
+    """Plain union-find."""
+
+    def __init__(self):
+        self.up = {}
+
+    def root(self, i):
+        while self.up.get(i, i) != i:
+            i = self.up[i]
+        return i
+
+    def link(self, a, b):
+        self.up[self.root(a)] = self.root(b)
 
 
 def shingles(text):
@@ -44,8 +62,29 @@ def test_groups_match_brute_force(documents, seed):
     assert sorted(map(tuple, near_duplicates(documents(rows)).collect()), key=str) == expected(rows)
 
 
+@pytest.mark.parametrize("most", [3, 4096])
+def test_links_of_bands_over_batches_and_partitions(most, monkeypatch):
+    """Rows of equal bits are connected, wherever batches and partitions cut their key; others only in crowded bands."""
+    monkeypatch.setattr(module, "COMPARED_BAND", most)
+    draw = random.Random(4)
+    kinds = [draw.randbytes(48) for _ in range(3)]
+    rows = [(key, i, kinds[i % 3]) for i, key in enumerate(sorted(draw.choices(range(30), k=400)))]
+    groups, later = Groups(), []
+    for part in (rows[:7], rows[7:190], rows[190:200], rows[200:]):
+        batches = [pa.record_batch([pa.array(c) for c in zip(*part[k: k + 5])], ["key", "id", "bits"]) for k in range(0, len(part), 5)]
+        for out in module.bucket_links(iter(batches)):
+            for r in out.to_pylist():
+                later.append(r) if r["v"] is None else groups.link(r["u"], r["v"])
+    for key in {r["key"] for r in later}:
+        for r in module.links_across(pa.Table.from_pylist([r for r in later if r["key"] == key])).to_pylist():
+            groups.link(r["u"], r["v"])
+    for a, b in itertools.combinations(rows, 2):
+        together = groups.root(a[1]) == groups.root(b[1])
+        assert together or a[0] != b[0] or a[2] != b[2]
+        assert not together or a[0] == b[0] and (most == 3 or a[2] == b[2])
+
+
 def test_a_group_larger_than_one_chunk(documents, monkeypatch):
-    import oalake.llm.near_duplicates as module
     monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 20)
     draw = random.Random(3)
     base = [f"w{k}" for k in range(120)]
@@ -71,3 +110,18 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(1001, 1100)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {i: 1000 for i in range(1001, 1100)}
+
+
+def test_pages_with_a_common_menu_are_not_compared(documents):
+    menu = " ".join(f"menu{k}" for k in range(100))
+    pages = documents([(i, menu + " " + " ".join(f"w{i}x{k}" for k in range(100))) for i in range(3000)]).select("doc_id", "text")
+    facts = pages.mapInArrow(signatures, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>, bits binary")
+    largest = components(bucket_edges(facts.withColumnRenamed("doc_id", "first_id"))).groupBy("component").count().agg({"count": "max"}).first()[0]
+    assert (largest or 0) < 20
+
+
+def test_long_words_built_to_collide_stay_apart(documents):
+    # The words differ in every letter, but agree under any polynomial hash modulo 2**64.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    assert [r.kept for r in near_duplicates(documents([(1, one), (2, other)])).collect()] == [True, True]

@@ -68,3 +68,10 @@ def test_a_damaged_block_is_noticed():
     block[-1] ^= 1
     with pytest.raises(ValueError):
         read_block(table, bytes(block))
+
+
+def test_long_words_built_to_collide_keep_their_own_ids(documents):
+    # The words differ in every letter, but agree under any polynomial hash modulo 2**64.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    rows = [(1, one), (2, one.translate(str.maketrans("ab", "ba")))]
+    assert in_order(tokenized_documents(documents(rows), PATH)) == expected(rows)
