@@ -41,11 +41,44 @@ def propagate(links: DataFrame, shards: int, rounds: int) -> DataFrame:
     return labels.select("doc_id", "hub", "shard")
 
 
+def settled_groups(linked: DataFrame, even: list[int], rounds: int = 12) -> DataFrame:
+    """Where each group goes as a whole (``hub``, ``shard``); groups that found no room keep a shard too small for them.
+
+    Every shard admits groups up to its ``even`` share, large ones first.  The others are laid
+    along the shards' remaining room and enter where they fit into one shard's part of it;
+    those that lie across an end try again.  Only one count per shard reaches the driver.
+    """
+    groups = linked.groupBy("hub").agg(F.min("shard").alias("shard"), F.count("*").alias("n")).withColumn("big", -F.col("n"))
+    ordered = numbered(groups, ["shard", "big", "hub"], F.col("n"))
+    starts = {row["shard"]: row["start"] for row in ordered.groupBy("shard").agg(F.min("position").alias("start")).collect()}
+    end = F.col("position") + F.col("n") - at_shard("shard", [starts.get(s, 0) for s in range(len(even))])
+    groups = stored(ordered.select("hub", "n", "big", "shard", (end <= at_shard("shard", even)).alias("settled")), "shard-groups")
+    settled, waiting = groups.where("settled").select("hub", "shard", "n"), groups.where("NOT settled").drop("settled")
+    for _ in range(rounds):
+        loads = {row["shard"]: row["n"] for row in settled.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        room = sorted(((even[s] - loads.get(s, 0), s) for s in range(len(even))), reverse=True)
+        least = waiting.agg(F.min("n")).first()[0]
+        if least is None or least > room[0][0]:
+            break
+        # Groups beyond the largest room can only be cut; they take no place in the line.
+        line = numbered(waiting.where(F.col("n") <= room[0][0]), ["big", "hub"], F.col("n"))
+        target, at = F.lit(None).cast("int"), 0
+        for free, s in room:
+            target = F.coalesce(target, F.when((F.col("position") >= at) & (F.col("position") + F.col("n") <= at + free), F.lit(s)))
+            at += free
+        moved = stored(line.select("hub", "n", target.alias("shard")).where("shard IS NOT NULL"), "moved-groups")
+        settled = stored(settled.unionByName(moved), "settled-groups")
+        waiting = stored(waiting.join(moved.select("hub"), "hub", "left_anti"), "waiting-groups")
+    return settled.select("hub", "shard", F.lit(True).alias("whole")).unionByName(waiting.select("hub", "shard", F.lit(False).alias("whole")))
+
+
 def fitted(linked: DataFrame, even: list[int]) -> DataFrame:
     """Where the linked rows go (``row``, ``shard``) so that no shard has more of them than its ``even`` share.
 
-    Rows beyond it go on in blocks, group by group, to the shards with the most room.
+    Groups go as a whole where a shard has room for them (``settled_groups``).  What is left
+    goes on in blocks, group by group, to the shards with the most room.
     """
+    linked = stored(linked.drop("shard").join(settled_groups(linked, even), "hub"), "settled-rows")
     loads = [0] * len(even)
     for row in linked.groupBy("shard").count().collect():
         loads[row["shard"]] = row["count"]
@@ -58,7 +91,7 @@ def fitted(linked: DataFrame, even: list[int]) -> DataFrame:
     for s in sorted(range(len(even)), key=lambda s: loads[s] - even[s]):
         room += max(0, even[s] - loads[s])
         target = F.coalesce(target, F.when(passed_on < room, F.lit(s)))
-    return (numbered(linked, ["shard", "hub", "mixed", "row"])
+    return (numbered(linked.withColumn("cut", ~F.col("whole")), ["shard", "cut", "hub", "mixed", "row"])
             .select("row", F.when(here < at_shard("shard", even), F.col("shard")).otherwise(target).alias("shard")))
 
 
@@ -79,8 +112,8 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 4) -> DataF
     (always NULL: this law moves other rows too when a shard is added).
 
     Documents start in a shard chosen by hash.  Documents of equal text then move
-    together (``propagate``), and what exceeds a shard goes to another as a block
-    (``fitted``).  Unlinked documents make room for them: shards that hold more than
+    together (``propagate``).  Groups that exceed a shard go to others with room, and are
+    cut only where none has enough (``fitted``).  Unlinked documents make room for them: shards that hold more than
     their even share pass these on.  Only one count per shard reaches the driver.
 
     A NULL text counts as no bytes and has no links.  Rows that repeat a ``doc_id``

@@ -33,6 +33,12 @@ def test_a_group_of_most_of_a_shard_stays_whole_and_a_larger_one_goes_in_blocks(
         assert sorted(Counter(r.shard for r in result if r.doc_id < size).values(), reverse=True) == blocks
 
 
+def test_groups_stay_whole_when_all_fit(documents):
+    result = balanced_shards(documents([(i, f"group {i % 16}" if i < 800 else f"text {i}") for i in range(1000)])).collect()
+    check_even(result, 16)
+    assert len({(r.doc_id % 16, r.shard) for r in result if r.doc_id < 800}) == 16
+
+
 def test_a_group_larger_than_a_shard_is_split(documents):
     rows = [(i, "same" if i % 3 else f"text {i}") for i in range(1500)]
     check_even(balanced_shards(documents(rows)).collect(), 16)
