@@ -1,10 +1,10 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from oalake.llm.mixing import mix_sources, permuted
+from oalake.llm.mixing import BLOCK_WORDS, mix_sources, mixed_blocks, permuted
 
 
 def targets(sizes):
@@ -42,9 +42,31 @@ def test_sources_reach_their_targets(documents, seed):
         assert abs(taken[name] - goal) <= 1
 
 
+def test_blocks_hold_the_words_that_are_counted(documents):
+    draw = random.Random(5)
+    texts = [[f"d{i}w{k}" for k in range(draw.choice([0, 1, 40, 700, 3000]))] for i in range(80)]
+    docs = documents([(i, " \n".join(words), draw.choice("aab")) for i, words in enumerate(texts)])
+    blocks, counts = mixed_blocks(docs).collect(), {r.doc_id: r for r in mix_sources(docs).collect()}
+    taken, shards = Counter(), defaultdict(set)
+    for block in blocks:
+        words = block.text.split(" ")
+        assert len(words) == block.n_words <= BLOCK_WORDS
+        ids = [int(w[1:].split("w")[0]) for w in words]
+        assert list(dict.fromkeys(ids)) == block.doc_ids
+        for i in set(ids):
+            shards[i].add(block.shard)
+            own = [w for w in words if w.startswith(f"d{i}w")]
+            first = texts[i].index(own[0])
+            assert own == texts[i][first: first + len(own)]
+        taken.update(ids)
+    assert len({block.shard for block in blocks}) > 8
+    for i, r in counts.items():
+        assert (r.taken, r.shards) == (taken[i], sorted(shards[i]))
+
+
 def test_reruns_agree(documents):
     rows = [(i, "w " * (i % 700), f"s{i % 5}") for i in range(200)]
-    runs = [sorted(map(tuple, mix_sources(documents(rows).repartition(n)).collect())) for n in (1, 5)]
+    runs = [sorted(map(str, mix_sources(documents(rows).repartition(n)).collect())) for n in (1, 5)]
     assert runs[0] == runs[1]
 
 

@@ -23,6 +23,18 @@ def test_the_result_has_even_shards(spark):
 def test_stages_take_odd_documents(spark, odd_documents, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality long, toxic long").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    for docs in (odd_documents, odd_documents.limit(0)):
-        for name, stage in corpus_pipeline.STAGES:
-            assert stage(spark, docs, str(tmp_path)).count() >= 0
+    # Names that the stages use themselves.
+    docs = odd_documents.selectExpr("*", "'c' AS copy", "'m' AS mixed_id", "'q' AS _quality", "'s' AS shard", "'t' AS taken")
+    ids = [r.doc_id for r in docs.collect()]
+    copies = {5, 6, 8, 9, 12}
+    expected = {"quality": ids, "near duplicates": [i for i in ids if i not in copies], "decontamination": ids}
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, str(tmp_path))
+        if name in expected:
+            assert sorted(map(str, expected[name])) == sorted(str(r.doc_id) for r in found.collect())
+        if name != "sharding":
+            assert found.columns == docs.columns
+            assert {(r["copy"], r.mixed_id, r._quality, r.shard, r.taken) for r in found.collect()} == {tuple("cmqst")}
+        else:
+            assert found.count() == len(ids)
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
