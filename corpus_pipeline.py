@@ -20,22 +20,33 @@ from oalake.sources.tables import read_table
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``; rows without an id stay."""
-    return docs.join(broadcast_if_small(stored(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
+    dropped = broadcast_if_small(stored(dropped.select("doc_id").distinct(), "dropped"))
+    return docs.alias("docs").join(dropped.alias("dropped"), F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the classifier takes for bad ones."""
+    """Drop documents that the classifier takes for bad ones.
+
+    NULL and empty texts score the share of good labels.  Without labels of both kinds every document stays.
+    """
     model = fit_quality(docs, read_table(spark, root, "labels"))
-    return quality_scores(docs, model, "_quality").where("_quality >= 0.5").select(docs.columns)
+    score = "_quality" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    return quality_scores(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.
+
+    Texts without words are no duplicates of each other; rows that repeat an id stay or go together.
+    """
     return without(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents with passages of the benchmark."""
+    """Drop documents with passages of the benchmark.
+
+    NULL and empty texts hold none; an empty benchmark drops nothing.
+    """
     return without(docs, decontaminated(docs, read_table(spark, root, "benchmark")).where("contaminated"))
 
 
@@ -50,11 +61,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     draw = F.pmod(F.xxhash64("mixed_id"), F.lit(1 << 20)) / float(1 << 20)
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.floor(F.col("taken") / F.col("size") + draw).cast("int"))
     repeats = taken.select("mixed_id", F.explode(F.array_repeat(F.lit(1), copies)).alias("copy"))
-    return docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).select(docs.columns)
+    return docs.alias("docs").join(repeats.alias("repeats"), F.col("docs.doc_id").eqNullSafe(F.col("repeats.mixed_id"))).select("docs.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The shard and slot of every document of the mix."""
+    """The shard and slot of every document of the mix; a NULL text counts as empty, and an empty mix has no shards."""
     return balanced_shards(docs)
 
 
