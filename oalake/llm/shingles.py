@@ -41,7 +41,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the 0th, 1st ... power modulo 2**64, at least ``n`` of them, kept per process."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
