@@ -100,6 +100,26 @@ def similar_signatures(ends: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return label
 
 
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted (key, id) rows, those whose key may have further rows.
+
+    The partition's first and last rows always stay, as their keys may go on in another one.
+    """
+    keys, ids, shared = np.zeros(0, np.int64), np.zeros(0, np.int64), True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, ids = np.concatenate([keys, batch.column(0).to_numpy()]), np.concatenate([ids, batch.column(1).to_numpy()])
+        same = keys[1:] == keys[:-1]
+        stay = np.concatenate([[shared], same])
+        stay[:-1] |= same
+        # The last row waits for its successor.
+        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][stay[:-1]]), pa.array(ids[:-1][stay[:-1]])], ["key", "first_id"])
+        keys, ids, shared = keys[-1:], ids[-1:], bool(stay[-1])
+    if len(keys):
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids)], ["key", "first_id"])
+
+
 def bit_rows(bits: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(-1, BANDS * BAND_ROWS // 64)
 
@@ -161,11 +181,14 @@ def bucket_edges(classes: DataFrame) -> DataFrame:
     """Edges that connect all sets with a common band key and similar signatures.
 
     The keys are sorted over all partitions with their ids, so that one very common
-    key spreads over several tasks like any others.
+    key spreads over several tasks like any others.  Most keys belong to a single set,
+    so signatures are sent only with those that are left after a first sort.
     """
     n = partitions(classes.sparkSession)
-    found = stored(classes.select(F.explode("bands").alias("key"), "first_id", "bits").repartitionByRange(n, "key", "first_id")
-                   .sortWithinPartitions("key", "first_id")
+    shared = stored(classes.select(F.explode("bands").alias("key"), "first_id").repartitionByRange(n, "key", "first_id")
+                    .sortWithinPartitions("key", "first_id").mapInArrow(shared_keys, "key long, first_id long"), "shared-bands")
+    found = stored(shared.join(classes.select("first_id", "bits"), "first_id").select("key", "first_id", "bits")
+                   .repartitionByRange(n, "key", "first_id").sortWithinPartitions("key", "first_id")
                    .mapInArrow(bucket_links, "u long, v long, key long, bits binary"), "bucket-links")
     across = found.where("key IS NOT NULL").select("key", "u", "bits").groupBy("key").applyInArrow(links_across, "u long, v long")
     return found.where("key IS NULL").select("u", "v").union(across)

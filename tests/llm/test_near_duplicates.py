@@ -84,6 +84,15 @@ def test_links_of_bands_over_batches_and_partitions(most, monkeypatch):
         assert not together or a[0] == b[0] and (most == 3 or a[2] == b[2])
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 100])
+def test_only_keys_of_one_row_inside_a_partition_are_left_out(size):
+    keys = [1, 2, 2, 3, 4, 4, 4, 5, 6, 7, 7, 8]
+    batches = [pa.record_batch([pa.array(keys[k: k + size]), pa.array(range(k, min(k + size, len(keys))))], ["key", "id"])
+               for k in range(0, len(keys), size)]
+    rows = [tuple(r.values()) for out in module.shared_keys(iter([batches[0].slice(0, 0), *batches])) for r in out.to_pylist()]
+    assert rows == [(k, i) for i, k in enumerate(keys) if keys.count(k) > 1 or i in (0, len(keys) - 1)]
+
+
 def test_a_group_larger_than_one_chunk(documents, monkeypatch):
     monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 20)
     draw = random.Random(3)
