@@ -32,19 +32,23 @@ def hashed_words(table: DataFrame, *keep: str) -> DataFrame:
     return table.where("text IS NOT NULL").select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
 
 
-def seeds(table: DataFrame, *keep: str) -> DataFrame:
-    """``seed``, ``mask`` and word position ``at`` for every place of every mask in ``text``."""
-    hashed = hashed_words(table, *keep)
+def distinct_passages(benchmark: DataFrame) -> DataFrame:
+    """``passage``, ``words`` and the sorted ``items`` of every distinct word sequence, so that repeated items are searched once."""
+    return stored(hashed_words(benchmark, "item_id").where(F.size("words") > 0).groupBy("words")
+                  .agg(F.sort_array(F.collect_set("item_id")).alias("items")).withColumn("passage", F.xxhash64("words")), "benchmark-passages")
 
+
+def seeds(hashed: DataFrame, *keep: str) -> DataFrame:
+    """``seed``, ``mask`` and word position ``at`` for every place of every mask in ``words``."""
     def masked(number: int, mask: str) -> Column:
         cared = [k for k, digit in enumerate(mask) if digit == "1"]
         places = F.sequence(F.lit(0), F.size("words") - len(mask))
         hashes = F.transform(places, lambda i: F.xxhash64(F.lit(number), *[F.get(F.col("words"), i + k) for k in cared]))
         return F.when(F.size("words") >= len(mask), hashes).otherwise(F.array().cast("array<bigint>"))
 
-    found = hashed.select(*keep, F.size("words").alias("n_words"), F.explode(F.array(*[
+    found = hashed.select(*keep, F.explode(F.array(*[
         F.struct(F.lit(n).alias("mask"), masked(n, mask).alias("seeds")) for n, mask in enumerate(MASKS)])).alias("of"))
-    return found.select(*keep, "n_words", "of.mask", F.posexplode("of.seeds").alias("at", "seed"))
+    return found.select(*keep, "of.mask", F.posexplode("of.seeds").alias("at", "seed"))
 
 
 def most_dense(places: str) -> Column:
@@ -72,11 +76,10 @@ def most_dense(places: str) -> Column:
     return F.get(F.transform(F.array(bounds), walk), 0)
 
 
-def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
-    """Items of fewer than ``LEAST_WORDS`` words that documents hold word for word, or None without such items."""
-    items = stored(hashed_words(benchmark, "item_id").where(F.size("words").between(1, LEAST_WORDS - 1))
-                   .select("item_id", F.size("words").alias("words"), F.xxhash64("words").alias("run")).distinct(), "short-items")
-    lengths = [row["words"] for row in items.select("words").distinct().collect()]
+def short_passages(docs: DataFrame, passages: DataFrame) -> DataFrame | None:
+    """Passages of fewer than ``LEAST_WORDS`` words that documents hold word for word, or None without such passages."""
+    short = stored(passages.where(F.size("words") < LEAST_WORDS).select("passage", F.size("words").alias("words")), "short-passages")
+    lengths = [row["words"] for row in short.select("words").distinct().collect()]
     if not lengths:
         return None
 
@@ -84,36 +87,35 @@ def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
         found = F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda i: F.xxhash64(F.slice("words", i + 1, n)))
         return F.when(F.size("words") >= n, found).otherwise(F.array().cast("array<bigint>"))
 
-    held = hashed_words(docs, "doc_id").select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*map(runs, sorted(lengths)))))).alias("run"))
-    return held.join(broadcast_if_small(items, BROADCAST_SEEDS), "run").select("doc_id", "item_id", "words")
+    held = hashed_words(docs, "doc_id").select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*map(runs, sorted(lengths)))))).alias("passage"))
+    return held.join(broadcast_if_small(short, BROADCAST_SEEDS), "passage").select("doc_id", "passage", "words")
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Passages of ``benchmark`` items in documents: ``doc_id``, ``item_id`` and the most words that agree.
+def benchmark_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Which of the distinct ``passages`` documents hold: ``doc_id``, ``passage`` and the most words that agree.
 
-    Documents and items meet where all words under a mask agree.  All words of the item
-    are then compared with those beside them in the document; some may have been
+    Documents and passages meet where all words under a mask agree.  All words of the
+    passage are then compared with those beside them in the document; some may have been
     replaced.  An alignment counts if any stretch of it has enough agreeing
-    words, close enough together.  Items too short for that must be there word for word.
+    words, close enough together.  Passages too short for that must be there word for word.
     """
-    items = seeds(benchmark, "item_id").select("item_id", "seed", "mask", F.col("at").alias("item_at"), F.col("n_words").alias("item_words"))
-    items = broadcast_if_small(stored(items, "benchmark-seeds"), BROADCAST_SEEDS)
-    hits = (seeds(docs, "doc_id").select("doc_id", "seed", "at").join(items, "seed")
-            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct())
-    texts = hashed_words(benchmark, "item_id").select(F.col("item_id").alias("text_id"), F.col("words").alias("item_words")).distinct()
-    aligned = stored(hits.join(texts, F.col("item_id").eqNullSafe(F.col("text_id"))).select(F.col("doc_id").alias("near_id"), "item_id", "offset", "item_words"),
-                     "benchmark-alignments")
-    # Words of the document beside those of the item; outside the document there are none.
-    beside = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.when(
-        F.get(F.col("words"), i + F.col("offset")) == F.get(F.col("item_words"), i), i))
-    enough = F.least(F.lit(MIN_WORDS), F.greatest(F.lit(LEAST_WORDS), F.ceil(F.size("item_words") * SHORT_ITEM_SHARE)))
+    places = seeds(passages, "passage").select("passage", "seed", F.col("at").alias("passage_at"))
+    places = broadcast_if_small(stored(places, "benchmark-seeds"), BROADCAST_SEEDS)
+    hits = (seeds(hashed_words(docs, "doc_id"), "doc_id").select("doc_id", "seed", "at").join(places, "seed")
+            .select("doc_id", "passage", (F.col("at") - F.col("passage_at")).alias("offset")).distinct())
+    aligned = stored(hits.join(passages.select("passage", F.col("words").alias("passage_words")), "passage")
+                     .select(F.col("doc_id").alias("near_id"), "passage", "offset", "passage_words"), "benchmark-alignments")
+    # Words of the document beside those of the passage; outside the document there are none.
+    beside = F.transform(F.sequence(F.lit(0), F.size("passage_words") - 1), lambda i: F.when(
+        F.get(F.col("words"), i + F.col("offset")) == F.get(F.col("passage_words"), i), i))
+    enough = F.least(F.lit(MIN_WORDS), F.greatest(F.lit(LEAST_WORDS), F.ceil(F.size("passage_words") * SHORT_ITEM_SHARE)))
     found = (hashed_words(docs, "doc_id").join(broadcast_if_small(aligned, BROADCAST_ALIGNMENTS), F.col("doc_id").eqNullSafe(F.col("near_id")))
-             .select("doc_id", "item_id", enough.alias("enough"), F.array_compact(beside).alias("places"))
+             .select("doc_id", "passage", enough.alias("enough"), F.array_compact(beside).alias("places"))
              .where(F.size("places") >= F.col("enough"))
-             .select("doc_id", "item_id", "enough", most_dense("places").alias("words")).where("words >= enough")
-             .select("doc_id", "item_id", "words"))
-    short = short_items(docs, benchmark)
-    return (found if short is None else found.unionByName(short)).groupBy("doc_id", "item_id").agg(F.max("words").alias("words"))
+             .select("doc_id", "passage", "enough", most_dense("places").alias("words")).where("words >= enough")
+             .select("doc_id", "passage", "words"))
+    short = short_passages(docs, passages)
+    return (found if short is None else found.unionByName(short)).groupBy("doc_id", "passage").agg(F.max("words").alias("words"))
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -130,8 +132,9 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     share an id, NULL included, share its verdict.  An empty table gives an empty
     result, an empty benchmark marks nothing.
     """
-    found = (benchmark_passages(docs, benchmark).groupBy(F.col("doc_id").alias("found_id"))
-             .agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("words").alias("words")))
+    passages = distinct_passages(benchmark)
+    found = (benchmark_passages(docs, passages).join(passages.select("passage", "items"), "passage").groupBy(F.col("doc_id").alias("found_id"))
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.max("words").alias("words")))
     bad = F.coalesce(F.col("words") >= TELLING_WORDS, F.lit(False))
     return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
             .select("doc_id", bad.alias("contaminated"), (~bad).alias("kept"),

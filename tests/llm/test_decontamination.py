@@ -74,6 +74,16 @@ def test_a_very_short_item_marks_nothing(documents, spark):
     assert result == {1: ([1], False), 2: ([2], True)}
 
 
+def test_equal_items_are_searched_once_and_all_listed(documents, spark):
+    words = [f"w{k}" for k in range(20)]
+    benchmark = spark.createDataFrame([(k, (", " if k % 2 else " ").join(words)) for k in range(40)] + [(50, "one two three"), (51, "One two, three!")],
+                                      "item_id long, text string")
+    docs = documents([(1, " ".join(["x", *words])), (2, " ".join([*words, "one two three"])), (3, "x y")])
+    passages = decontamination.distinct_passages(benchmark)
+    assert passages.count() == 2 and decontamination.benchmark_passages(docs, passages).count() == 3
+    assert {r.doc_id: r["items"] for r in decontaminated(docs, benchmark).collect()} == {1: [*range(40)], 2: [*range(40), 50, 51], 3: []}
+
+
 def test_odd_rows(odd_documents, spark):
     benchmark = spark.createDataFrame([(1, "word " * 14), (1, "word " * 14), (2, None), (None, "é ü 漢字 " * 5)], "item_id long, text string")
     result = decontaminated(odd_documents, benchmark).collect()
