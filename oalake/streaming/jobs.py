@@ -35,6 +35,17 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+# How much a batch takes of the files that wait.  Each batch has a fixed cost, so a backlog
+# of small files is taken together, while a batch of large ones stays bounded.
+BATCH_BYTES = 1 << 30
+
+
+def _parquet_rows(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
+    """Rows of arriving Parquet files, in batches of ``BATCH_BYTES`` or, if given, of ``max_files`` files."""
+    pace = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*pace).parquet(source)
+
+
 # How far event times are expected to lag; see ``_add_counts``.
 LATENESS = "8 hours"
 
@@ -49,7 +60,7 @@ def _newest_marks(marks: DataFrame) -> DataFrame:
 
 
 def start_change_feed(spark: SparkSession, source: str, source_schema, initial_marks: DataFrame, out: str,
-                      checkpoint: str, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                      checkpoint: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Emit each work change once, only if newer than the last change exported for the work.
 
     Rows of ``pub`` arrive as Parquet files under ``source``.  The last exported change
@@ -78,7 +89,7 @@ def start_change_feed(spark: SparkSession, source: str, source_schema, initial_m
         pending.unpersist()
         changes.fold(spark, marks_table, merged)
 
-    stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = _parquet_rows(spark, source, source_schema, max_files)
     rows = stream.where(F.col("id").isNotNull() & F.col("last_changed_date").isNotNull() & (F.col("updated") > times.ts(UPDATED_FLOOR))) \
         .select("id", _micros("last_changed_date").alias("lcd"), F.col("response_jsonb").alias("data"))
     return _trigger(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), available_now).start()
@@ -205,10 +216,10 @@ def _read_counts(spark: SparkSession, table: str, keys: list[str], schema: str)
 
 def start_scrape_rates(spark: SparkSession, source: str, source_schema, out: str, checkpoint: str,
                        lateness: str = LATENESS, window: str = "8 hours", slide: str = "1 hour",
-                       max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Sliding-window repository scrape counts by ``scrape_updated``; every row counts, however late."""
     prepare(spark)
-    stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = _parquet_rows(spark, source, source_schema, max_files)
     events = stream.where(F.col("scrape_updated").isNotNull()).select(
         F.col("scrape_updated").cast("timestamp").alias("ts"), "error")
 

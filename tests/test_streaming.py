@@ -120,6 +120,32 @@ def test_change_feed_stream_emits_each_change_once(spark, scratch):
     assert got == [("a", 0, '{"v": 1}'), ("b", 1, '{"v": 22}'), ("c", 1, '{"v": 5}')]
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, scratch, monkeypatch):
+    land, out, ck = (os.path.join(scratch, p) for p in ("land", "out", "ck"))
+    t = dt.datetime(2024, 1, 20)
+    works = spark.createDataFrame([(f"w{i}", t, t, "{}") for i in range(40)],
+                                  "id string, updated timestamp_ntz, last_changed_date timestamp_ntz, response_jsonb string")
+    works.repartition(12).write.parquet(land)
+    marks = spark.createDataFrame([("w0", t)], "id string, last_exported_update timestamp_ntz")
+    query = jobs.start_change_feed(spark, land, works.schema, marks, out, ck)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    assert sorted(r.id for r in jobs.change_feed_result(spark, out).collect()) == sorted(f"w{i}" for i in range(1, 40))
+    pages = spark.createDataFrame([(i, t, None) for i in range(40)], "page_id long, scrape_updated timestamp_ntz, error string")
+    pages.repartition(12).write.parquet(f"{land}-pages")
+    query = jobs.start_scrape_rates(spark, f"{land}-pages", pages.schema, f"{out}-rates", f"{ck}-rates")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    assert {r.pages for r in jobs.scrape_rates_result(spark, f"{out}-rates").collect()} == {40}
+    # Files over the limit are taken one by one.
+    pages.repartition(2).write.parquet(f"{land}-large")
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    query = jobs.start_scrape_rates(spark, f"{land}-large", pages.schema, f"{out}-large", f"{ck}-large")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert {r.pages for r in jobs.scrape_rates_result(spark, f"{out}-large").collect()} == {40}
+
+
 def test_work_ingest_stream_is_replay_safe(spark, scratch):
     land, ck = os.path.join(scratch, "land"), os.path.join(scratch, "ck")
     tables = os.path.join(scratch, "tables")
