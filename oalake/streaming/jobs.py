@@ -38,12 +38,17 @@ def _trigger(writer, available_now: bool):
 # How much a batch takes of the files that wait.  Each batch has a fixed cost, so a backlog
 # of small files is taken together, while a batch of large ones stays bounded.
 BATCH_BYTES = 1 << 30
+# The same for change dumps, which unpack to more than ten times their size.
+DUMP_BYTES = 1 << 29
+
+
+def _pace(max_files: int | None, max_bytes: int) -> tuple[str, int]:
+    """The option that limits a batch: by ``max_files`` if given, otherwise by size."""
+    return ("maxBytesPerTrigger", max_bytes) if max_files is None else ("maxFilesPerTrigger", max_files)
 
 
 def _parquet_rows(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
-    """Rows of arriving Parquet files, in batches of ``BATCH_BYTES`` or, if given, of ``max_files`` files."""
-    pace = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
-    return spark.readStream.schema(schema).option(*pace).parquet(source)
+    return spark.readStream.schema(schema).option(*_pace(max_files, BATCH_BYTES)).parquet(source)
 
 
 # How far event times are expected to lag; see ``_add_counts``.
@@ -133,7 +138,7 @@ def seed_ingest_tables(live: DataFrame, history: DataFrame, tables: str) -> None
     changes.start_table(history.withColumn("source", none), f"{tables}/history")
 
 
-def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint: str, max_files: int = 1,
+def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint: str, max_files: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Apply arriving change-dump files to the tables ``live`` and ``history`` in the folder ``tables``.
 
@@ -144,6 +149,7 @@ def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint:
     versions go to ``rejected_lines``.
 
     A batch writes only its own rows; ``live_table`` and ``version_history`` merge them.
+    Dumps overlap, so a backlog taken in one batch stores a repeated version once.
     """
     prepare(spark)
 
@@ -152,15 +158,18 @@ def start_work_ingest(spark: SparkSession, source: str, tables: str, checkpoint:
         typed = type_work_records(lines.withColumn("source", F.struct("file_name", "block", "line_no")), "data", ["source"]).persist()
         version = F.col(OK) & F.col("doi").isNotNull() & F.col("updated").isNotNull()
         sinks.write_batch(typed.where(~version).select("source", "json_data"), f"{tables}/rejected_lines", batch_id)
-        versions = merge.newest_per_key(typed.where(version).drop(OK), ["doi", "updated"], "source")
+        versions = merge.newest_per_key(typed.where(version).drop(OK), ["doi", "updated"], "source").persist()
         past = merge.history_rows(versions, ["source"])
         seed_ingest_tables(versions.drop("source").limit(0), past.drop("source").limit(0), tables)
-        for name, rows, merged in (("live", merge.newest_per_key(versions, ["doi"], "updated"), _merge_live), ("history", past, _merge_history)):
+        for name, rows in (("live", versions), ("history", past)):
             changes.add_change(rows, f"{tables}/{name}", batch_id + 1)
-            changes.fold(spark, f"{tables}/{name}", merged)
+        versions.unpersist()
         typed.unpersist()
+        # No batch reads the tables, so they are rewritten only once the changes have outgrown them.
+        for name, merged in (("live", _merge_live), ("history", _merge_history)):
+            changes.fold(spark, f"{tables}/{name}", merged, share=1.0)
 
-    files = spark.readStream.option("maxFilesPerTrigger", max_files).option("lineSep", "\n").text(source)
+    files = spark.readStream.option(*_pace(max_files, DUMP_BYTES)).option("lineSep", "\n").text(source)
     stream = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
                           F.col("value").alias("data"))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

@@ -5,6 +5,7 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oalake.operators import usage
@@ -171,3 +172,29 @@ def test_work_ingest_stream_is_replay_safe(spark, scratch):
     versions = jobs.version_history(spark, tables)
     assert versions.count() == 5
     assert versions.select("record.first_oa_location").columns == ["first_oa_location"]
+
+
+@pytest.mark.parametrize("max_files, changes, bases", [(None, [3], 1), (1, [3, 3, 3, 3], 2)])
+def test_work_ingest_writes_in_proportion_to_new_versions(spark, scratch, max_files, changes, bases):
+    land, tables = os.path.join(scratch, "land"), os.path.join(scratch, "tables")
+    os.makedirs(land)
+
+    def dump(name, works, day):
+        with open(os.path.join(land, name), "w") as fh:
+            fh.writelines(json.dumps({"doi": w, "updated": f"2024-01-{day:02d}T00:00:00", "oa_status": name[:1]}) + "\n" for w in works)
+
+    dump("a.jsonl", [f"w{i}" for i in range(10)], 1)
+    first = os.path.join(scratch, "first")
+    jobs.start_work_ingest(spark, land, first, os.path.join(scratch, "ck1")).awaitTermination()
+    jobs.seed_ingest_tables(jobs.live_table(spark, first).drop("source"), jobs.version_history(spark, first).drop("source"), tables)
+    land = os.path.join(scratch, "overlapping")
+    os.makedirs(land)
+    for name in "bcde":
+        dump(f"{name}.jsonl", ["w0", "w1", "w2"], 2)
+    jobs.start_work_ingest(spark, land, tables, os.path.join(scratch, "ck2"), max_files=max_files).awaitTermination()
+    for table in ("live", "history"):
+        parts = sorted(os.listdir(os.path.join(tables, table)))
+        assert [spark.read.parquet(os.path.join(tables, table, p)).count() for p in parts if p.startswith("change")] == changes
+        assert len([p for p in parts if p.startswith("base")]) == bases
+    assert {r.doi: r.oa_status for r in jobs.live_table(spark, tables).collect()} == {f"w{i}": "e" if i < 3 else "a" for i in range(10)}
+    assert jobs.version_history(spark, tables).count() == 13
